@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Width of a chunk in units of the ordering column.
-DEFAULT_CHUNK_WIDTH = 1 << 20
+DEFAULT_CHUNK_WIDTH = 1 << 24
 
 
 def chunk_of(col: str | Column, width: int = DEFAULT_CHUNK_WIDTH) -> Column:

@@ -142,7 +142,7 @@ def sample_by_hash(df: DataFrame, key: str, fraction: float, seed: int) -> DataF
     """Keep each row independently with probability ``fraction``, decided by a
     seeded hash of its key: the same seed keeps the same rows however the
     table is partitioned."""
-    u = (F.xxhash64(F.col(key), F.lit(seed)) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
+    u = F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
     return df.filter(u < F.lit(fraction))
 
 
