@@ -370,3 +370,38 @@ def reading_text(df: DataFrame) -> DataFrame:
     return rows.select("seq", F.concat(F.lit("SensorReading("), F.col("sensor_id"), F.lit(","),
                                        F.col("ts").cast("string"), F.lit(","), double_text("temperature"),
                                        F.lit(")")).alias("value"))
+
+
+# --- layout and round trips -------------------------------------------------------------
+
+def compact_readings(spark: SparkSession, root: str, n_files: int = 8, redistribute: bool = True,
+                     output: str | None = None) -> DataFrame:
+    """Rewrite the readings into at most ``n_files`` files and read them back.
+
+    ``redistribute`` shuffles rows evenly into exactly ``n_files`` partitions;
+    otherwise existing partitions are merged without a shuffle (coalesce),
+    which can only reduce the file count.
+    """
+    from larkspur.session import work_dir
+    path = output or f"{work_dir(spark, 'compact_readings')}/readings"
+    resize(readings(spark, root), n_files, redistribute).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*READING_COLUMNS)
+
+
+def hash_partitioned_readings(spark: SparkSession, root: str, n_partitions: int = 16,
+                              output: str | None = None) -> DataFrame:
+    """Write readings with all rows of a sensor in the same output partition ``p``."""
+    from larkspur.operators.layout import hash_partition, write_partitioned_by
+    from larkspur.session import work_dir
+    path = output or f"{work_dir(spark, 'hash_partitioned_readings')}/readings"
+    write_partitioned_by(hash_partition(readings(spark, root), n_partitions, "sensor_id"), path, "p")
+    return spark.read.parquet(path).select(*READING_COLUMNS, F.col("p").cast("int"))
+
+
+def typed_records_reload(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Save the readings in a typed columnar form and reload them with names and types intact."""
+    from larkspur.session import work_dir
+    from larkspur.sinks.files import write_typed
+    path = output or f"{work_dir(spark, 'typed_records_reload')}/readings"
+    write_typed(readings(spark, root), path)
+    return spark.read.parquet(path)

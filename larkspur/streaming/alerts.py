@@ -1,0 +1,91 @@
+"""Stateful per-sensor alerts as Structured Streaming operators.
+
+Each operator keeps a small, fixed-size state per sensor (the last
+temperature, an armed timer) in Spark's state store and processes one
+micro-batch of a sensor's rows at a time, sorted by arrival ``seq``. Batches
+are bounded by the source (for example ``maxFilesPerTrigger``), so even the
+busiest sensor is processed in bounded pieces, and results do not depend on
+where batch boundaries fall provided arrivals are delivered in seq order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+JUMP_OUTPUT = "seq long, sensor_id string, prev_temperature double, temperature double"
+JUMP_STATE = "last double"
+
+
+def _jump_step(threshold: float):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([b for b in batches if len(b)]).sort_values("seq")
+        last = state.get[0] if state.exists else None
+        out = []
+        for seq, temp in zip(rows["seq"].tolist(), rows["temperature"].tolist()):
+            if last is not None and abs(temp - last) > threshold:
+                out.append((seq, key[0], last, temp))
+            last = temp
+        state.update((last,))
+        yield pd.DataFrame(out, columns=["seq", "sensor_id", "prev_temperature", "temperature"])
+    return step
+
+
+def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Stream of (seq, sensor_id, prev_temperature, temperature) for readings that
+    differ from the sensor's previous reading by more than ``threshold``."""
+    rows = readings.filter(F.col("temperature").isNotNull()).select("seq", "sensor_id", "temperature")
+    return rows.groupBy("sensor_id").applyInPandasWithState(
+        _jump_step(threshold), JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# Output of the rising-temperature alert: fired alerts, plus the sensor's
+# pending (armed, not yet fired) timer after each batch, kind = 'alert' | 'pending'.
+RISING_OUTPUT = "kind string, sensor_id string, armed_seq long, armed_at long, fired_at long"
+RISING_STATE = "last double, armed_seq long, armed_at long"
+
+
+def rising_machine(rows: pd.DataFrame, key: str, interval: int, last, armed_seq, armed_at):
+    """Run the rise-timer machine over one sensor's rows (sorted by seq).
+
+    Before each row, an armed timer whose due time is at or before the row's ts
+    fires. Then a rise arms a timer when none is armed, a fall cancels it, an
+    equal value does nothing. The first row only sets the baseline.
+    Returns (alerts, last, armed_seq, armed_at).
+    """
+    alerts = []
+    for seq, ts, temp in zip(rows["seq"].tolist(), rows["ts"].tolist(), rows["temperature"].tolist()):
+        if armed_at is not None and armed_at + interval <= ts:
+            alerts.append(("alert", key, armed_seq, armed_at, armed_at + interval))
+            armed_seq = armed_at = None
+        if last is not None:
+            if temp > last and armed_at is None:
+                armed_seq, armed_at = seq, ts
+            elif temp < last:
+                armed_seq = armed_at = None
+        last = temp
+    return alerts, last, armed_seq, armed_at
+
+
+def _rising_step(interval: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([b for b in batches if len(b)]).sort_values("seq")
+        last, armed_seq, armed_at = state.get if state.exists else (None, None, None)
+        alerts, last, armed_seq, armed_at = rising_machine(rows, key[0], interval, last, armed_seq, armed_at)
+        state.update((last, armed_seq, armed_at))
+        pending = [("pending", key[0], armed_seq, armed_at, None if armed_at is None else armed_at + interval)]
+        yield pd.DataFrame(alerts + pending, columns=["kind", "sensor_id", "armed_seq", "armed_at", "fired_at"])
+    return step
+
+
+def rising_alerts_stream(readings: DataFrame, interval: int = 10) -> DataFrame:
+    """Stream of alert and pending-timer rows for temperatures that rise and do
+    not fall for ``interval`` seconds of event time."""
+    rows = readings.filter(F.col("ts").isNotNull() & F.col("temperature").isNotNull()).select(
+        "seq", "sensor_id", "ts", "temperature")
+    return rows.groupBy("sensor_id").applyInPandasWithState(
+        _rising_step(interval), RISING_OUTPUT, RISING_STATE, "append", GroupStateTimeout.NoTimeout)
