@@ -249,20 +249,18 @@ def stream_word_count(spark: SparkSession, root: str, checkpoint: str | None = N
     return MergeLog(spark, f"{base}/counts", key="word", order="_batch").read().select("word", "n")
 
 
-def stream_resume_word_count(spark: SparkSession, root: str, spool: str | None = None,
-                             output: str | None = None) -> DataFrame:
-    """A stateful word count stopped and restarted from the same checkpoint.
-
-    ``spool`` is a folder of text-line Parquet files delivered one per batch.
-    The first run drains what is present and stops; the second run restarts
-    from the same checkpoint and continues where the first stopped, so every
-    row is counted exactly once across the restart.
+def stream_resume_word_count(spark: SparkSession, root: str, checkpoint: str | None = None,
+                             output: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+    """A stateful word count that can be stopped and restarted from its checkpoint.
+
+    Each call drains the text-line files present under ``root`` (one file per
+    batch) and stops once everything received is processed; calling it again
+    with the same ``checkpoint`` and ``output`` after more files arrive resumes
+    after the last committed batch, so every row is counted exactly once across
+    restarts. Returns the word table as of the end of this run.
     """
     base = _base(spark, "stream_resume_word_count", output)
-    source_root = spool or root
-    checkpoint = f"{base}/checkpoint"
-    _run_word_count(spark, source_root, base, checkpoint, max_files_per_trigger=1)
-    _run_word_count(spark, source_root, base, checkpoint, max_files_per_trigger=1)
+    _run_word_count(spark, root, base, checkpoint or f"{base}/checkpoint", max_files_per_trigger)
     return MergeLog(spark, f"{base}/counts", key="word", order="_batch").read().select("word", "n")
 
 
@@ -331,16 +329,46 @@ def stream_file_lines(spark: SparkSession, folder: str, checkpoint: str | None =
                       output: str | None = None) -> DataFrame:
     """Read a folder of text files once as a stream of lines and stop when all are read.
 
-    Files are read whole (one row per file) so each line keeps its 1-based
-    number; files are laid out as ``<folder>/source_file=<name>/part-*``.
+    Each file is read whole (one row per file, so its size bounds the work of
+    one task) and split into lines, so each line keeps its 1-based number; files
+    are laid out as ``<folder>/source_file=<name>/part-*.txt``.
     The stream stops by itself once every present file is read.
     """
     base = _base(spark, "stream_file_lines", output)
-    files = spark.readStream.option("wholetext", "true").text(folder).select(
-        "value", F.col("_metadata.file_path").alias("path"))
-    name = F.url_decode(F.regexp_extract("path", r"source_file=([^/]*)/", 1))
+    files = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length bigint, content binary")
+             .option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.txt").load(folder)
+             .select(F.decode("content", "UTF-8").alias("value"), "path"))
+    # Partition folder names are escaped once by the writer and once more in the file URI.
+    name = F.url_decode(F.url_decode(F.regexp_extract("path", r"source_file=([^/]*)/", 1)))
     body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(name.alias("source_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
     out = lines.select("source_file", (F.col("i") + 1).cast("int").alias("line_no"), "line")
     drain(out, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/lines")
     return spark.read.parquet(f"{base}/lines")
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def sensor_state_profile(spark: SparkSession, root: str, checkpoint: str | None = None,
+                         output: str | None = None) -> DataFrame:
+    """Per sensor, a last value, a recent-values list, a per-degree map and a running
+    reduction kept as keyed state; returns each sensor's final profile.
+
+    Keyed state of several kinds needs the RocksDB state store, which is set on
+    the session when another provider is configured (before the query starts).
+    """
+    from larkspur.streaming.profile import sensor_profiles_stream
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    base = _base(spark, "sensor_state_profile", output)
+    table = MergeLog(spark, f"{base}/profiles", key="sensor_id", order="last_seq")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
+
+    drain(sensor_profiles_stream(sensor_stream(spark, root)), checkpoint or f"{base}/checkpoint",
+          foreach_batch=emit, output_mode="update")
+    return table.read()
