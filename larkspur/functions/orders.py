@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.functions.columns import with_column_once
 from larkspur.functions.text import split_keep_inner
 
 # Names of the 20 fields of an order line, in field order.
@@ -59,9 +60,8 @@ def parse_order_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     province_id, discount, original_amount, freight. Optional fields are null
     when empty or unparseable.
     """
-    fields = split_keep_inner(F.col(line_col), ",")
     tmp = "_order_fields"
-    df = feed.withColumn(tmp, fields)
+    df = with_column_once(feed, split_keep_inner(F.col(line_col), ","), tmp)
 
     def f(i: int) -> Column:
         return F.get(F.col(tmp), i)

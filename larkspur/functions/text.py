@@ -13,7 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_REGEX_META = set("\\^$.|?*+()[]{}")
+
+
 def _literal_regex(delimiter: str) -> str:
+    """A regex matching ``delimiter`` literally; a single plain character is kept
+    as is, which lets the JVM split without running a regex engine."""
+    if len(delimiter) == 1 and delimiter not in _REGEX_META:
+        return delimiter
     return "\\Q" + delimiter + "\\E"
 
 
@@ -21,7 +28,10 @@ def split_keep_inner(col: Column | str, delimiter: str) -> Column:
     """Split on a literal delimiter; trailing empty tokens dropped, others kept."""
     c = F.col(col) if isinstance(col, str) else col
     pattern = _literal_regex(delimiter)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    if len(delimiter) == 1:
+        stripped = F.rtrim(c, F.lit(delimiter))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.columns import with_column_once
 from larkspur.functions.text import split_keep_inner
 from larkspur.operators.ranking import top_n
 from larkspur.tables import read_table
@@ -19,7 +20,7 @@ TIME_FIELD, URL_FIELD = 3, 6
 
 def log_fields(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "access_log").select("line_id", "line")
-    return log.withColumn("fields", split_keep_inner(F.col("line"), " "))
+    return with_column_once(log, split_keep_inner(F.col("line"), " "), "fields")
 
 
 def urls(fields: DataFrame) -> DataFrame:
