@@ -11,12 +11,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 # Buckets of partial results handed to a merging aggregate.
 PARTIAL_BUCKETS = 64
 
 
-@pandas_udf("bigint")
+@pandas_udf(LongType())
 def int_avg_merge(sums: pd.Series, counts: pd.Series) -> int | None:
     """Merge partial (sum, count) pairs into a mean truncated toward zero."""
     total = int(sums.fillna(0).astype("int64").sum())
