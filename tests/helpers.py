@@ -29,7 +29,7 @@ def norm(x):
     if isinstance(x, np.integer):
         return int(x)
     if isinstance(x, decimal.Decimal):
-        return ("dec", str(x.quantize(decimal.Decimal("0.01"))))
+        x = float(x)
     if isinstance(x, (float, np.floating)):
         f = float(x)
         return int(f) if f.is_integer() and abs(f) < 2 ** 53 else round(f, 6)
