@@ -41,7 +41,5 @@ def int_avg_sql(view: str, column: str, key: str, name: str = "int_avg") -> str:
       SELECT sum({column}) AS s, count({column}) AS c
       FROM {view} GROUP BY pmod(hash({key}), {PARTIAL_BUCKETS})
     )
-    SELECT a.avg_age, b.n
-    FROM (SELECT {name}(s, c) AS avg_age FROM partial) a
-    CROSS JOIN (SELECT coalesce(sum(c), 0) AS n FROM partial) b
+    SELECT {name}(s, c) AS avg_age, (SELECT coalesce(sum(c), 0) FROM partial) AS n FROM partial
     """

@@ -140,17 +140,29 @@ def hourly_clicks_per_area(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users"))
 
 
-def distinct_users_per_area_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+# Areas whose estimated distinct count is below this are recounted exactly.
+EXACT_BELOW = 10_000
+
+
+def distinct_users_per_area_approx(spark: SparkSession, root: str, rsd: float = 0.01,
+                                   exact_below: int = EXACT_BELOW) -> DataFrame:
     """Actions (exact) and approximate distinct users per area, over all actions.
 
     HyperLogLog++ keeps a fixed-size sketch per area, so the estimate costs the
-    same memory however many users an area has; it is exact for small counts.
+    same memory however many users an area has. Areas whose estimate is below
+    ``exact_below`` are recounted exactly (their distinct users are few, so the
+    recount shuffles little), which makes small counts exact.
     """
     actions, _, cities = _click_dims(spark, root)
     joined = actions.select("user_id", "city_id").join(small_side(cities.select("city_id", "area")), "city_id")
-    return joined.groupBy("area").agg(
+    est = joined.groupBy("area").agg(
         F.count(F.lit(1)).alias("actions"),
-        F.approx_count_distinct("user_id", rsd).alias("users_approx"))
+        F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    small = est.filter(F.col("estimate") < exact_below).select(F.col("area").alias("_area"))
+    exact = (joined.join(F.broadcast(small), joined.area.eqNullSafe(small._area), "left_semi")
+             .groupBy("area").agg(F.countDistinct("user_id").alias("exact")))
+    return (est.join(exact, est.area.eqNullSafe(exact.area), "left")
+            .select(est.area, "actions", F.coalesce("exact", "estimate").alias("users_approx")))
 
 
 # Default mapping of areas to output partitions; other areas go to the default partition.

@@ -276,8 +276,11 @@ def timer_fires(df: DataFrame, delay: int = 60) -> DataFrame:
     rows = df.filter(F.col("ts").isNotNull())
     timers = rows.groupBy("sensor_id", (F.col("ts") + F.lit(delay)).alias("fire_at")).agg(
         F.count(F.lit(1)).alias("n_registrations"))
-    wm = rows.agg(F.max("ts").alias("_wm"))
-    return timers.crossJoin(F.broadcast(wm)).filter(F.col("fire_at") <= F.col("_wm")).drop("_wm")
+    # The final watermark is one scalar, read once and applied as a literal filter.
+    wm = rows.agg(F.max("ts")).first()[0]
+    if wm is None:
+        return timers.limit(0)
+    return timers.filter(F.col("fire_at") <= F.lit(wm))
 
 
 def sensor_timer_fires(spark: SparkSession, root: str) -> DataFrame:

@@ -206,10 +206,10 @@ def sensor_rising_alert(spark: SparkSession, root: str, interval: int = 10, chec
         batch.unpersist()
 
     drain(events, checkpoint or f"{base}/checkpoint", foreach_batch=sink)
+    # End of input: the greatest ts read, one scalar applied as a literal filter.
     end = read_table(spark, root, "sensor_readings").filter(
-        F.col("temperature").isNotNull()).agg(F.max("ts").alias("_end"))
-    flushed = (pending.read().filter(F.col("armed_at").isNotNull()).crossJoin(F.broadcast(end))
-               .filter(F.col("fired_at") <= F.col("_end")).drop("_end", "_batch"))
+        F.col("temperature").isNotNull()).agg(F.max("ts")).first()[0]
+    flushed = pending.read().filter(F.col("armed_at").isNotNull() & (F.col("fired_at") <= F.lit(end)))
     alerts = spark.read.parquet(f"{base}/alerts").select("sensor_id", "armed_seq", "armed_at", "fired_at")
     return alerts.unionByName(flushed.select("sensor_id", "armed_seq", "armed_at", "fired_at"))
 
