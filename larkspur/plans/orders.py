@@ -238,22 +238,22 @@ def order_latest_state(spark: SparkSession, root: str, checkpoint: str | None =
                        output: str | None = None) -> DataFrame:
     """Maintain a keyed orders table from the change stream.
 
-    Each batch is reduced to one row per order (its latest line and the batch's
-    line count) and merged into the table: matched ids take the newer line and
-    add their counts, new ids are inserted. The table is a log of per-batch
-    merge results keyed by batch id, so replaying a batch rewrites the same
-    rows and leaves the merged view unchanged.
+    A streaming aggregate keeps, per order, its latest valid line (greatest
+    seq) and its line count in the state store; after each batch the orders it
+    changed are upserted into the table (matched ids updated, new ids
+    inserted). The rows are absolute, and each batch replaces only its own
+    folder, so replaying a batch leaves the table unchanged.
     """
     from larkspur.sinks.merge import MergeLog
     base = output or work_dir(spark, "order_latest_state")
     checkpoint = checkpoint or f"{base}/checkpoint"
-    table = MergeLog(spark, f"{base}/orders", key="order_id", order="last_seq", counts=["n_changes"])
+    table = MergeLog(spark, f"{base}/orders", key="order_id", order="last_seq")
     stream = valid_order_lines(read_table_stream(spark, root, "order_feed"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(latest_state(batch), batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.put(batch, batch_id)
 
-    drain(stream, checkpoint, foreach_batch=merge)
+    drain(latest_state(stream), checkpoint, foreach_batch=upsert, output_mode="update")
     return table.read()
 
 

@@ -196,13 +196,12 @@ def sensor_rising_alert(spark: SparkSession, root: str, interval: int = 10, chec
     """
     base = _base(spark, "sensor_rising_alert", output)
     events = rising_alerts_stream(sensor_stream(spark, root, max_files_per_trigger), interval)
-    pending = MergeLog(spark, f"{base}/pending", key="sensor_id", order="_batch")
+    pending = MergeLog(spark, f"{base}/pending", key="sensor_id", order="armed_seq")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch.filter(F.col("kind") == "alert").drop("kind"), f"{base}/alerts", batch_id)
-        pending.merge(batch.filter(F.col("kind") == "pending").drop("kind").withColumn("_batch", F.lit(batch_id)),
-                      batch_id)
+        pending.put(batch.filter(F.col("kind") == "pending").drop("kind"), batch_id)
         batch.unpersist()
 
     drain(events, checkpoint or f"{base}/checkpoint", foreach_batch=sink)
@@ -227,10 +226,10 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
 
 def _run_word_count(spark: SparkSession, root: str, base: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
-    table = MergeLog(spark, f"{base}/counts", key="word", order="_batch")
+    table = MergeLog(spark, f"{base}/counts", key="word", order="n")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(batch_id)), batch_id)
+        table.put(batch, batch_id)
 
     drain(word_counts_stream(text_stream(spark, root, max_files_per_trigger)), checkpoint,
           foreach_batch=emit, output_mode="update")
@@ -246,7 +245,7 @@ def stream_word_count(spark: SparkSession, root: str, checkpoint: str | None = N
     """
     base = _base(spark, "stream_word_count", output)
     _run_word_count(spark, root, base, checkpoint or f"{base}/checkpoint")
-    return MergeLog(spark, f"{base}/counts", key="word", order="_batch").read().select("word", "n")
+    return MergeLog(spark, f"{base}/counts", key="word", order="n").read().select("word", "n")
 
 
 def stream_resume_word_count(spark: SparkSession, root: str, checkpoint: str | None = None,
@@ -261,7 +260,7 @@ def stream_resume_word_count(spark: SparkSession, root: str, checkpoint: str | N
     """
     base = _base(spark, "stream_resume_word_count", output)
     _run_word_count(spark, root, base, checkpoint or f"{base}/checkpoint", max_files_per_trigger)
-    return MergeLog(spark, f"{base}/counts", key="word", order="_batch").read().select("word", "n")
+    return MergeLog(spark, f"{base}/counts", key="word", order="n").read().select("word", "n")
 
 
 def stream_line_counts(spark: SparkSession, root: str, checkpoint: str | None = None,
@@ -288,13 +287,13 @@ def _arrival_window_counts(spark: SparkSession, root: str, job: str, seconds: in
     start = F.timestamp_seconds(F.floor(F.unix_seconds("arrived_at") / seconds) * seconds)
     counts = (lines.groupBy(start.alias("window_start"), "line").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("_key", F.concat_ws("\u0000", F.col("window_start").cast("string"), F.col("line"))))
-    table = MergeLog(spark, f"{base}/counts", key="_key", order="_batch")
+    table = MergeLog(spark, f"{base}/counts", key="_key", order="n")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(batch_id)), batch_id)
+        table.put(batch, batch_id)
 
     drain(counts, checkpoint or f"{base}/checkpoint", foreach_batch=emit, output_mode="update")
-    return table.read().drop("_key", "_batch")
+    return table.read().drop("_key")
 
 
 def line_batch_counts(spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None,
@@ -367,7 +366,7 @@ def sensor_state_profile(spark: SparkSession, root: str, checkpoint: str | None
     table = MergeLog(spark, f"{base}/profiles", key="sensor_id", order="last_seq")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        table.put(batch, batch_id)
 
     drain(sensor_profiles_stream(sensor_stream(spark, root)), checkpoint or f"{base}/checkpoint",
           foreach_batch=emit, output_mode="update")

@@ -32,7 +32,7 @@ def norm(x):
         x = float(x)
     if isinstance(x, (float, np.floating)):
         f = float(x)
-        return int(f) if f.is_integer() and abs(f) < 2 ** 53 else round(f, 6)
+        return int(f) if f.is_integer() and abs(f) < 2 ** 53 else f
     if isinstance(x, pd.Timestamp):
         x = x.to_pydatetime()
     if isinstance(x, datetime.datetime):
@@ -42,23 +42,35 @@ def norm(x):
     return x
 
 
+def _coarse(v):
+    return float(f"{v:.6g}") if isinstance(v, float) else v
+
+
 def _key(t):
-    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in t)
+    return tuple((v is None, type(v).__name__, _coarse(v) if v is not None else 0) for v in t)
 
 
 def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return sorted((tuple(norm(v) for v in r) for r in df[cols].itertuples(index=False)), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(got, expected: pd.DataFrame, cols: list[str] | None = None):
-    """Compare a Spark DataFrame (or pandas) with expected rows, ignoring order."""
+    """Compare a Spark DataFrame (or pandas) with expected rows, ignoring order;
+    floating-point values may differ in their last bits (summation order)."""
     cols = cols or list(expected.columns)
     got_pd = got.toPandas() if hasattr(got, "toPandas") else got
     g, e = rows_of(got_pd, cols), rows_of(expected, cols)
-    if g != e:
-        sg, se = set(g), set(e)
-        raise AssertionError(f"{len(g)} rows vs {len(e)} expected; only got: {list(sg - se)[:3]}; "
-                             f"only expected: {list(se - sg)[:3]}")
+    if len(g) != len(e) or not all(_close(x, y) for x, y in zip(g, e)):
+        bad = [(x, y) for x, y in zip(g, e) if not _close(x, y)][:3]
+        raise AssertionError(f"{len(g)} rows vs {len(e)} expected; first differences (got, expected): {bad}")
 
 
 def write_tables(tables: dict[str, tuple[list[tuple], pa.Schema]]) -> str:
