@@ -322,9 +322,22 @@ def order_payment_pairs(orders: DataFrame, payments: DataFrame, batch_seconds: i
         "seq", "payment_id", "order_id", "batch_start", "order_amount", "paid_amount")
 
 
-def order_payment_join(spark: SparkSession, root: str) -> DataFrame:
-    """Join paid order lines with payment notices of the same order arriving in the same 3 s batch."""
-    return order_payment_pairs(valid_lines(spark, root), read_table(spark, root, "order_payments"))
+def order_payment_join(spark: SparkSession, root: str, batch_seconds: int = 3, watermark: str = "1 hour",
+                       checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """Join the paid-order stream with the payment stream: pairs of one order
+    whose records arrive in the same ``batch_seconds`` arrival batch.
+
+    Both sides are streams watermarked on their arrival time; the join keys are
+    the order id and the arrival batch, so the join state for a batch is
+    dropped once both watermarks have passed it. Pairs go to an append-only
+    file sink, which is returned.
+    """
+    base = output or work_dir(spark, "order_payment_join")
+    lines = valid_order_lines(read_table_stream(spark, root, "order_feed")).withWatermark("arrived_at", watermark)
+    pays = read_table_stream(spark, root, "order_payments").withWatermark("arrived_at", watermark)
+    pairs = order_payment_pairs(lines, pays, batch_seconds)
+    drain(pairs, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/pairs")
+    return spark.read.parquet(f"{base}/pairs")
 
 
 def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
