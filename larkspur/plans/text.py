@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from larkspur.functions.text import first_code_point, split_keep_inner, split_non_empty
 from larkspur.operators.ranking import top_n
 from larkspur.session import work_dir
-from larkspur.sinks.files import read_sequence_file, read_text, write_sequence_file, write_text
+from larkspur.sinks.files import write_sequence_file, write_text
+from larkspur.sources.files import read_lines, read_sequence_file
 from larkspur.tables import read_table
 
 SPACE, TAB = " ", "\t"
@@ -95,7 +96,7 @@ def saved_text_reload(spark: SparkSession, root: str, output: str | None = None)
     """Write every line as a text line to a folder and read the folder back."""
     path = output or f"{work_dir(spark, 'saved_text_reload')}/lines"
     write_text(lines(spark, root).select(F.col("line").alias("value")), path)
-    return read_text(spark, path)
+    return read_lines(spark, path)
 
 
 def sequence_file_reload(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

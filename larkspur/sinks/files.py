@@ -10,11 +10,6 @@ def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "ove
     df.select(column).write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file under ``path``."""
-    return spark.read.option("lineSep", "\n").text(path)
-
-
 def write_typed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Records with names and types kept (Parquet)."""
     df.write.mode(mode).parquet(path)
@@ -27,8 +22,3 @@ def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
     RDD API; the work stays distributed, one part file per partition.
     """
     df.select(key, value).rdd.map(lambda r: (r[0], int(r[1]))).saveAsSequenceFile(path)
-
-
-def read_sequence_file(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.LongWritable")
-    return spark.createDataFrame(rdd, f"`{key}` string, `{value}` bigint")
