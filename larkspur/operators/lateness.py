@@ -17,18 +17,22 @@ from larkspur.operators.windows import tumbling_start
 
 
 def label_lateness(df: DataFrame, seq: str, ts: str, size: int, disorder: int, lateness: int,
-                   chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                   chunk_width: int = DEFAULT_CHUNK_WIDTH, prior_max: int | None = None) -> DataFrame:
     """Add window_start, window_end (epoch seconds), wm and ``too_late``.
 
     Rows with a null ``ts`` must be removed first. A row is too late iff an
-    earlier row exists and wm >= window_end + lateness.
+    earlier row exists and wm >= window_end + lateness. ``prior_max`` is the
+    greatest ts of rows that came before ``df`` (earlier micro-batches).
     """
     with_max = running(df, [], [seq], chunk_of(seq, chunk_width), F.col(ts), "max", "_prev_max",
                        include_current=False)
+    prev = F.col("_prev_max")
+    if prior_max is not None:
+        prev = F.greatest(prev, F.lit(prior_max))
     start = tumbling_start(F.col(ts), size)
     return (with_max
             .withColumn("window_start", start)
             .withColumn("window_end", start + F.lit(size))
-            .withColumn("wm", F.col("_prev_max") - F.lit(disorder))
+            .withColumn("wm", prev - F.lit(disorder))
             .withColumn("too_late", F.coalesce(F.col("wm") >= F.col("window_end") + F.lit(lateness), F.lit(False)))
             .drop("_prev_max"))

@@ -371,3 +371,15 @@ def sensor_state_profile(spark: SparkSession, root: str, checkpoint: str | None
     drain(sensor_profiles_stream(sensor_stream(spark, root)), checkpoint or f"{base}/checkpoint",
           foreach_batch=emit, output_mode="update")
     return table.read()
+
+
+def sensor_window_min(spark: SparkSession, root: str, size: int = 15, disorder: int = 3, lateness: int = 60,
+                      checkpoint: str | None = None, output: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The sensor window job over the readings stream: per sensor and window,
+    the minimum temperature and last-arrived ts of accepted readings, with
+    re-emitted updates and a late side output (see ``streaming.windows``)."""
+    from larkspur.streaming.windows import windowed_min_stream
+    base = _base(spark, "sensor_window_min", output)
+    return windowed_min_stream(spark, sensor_stream(spark, root, max_files_per_trigger), base,
+                               checkpoint or f"{base}/checkpoint", size, disorder, lateness)

@@ -129,3 +129,16 @@ def test_sensor_file_sink_and_topic_agree(spark, data_root):
     lines = sorted(r.line for r in streams.sensor_file_sink(spark, root).collect())
     topic = sorted(r.value for r in streams.sensor_topic_publish(spark, root).collect())
     assert lines == topic and all(l.startswith("SensorReading(") for l in lines[:10])
+
+
+def test_window_job_stream_equals_batch(spark, data_root):
+    df = small_readings(data_root)
+    batch_df = spark.createDataFrame(df.to_pandas(), schema="seq long, sensor_id string, ts long, temperature double")
+    expected = sensors.window_min_accepted(batch_df).toPandas()
+    expected_late = sensors.late_readings(batch_df).toPandas()
+    for n_files in (1, 3):
+        root = spool(df, "sensor_readings", "seq", n_files)
+        out = tempfile.mkdtemp(prefix="windows-")
+        got = streams.sensor_window_min(spark, root, output=out, max_files_per_trigger=1)
+        assert_same_rows(got, expected)
+        assert_same_rows(spark.read.parquet(f"{out}/late"), expected_late)
