@@ -234,3 +234,41 @@ SPLIT_JSON_OBJECTS_SQL = """
 SELECT msg_id, CAST(generate_subscripts(p, 1) AS INTEGER) AS piece_no, unnest(p) AS piece FROM (
   SELECT msg_id, string_split(replace(payload, '},', '}' || chr(10)), chr(10)) AS p FROM sale_messages)
 """
+
+AREA_TOP_PRODUCTS_SQL = """
+WITH per_city AS (
+  SELECT c.area, p.product_name, c.city_name, count(*) AS n
+  FROM user_visit_action a JOIN product_info p ON a.click_product_id = p.product_id
+  JOIN city_info c ON a.city_id = c.city_id WHERE a.click_product_id > -1
+  GROUP BY c.area, p.product_name, c.city_name
+),
+totals AS (
+  SELECT area, product_name, sum(n) AS click_count, count(*) AS n_cities FROM per_city GROUP BY area, product_name
+),
+ordered AS (
+  SELECT p.area, p.product_name, p.city_name, p.n, t.click_count, t.n_cities,
+         row_number() OVER (PARTITION BY p.area, p.product_name ORDER BY p.n DESC, p.city_name) AS rn
+  FROM per_city p JOIN totals t ON p.area IS NOT DISTINCT FROM t.area AND p.product_name = t.product_name
+),
+remarks AS (
+  SELECT area, product_name, click_count, n_cities,
+         string_agg(city_name || ' ' || CAST(n * 100 // click_count AS VARCHAR) || '%', ',' ORDER BY rn) AS top2,
+         sum(n * 100 // click_count) AS shares
+  FROM ordered WHERE rn <= 2 GROUP BY area, product_name, click_count, n_cities
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank FROM remarks
+)
+SELECT area, product_name, click_count,
+       top2 || CASE WHEN n_cities > 2 THEN ',其他 ' || CAST(100 - shares AS VARCHAR) || '%' ELSE '' END AS city_remark,
+       rank
+FROM ranked WHERE rank <= 3
+"""
+
+HOURLY_CLICKS_PER_AREA_SQL = """
+SELECT c.area, date_trunc('hour', strptime(a.action_time, '%Y-%m-%d %H:%M:%S')) AS hour,
+       count(*) AS clicks, count(DISTINCT a.user_id) AS users
+FROM user_visit_action a JOIN city_info c ON a.city_id = c.city_id
+WHERE a.click_product_id > -1 AND try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1, 2
+"""
