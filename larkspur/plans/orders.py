@@ -268,7 +268,8 @@ def order_dedup_deliveries(spark: SparkSession, root: str, output: str | None =
 
 
 def daily_summary(parsed: DataFrame) -> DataFrame:
-    day = F.to_date(F.timestamp_seconds(F.floor(F.unix_seconds("create_time") / 86400) * 86400))
+    # UTC day from epoch days, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("create_time") / 86400).cast("int"))
     return parsed.groupBy(day.alias("order_date"), "status").agg(
         F.count(F.lit(1)).alias("n_lines"), F.countDistinct("order_id").alias("n_orders"),
         F.sum("amount").cast(TOTAL).alias("amount"))

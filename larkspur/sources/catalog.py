@@ -22,7 +22,12 @@ def register_tables(spark: SparkSession, root: str, database: str, names: list[s
     for name in names:
         qualified = f"{_quote(database)}.{_quote(name)}"
         path = table_path(root, name).replace("'", "\\'")
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if spark.catalog.tableExists(name, database):
+            kind = spark.catalog.getTable(f"{database}.{name}").tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"{database}.{name} exists as a {kind} table; refusing to replace it")
+            # Dropping an external table removes only its catalog entry, never its files.
+            spark.sql(f"DROP TABLE {qualified}")
         spark.sql(f"CREATE TABLE {qualified} USING parquet OPTIONS (path '{path}')")
 
 
