@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
+from larkspur.session import ship_package
+
 # Buckets of partial results handed to a merging aggregate.
 PARTIAL_BUCKETS = 64
 
@@ -30,6 +32,7 @@ def int_avg_merge(sums: pd.Series, counts: pd.Series) -> int | None:
 
 def register_int_avg(spark: SparkSession, name: str = "int_avg") -> None:
     """Register ``name(partial_sum, partial_count)`` for SQL."""
+    ship_package(spark)
     spark.udf.register(name, int_avg_merge)
 
 

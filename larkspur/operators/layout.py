@@ -66,4 +66,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
     The result survives the loss of an executor, unlike a local checkpoint.
     """
+    from larkspur.session import shared_folder
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from larkspur.session import ship_package
+
 
 def map_with_setup(df: DataFrame, fn: Callable[[object, pd.DataFrame], pd.DataFrame], schema: str,
                    setup: Callable[[], object] = lambda: None,
@@ -28,6 +30,7 @@ def map_with_setup(df: DataFrame, fn: Callable[[object, pd.DataFrame], pd.DataFr
         finally:
             teardown(resource)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -43,4 +46,5 @@ def flat_map(df: DataFrame, fn: Callable[[pd.Series], list], input_col: str, out
             out = batch[keep].assign(**{output_col: values}).explode(output_col)
             yield out[out[output_col].notna()] if len(out) else out
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)

@@ -65,17 +65,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_dir(spark) or fallback
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
-
-    When the session names no checkpoint folder, the warehouse folder (where the
-    catalog keeps its tables, shared on a cluster) is used instead.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, set from the warehouse folder
+    (where the catalog keeps its tables, shared on a cluster) when unset."""
     base = checkpoint_dir(spark)
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_checkpoints")
-    base = base.rstrip("/")
+    return base
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    base = shared_folder(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
         while base.startswith("//"):
@@ -90,3 +92,39 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+_SHIPPED_FLAG = "spark.larkspur.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Functions that run Python on executors (stateful stream operators, pandas
+    functions, the offset source) would be pickled by reference to their
+    module, so the workers would have to import ``larkspur``. They are pickled
+    by value instead, and the package is also zipped once per session into the
+    shared folder and added with ``addPyFile``.
+    """
+    import sys
+    import zipfile
+
+    from pyspark import cloudpickle
+
+    # Pickle this package's functions and classes by value as well, for Python
+    # runners that do not see files added with addPyFile.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "package")
+    os.makedirs(local_path(target), exist_ok=True)
+    archive = os.path.join(local_path(target), "larkspur.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")

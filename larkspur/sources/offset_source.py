@@ -92,5 +92,7 @@ class OffsetTableSource(DataSource):
 
 def register(spark: SparkSession) -> str:
     """Register the source with the session; returns its format name."""
+    from larkspur.session import ship_package
+    ship_package(spark)
     spark.dataSource.register(OffsetTableSource)
     return SOURCE_NAME

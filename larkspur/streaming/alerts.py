@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from larkspur.session import ship_package
+
 JUMP_OUTPUT = "seq long, sensor_id string, prev_temperature double, temperature double"
 JUMP_STATE = "last double"
 
@@ -38,6 +40,7 @@ def _jump_step(threshold: float):
 def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Stream of (seq, sensor_id, prev_temperature, temperature) for readings that
     differ from the sensor's previous reading by more than ``threshold``."""
+    ship_package(readings.sparkSession)
     rows = readings.filter(F.col("temperature").isNotNull()).select("seq", "sensor_id", "temperature")
     return rows.groupBy("sensor_id").applyInPandasWithState(
         _jump_step(threshold), JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -85,6 +88,7 @@ def _rising_step(interval: int):
 def rising_alerts_stream(readings: DataFrame, interval: int = 10) -> DataFrame:
     """Stream of alert and pending-timer rows for temperatures that rise and do
     not fall for ``interval`` seconds of event time."""
+    ship_package(readings.sparkSession)
     rows = readings.filter(F.col("ts").isNotNull() & F.col("temperature").isNotNull()).select(
         "seq", "sensor_id", "ts", "temperature")
     return rows.groupBy("sensor_id").applyInPandasWithState(

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from larkspur.session import ship_package
+
 # Number of recent temperatures kept in the list state.
 RECENT = 5
 
@@ -61,6 +63,7 @@ class SensorProfileProcessor(StatefulProcessor):
 
 def sensor_profiles_stream(readings: DataFrame) -> DataFrame:
     """Stream of per-sensor profiles, one row per sensor updated in each batch."""
+    ship_package(readings.sparkSession)
     rows = readings.filter(F.col("temperature").isNotNull()).select("seq", "sensor_id", "temperature")
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         SensorProfileProcessor(), PROFILE_OUTPUT, "Update", "None")
