@@ -161,7 +161,8 @@ def stream_sql_filter(spark: SparkSession, root: str, sensor: str = "sensor_1",
     return spark.read.parquet(f"{base}/out")
 
 
-def custom_source_readings(spark: SparkSession, root: str, partitions: int = 8, checkpoint: str | None = None,
+def custom_source_readings(spark: SparkSession, root: str, rows_per_partition: int = 100_000,
+                           checkpoint: str | None = None,
                            output: str | None = None) -> DataFrame:
     """Serve the readings through the registered offset-based source and read them as a stream."""
     from larkspur.sources.offset_source import register
@@ -170,7 +171,7 @@ def custom_source_readings(spark: SparkSession, root: str, partitions: int = 8,
     schema = "seq bigint, sensor_id string, ts bigint, temperature double"
     stream = (spark.readStream.format(fmt).option("path", table_path(root, "sensor_readings"))
               .option("schema", schema).option("offset_column", "seq")
-              .option("partitions", str(partitions)).load())
+              .option("rows_per_partition", str(rows_per_partition)).load())
     drain(stream, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/out")
     return spark.read.parquet(f"{base}/out").select(*READING_COLUMNS)
 

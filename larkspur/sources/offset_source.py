@@ -2,10 +2,13 @@
 
 Offsets are values of an increasing arrival column (such as ``seq``). Each
 micro-batch covers the offsets after the last committed one up to the newest
-present; the range is cut into partitions of equal offset width, and each
-partition reads only its range from the Parquet files (row groups outside the
-range are skipped by their statistics). A restart resumes after the last
-committed offset, which Spark keeps in the query checkpoint.
+present. The Parquet footers' statistics tell which row groups hold offsets in
+that range; row groups outside it are not read at all. Each input partition
+reads one row group and keeps the rows of its share of the offset range: a
+large row group is shared by several partitions, each keeping an equal-width
+slice of the row group's offsets, so no task converts more than about
+``rows_per_partition`` rows. A restart resumes after the
+last committed offset, which Spark keeps in the query checkpoint.
 """
 
 from __future__ import annotations
@@ -16,8 +19,12 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 SOURCE_NAME = "offset_table"
 
 
-class OffsetRange(InputPartition):
-    def __init__(self, low: int, high: int):
+class RowGroupSlice(InputPartition):
+    """One row group of a Parquet file, and the offset range (low, high] to keep."""
+
+    def __init__(self, path: str, row_group: int, low: int, high: int):
+        self.path = path
+        self.row_group = row_group
         self.low = low
         self.high = high
 
@@ -27,24 +34,29 @@ class OffsetTableStreamReader(DataSourceStreamReader):
         self.schema = schema
         self.path = options["path"]
         self.column = options.get("offset_column", "seq")
-        self.partitions_per_batch = int(options.get("partitions", "8"))
-        self.committed = None
+        self.rows_per_partition = int(options.get("rows_per_partition", "100000"))
 
-    def _bounds(self):
-        """Smallest and greatest offset, from the Parquet footers' column statistics
-        (no data pages are read)."""
+    def _row_groups(self):
+        """(file, row group, min offset, max offset, rows) for every row group, from the footers."""
         import pyarrow.dataset as ds
-        lo = hi = None
+        out = []
         for fragment in ds.dataset(self.path, format="parquet").get_fragments():
             meta = fragment.metadata
             idx = meta.schema.names.index(self.column)
             for g in range(meta.num_row_groups):
                 stats = meta.row_group(g).column(idx).statistics
-                if stats is None or not stats.has_min_max:
-                    continue
-                lo = stats.min if lo is None else min(lo, stats.min)
-                hi = stats.max if hi is None else max(hi, stats.max)
-        return lo, hi
+                rows = meta.row_group(g).num_rows
+                if stats is not None and stats.has_min_max:
+                    out.append((fragment.path, g, stats.min, stats.max, rows))
+                else:
+                    out.append((fragment.path, g, None, None, rows))
+        return out
+
+    def _bounds(self):
+        known = [(lo, hi) for _, _, lo, hi, _ in self._row_groups() if lo is not None]
+        if not known:
+            return None, None
+        return min(lo for lo, _ in known), max(hi for _, hi in known)
 
     def initialOffset(self) -> dict:
         lo, _ = self._bounds()
@@ -58,26 +70,36 @@ class OffsetTableStreamReader(DataSourceStreamReader):
         low, high = int(start["offset"]), int(end["offset"])
         if high <= low:
             return []
-        n = max(1, min(self.partitions_per_batch, high - low))
-        step = -(-(high - low) // n)
-        return [OffsetRange(low + i * step, min(high, low + (i + 1) * step)) for i in range(n)
-                if low + i * step < high]
-
-    def read(self, partition: OffsetRange):
-        import pyarrow.dataset as ds
+        out = []
+        for path, g, lo, hi, rows in self._row_groups():
+            if lo is None:
+                out.append(RowGroupSlice(path, g, low, high))
+                continue
+            a, b = max(low, lo - 1), min(high, hi)
+            if b <= a:
+                continue
+            k = max(1, min(-(-rows // self.rows_per_partition), b - a))
+            step = -(-(b - a) // k)
+            out += [RowGroupSlice(path, g, a + i * step, min(b, a + (i + 1) * step)) for i in range(k)]
+        return out
+
+    def read(self, partition: RowGroupSlice):
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
         names = [f.name for f in self.schema.fields]
-        d = ds.dataset(self.path, format="parquet")
-        c = ds.field(self.column)
-        table = d.to_table(columns=names, filter=(c > partition.low) & (c <= partition.high))
-        for batch in table.to_batches():
+        table = pq.ParquetFile(partition.path).read_row_group(partition.row_group, columns=names)
+        c = table[self.column]
+        keep = pc.and_(pc.greater(c, partition.low), pc.less_equal(c, partition.high))
+        for batch in table.filter(keep).to_batches():
             yield batch
 
     def commit(self, end: dict) -> None:
-        self.committed = end
+        """Offsets up to ``end`` are committed in the query checkpoint; nothing to release."""
 
 
 class OffsetTableSource(DataSource):
-    """Options: ``path`` (Parquet file or folder), ``schema`` (DDL), ``offset_column``, ``partitions``."""
+    """Options: ``path`` (Parquet file or folder), ``schema`` (DDL), ``offset_column``,
+    ``rows_per_partition``."""
 
     @classmethod
     def name(cls) -> str:

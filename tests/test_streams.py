@@ -142,3 +142,12 @@ def test_window_job_stream_equals_batch(spark, data_root):
         got = streams.sensor_window_min(spark, root, output=out, max_files_per_trigger=1)
         assert_same_rows(got, expected)
         assert_same_rows(spark.read.parquet(f"{out}/late"), expected_late)
+
+
+def test_custom_source_reads_every_row_once(spark, data_root):
+    df = small_readings(data_root)
+    expected = df.to_pandas()
+    for n_files, rows in ((1, 1000), (3, 100_000)):
+        root = spool(df, "sensor_readings", "seq", n_files)
+        got = streams.custom_source_readings(spark, root, rows_per_partition=rows)
+        assert_same_rows(got, expected)
