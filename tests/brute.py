@@ -639,3 +639,54 @@ def user_activity_cogroup(root):
         b[u].append(p)
     return pd.DataFrame([{"user_id": u, "order_ids": sorted(a.get(u, [])), "clicked_products": sorted(b.get(u, []))}
                          for u in set(a) | set(b)])
+
+
+# --- line streams --------------------------------------------------------------------------
+
+def _arrival_seconds(tl):
+    return [int(pd.Timestamp(t).timestamp() // 1) for t in tl.arrived_at]
+
+
+def line_counts(root):
+    tl = load(root, "text_lines")
+    return pd.DataFrame([{"line": l, "n": n} for l, n in Counter(tl.line).items()])
+
+
+def line_window_counts(root, seconds):
+    tl = load(root, "text_lines")
+    c = Counter((s // seconds * seconds, l) for s, l in zip(_arrival_seconds(tl), tl.line))
+    epoch = datetime.datetime(1970, 1, 1)
+    return pd.DataFrame([{"window_start": epoch + datetime.timedelta(seconds=w),
+                          "window_end": epoch + datetime.timedelta(seconds=w + seconds), "line": l, "n": n}
+                         for (w, l), n in c.items()])
+
+
+def line_window_counts_keep_zero(root, seconds=6):
+    tl = load(root, "text_lines")
+    secs = _arrival_seconds(tl)
+    last = max(secs) // seconds
+    c = Counter(l for s, l in zip(secs, tl.line) if s // seconds == last)
+    return pd.DataFrame([{"line": l, "n": c.get(l, 0)} for l in set(tl.line)])
+
+
+def observed_ingest_metrics(root):
+    t = order_totals(root).iloc[0]
+    feed = load(root, "order_feed")
+    return pd.DataFrame([{"lines_read": t.n_rows, "lines_valid": t.n_valid, "lines_rejected": t.n_rejects,
+                          "amount_valid": t.total_amount, "empty_lines": int((feed.line == "").sum())}])
+
+
+def ingest_fanout(root):
+    return load(root, "order_feed")[["seq", "line"]]
+
+
+def sensor_state_profile(root, recent=5):
+    r = readings(root)
+    r = r[r.temperature.notna()]
+    rows = []
+    for sid, g in r.groupby("sensor_id"):
+        temps = list(g.temperature)
+        rows.append({"sensor_id": sid, "last_seq": int(g.seq.iloc[-1]), "last_temperature": temps[-1],
+                     "recent": temps[-recent:], "n_degrees": len({math.floor(t) for t in temps}),
+                     "n": len(temps), "mean_temperature": sum(temps) / len(temps), "max_temperature": max(temps)})
+    return pd.DataFrame(rows)

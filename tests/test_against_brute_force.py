@@ -24,6 +24,9 @@ CASES = [
     ("orders_sorted_by_amount", orders.orders_sorted_by_amount, brute.orders_sorted_by_amount),
     ("order_payment_join", orders.order_payment_join, brute.order_payment_join),
     ("payment_reconciliation", orders.payment_reconciliation, brute.payment_reconciliation),
+    ("observed_ingest_metrics", orders.observed_ingest_metrics, brute.observed_ingest_metrics),
+    ("ingest_fanout", orders.ingest_fanout, brute.ingest_fanout),
+    ("sensor_state_profile", streams.sensor_state_profile, brute.sensor_state_profile),
     ("click_details", clicks.click_details, brute.click_details),
     ("area_top_products", clicks.area_top_products, brute.area_top_products),
     ("clicks_per_city_product", clicks.clicks_per_city_product, brute.clicks_per_city_product),
@@ -44,6 +47,11 @@ CASES = [
     ("token_length_filter", text.token_length_filter, brute.token_length_filter),
     ("whole_file_scan", text.whole_file_scan, brute.whole_file_scan),
     ("stream_word_count", streams.stream_word_count, lambda r: brute.word_count(r, keep_empty=False)),
+    ("stream_line_counts", streams.stream_line_counts, brute.line_counts),
+    ("line_window_counts", streams.line_window_counts, lambda r: brute.line_window_counts(r, 6)),
+    ("line_batch_counts", streams.line_batch_counts,
+     lambda r: brute.line_window_counts(r, 3).rename(columns={"window_start": "batch_start"})[["batch_start", "line", "n"]]),
+    ("line_window_counts_keep_zero", streams.line_window_counts_keep_zero, brute.line_window_counts_keep_zero),
     ("log_urls", logs.log_urls, brute.log_urls),
     ("log_hourly_hits", logs.log_hourly_hits, brute.log_hourly_hits),
     ("log_day_filter", logs.log_day_filter, brute.log_day_filter),
