@@ -384,3 +384,14 @@ def sensor_window_min(spark: SparkSession, root: str, size: int = 15, disorder:
     base = _base(spark, "sensor_window_min", output)
     return windowed_min_stream(spark, sensor_stream(spark, root, max_files_per_trigger), base,
                                checkpoint or f"{base}/checkpoint", size, disorder, lateness)
+
+
+def sensor_running_min_latest(spark: SparkSession, root: str, checkpoint: str | None = None,
+                              output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per sensor, for every reading of the stream: the minimum temperature so far
+    beside the reading's own ts, with the running minimum kept as keyed state."""
+    from larkspur.streaming.running import running_min_latest_stream
+    base = _base(spark, "sensor_running_min_latest", output)
+    rows = running_min_latest_stream(sensor_stream(spark, root, max_files_per_trigger))
+    drain(rows, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/rows")
+    return spark.read.parquet(f"{base}/rows")

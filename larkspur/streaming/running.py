@@ -1,0 +1,38 @@
+"""Running minimum per sensor over a stream, one output row per reading.
+
+The state per sensor is its minimum so far; each micro-batch's rows of a
+sensor are processed in seq order, so the output equals the batch form
+(``plans.sensors.running_min_latest``) whatever the batch boundaries, as long
+as readings are delivered in seq order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from larkspur.session import ship_package
+
+RUNNING_MIN_OUTPUT = "seq long, sensor_id string, ts long, min_temperature double"
+
+
+def _running_min_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    rows = pd.concat([b for b in batches if len(b)]).sort_values("seq")
+    current = state.get[0] if state.exists else None
+    mins = rows["temperature"].cummin()
+    if current is not None:
+        mins = mins.clip(upper=current)
+    state.update((float(mins.iloc[-1]),))
+    yield pd.DataFrame({"seq": rows["seq"], "sensor_id": key[0], "ts": rows["ts"], "min_temperature": mins})
+
+
+def running_min_latest_stream(readings: DataFrame) -> DataFrame:
+    """Stream of (seq, sensor_id, ts, min so far) for readings with a temperature."""
+    ship_package(readings.sparkSession)
+    rows = readings.filter(F.col("temperature").isNotNull()).select("seq", "sensor_id", "ts", "temperature")
+    return rows.groupBy("sensor_id").applyInPandasWithState(
+        _running_min_step, RUNNING_MIN_OUTPUT, "current double", "append", GroupStateTimeout.NoTimeout)

@@ -151,3 +151,12 @@ def test_custom_source_reads_every_row_once(spark, data_root):
         root = spool(df, "sensor_readings", "seq", n_files)
         got = streams.custom_source_readings(spark, root, rows_per_partition=rows)
         assert_same_rows(got, expected)
+
+
+def test_running_min_stream_equals_batch(spark, data_root):
+    df = small_readings(data_root)
+    batch = sensors.running_min_latest(
+        spark.createDataFrame(df.to_pandas(), schema="seq long, sensor_id string, ts long, temperature double"))
+    root = spool(df, "sensor_readings", "seq", 3)
+    got = streams.sensor_running_min_latest(spark, root, max_files_per_trigger=1)
+    assert_same_rows(got, batch.toPandas())
