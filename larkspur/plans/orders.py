@@ -132,40 +132,66 @@ def cancel_export_rows(parsed: DataFrame) -> DataFrame:
         "image_url", "province_id", "discount", "original_amount", "freight")
 
 
+def jdbc_batch_appender(url: str, table: str, properties: dict):
+    """A foreachBatch writer appending each batch to a JDBC table at most once.
+
+    Rows carry their batch id; a batch first deletes the rows of its own id
+    (left by an earlier attempt), then appends, so replaying a batch leaves
+    one copy of its rows.
+    """
+    from larkspur.sources.jdbc import append_table, execute
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        append_table(rows.limit(0), url, table, properties)
+        execute(batch.sparkSession, url, properties, [f"DELETE FROM {table} WHERE \"batch_id\" = {int(batch_id)}"])
+        append_table(rows, url, table, properties)
+
+    return write
+
+
 def order_cancel_export(spark: SparkSession, root: str, jdbc_url: str | None = None,
-                        properties: dict | None = None, table: str = "order_info") -> DataFrame:
-    """Export cancelled lines to table ``order_info``.
+                        properties: dict | None = None, table: str = "order_info", checkpoint: str | None = None,
+                        output: str | None = None) -> DataFrame:
+    """Export every cancelled order line from the order stream to table ``order_info``
+    as a 20-column typed row, appended over JDBC at most once per batch.
 
-    With ``jdbc_url`` the rows are appended over JDBC and read back; otherwise
-    the table is a Parquet folder under the session's checkpoint folder.
+    Without ``jdbc_url`` an embedded Derby database in the job's folder is used
+    (visible to this process only). Returns the table read back.
     """
-    rows = cancel_export_rows(valid_lines(spark, root))
-    if jdbc_url:
-        from larkspur.sources.jdbc import append_table, read_whole_table
-        append_table(rows, jdbc_url, table, properties or {})
-        return read_whole_table(spark, jdbc_url, table, properties or {})
-    path = f"{work_dir(spark, 'order_cancel_export')}/{table}"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    from larkspur.sources.jdbc import embedded_derby_url, read_whole_table
+    base = output or work_dir(spark, "order_cancel_export")
+    if jdbc_url is None:
+        jdbc_url, properties = embedded_derby_url(base), {}
+    props = dict(properties or {})
+    rows = cancel_export_rows(valid_order_lines(read_table_stream(spark, root, "order_feed")))
+    drain(rows, checkpoint or f"{base}/checkpoint", foreach_batch=jdbc_batch_appender(jdbc_url, table, props))
+    return read_whole_table(spark, jdbc_url, table, props).drop("batch_id")
 
 
 # --- the whole order job as one stream -------------------------------------------------
 
 def order_stream_metrics(spark: SparkSession, root: str, checkpoint: str | None = None,
-                         output: str | None = None) -> DataFrame:
+                         output: str | None = None, jdbc_url: str | None = None,
+                         properties: dict | None = None) -> DataFrame:
     """The order job: parse the stream, set event time (5 s out-of-order bound),
     route by status, export cancellations, publish revenue and refund metrics and
     quarantine malformed lines; returns the final metric store (two keys).
 
-    The watermark only bounds state: no window follows it, so late lines are
-    still counted. Each batch is parsed once and persisted while its outputs
+    Cancelled lines are appended to table ``order_info`` over JDBC (embedded
+    Derby unless ``jdbc_url`` is given). The watermark only bounds state: no
+    window follows it, so late lines are still counted. Each batch is parsed once and persisted while its outputs
     are written; every output is written per batch id, so a replayed batch
     replaces its own files rather than adding to them, and running totals live
     in the streaming state, so a restart from the checkpoint counts each line once.
     """
+    from larkspur.sources.jdbc import embedded_derby_url
     base = output or work_dir(spark, "order_stream_metrics")
     checkpoint = checkpoint or f"{base}/checkpoint"
     store = TableStore(spark, f"{base}/metrics")
+    if jdbc_url is None:
+        jdbc_url, properties = embedded_derby_url(base), {}
+    export = jdbc_batch_appender(jdbc_url, "order_info", dict(properties or {}))
     stream = parse_order_lines(read_table_stream(spark, root, "order_feed"))
     stream = stream.withColumn("event_time", F.greatest("create_time", "operate_time"))
     stream = stream.withWatermark("arrived_at", "5 seconds")
@@ -176,7 +202,7 @@ def order_stream_metrics(spark: SparkSession, root: str, checkpoint: str | None
         write_batch(rejects, f"{base}/quarantine", batch_id)
         valid = route(batch.filter(F.col("reject_reason").isNull()))
         write_batch(valid.filter(F.col("route") == "refunded"), f"{base}/refunded", batch_id)
-        write_batch(cancel_export_rows(valid), f"{base}/order_info", batch_id)
+        export(cancel_export_rows(valid), batch_id)
         batch.unpersist()
 
     drain(stream, f"{checkpoint}/lines", foreach_batch=per_batch)

@@ -160,3 +160,16 @@ def test_running_min_stream_equals_batch(spark, data_root):
     root = spool(df, "sensor_readings", "seq", 3)
     got = streams.sensor_running_min_latest(spark, root, max_files_per_trigger=1)
     assert_same_rows(got, batch.toPandas())
+
+
+def test_jdbc_batch_append_is_idempotent(spark):
+    from larkspur.plans.orders import jdbc_batch_appender
+    from larkspur.sources.jdbc import embedded_derby_url, read_whole_table
+    url = embedded_derby_url(tempfile.mkdtemp(prefix="derby-"))
+    write = jdbc_batch_appender(url, "order_info", {})
+    b0 = spark.createDataFrame([(1, "a"), (2, "b")], "id long, note string")
+    b1 = spark.createDataFrame([(3, "c")], "id long, note string")
+    for batch, batch_id in ((b0, 0), (b1, 1), (b1, 1)):
+        write(batch, batch_id)
+    got = sorted(r.id for r in read_whole_table(spark, url, "order_info", {}).collect())
+    assert got == [1, 2, 3]
