@@ -52,6 +52,11 @@ CASES = [
     ("line_batch_counts", streams.line_batch_counts,
      lambda r: brute.line_window_counts(r, 3).rename(columns={"window_start": "batch_start"})[["batch_start", "line", "n"]]),
     ("line_window_counts_keep_zero", streams.line_window_counts_keep_zero, brute.line_window_counts_keep_zero),
+    ("saved_text_reload", text.saved_text_reload,
+     lambda r: brute.load(r, "text_lines")[["line"]].rename(columns={"line": "value"})),
+    ("sequence_file_reload", text.sequence_file_reload, lambda r: brute.word_count(r, keep_empty=False)),
+    ("typed_records_reload", sensors.typed_records_reload, brute.readings),
+    ("compact_readings", sensors.compact_readings, brute.readings),
     ("log_urls", logs.log_urls, brute.log_urls),
     ("log_hourly_hits", logs.log_hourly_hits, brute.log_hourly_hits),
     ("log_day_filter", logs.log_day_filter, brute.log_day_filter),
@@ -82,3 +87,11 @@ def test_quantiles_within_rank_error(spark, data_root):
     for root in data_sets(data_root):
         got = sensors.sensor_temperature_quantiles(spark, root).toPandas()
         brute.sensor_temperature_quantiles_ok(root, got)
+
+
+def test_hash_partitions_keep_rows_and_co_locate_sensors(spark, data_root):
+    for root in data_sets(data_root):
+        got = sensors.hash_partitioned_readings(spark, root, n_partitions=4).toPandas()
+        assert_same_rows(got, brute.readings(root), ["seq", "sensor_id", "ts", "temperature"])
+        assert got.groupby("sensor_id").p.nunique().max() == 1
+        assert got.p.between(0, 3).all()
