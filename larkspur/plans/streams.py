@@ -177,11 +177,18 @@ def custom_source_readings(spark: SparkSession, root: str, rows_per_partition: i
 
 
 def sensor_jump_alert_stream(spark: SparkSession, root: str, threshold: float = 10.0,
-                             checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Jump alerts from a stream that keeps each sensor's last temperature as state."""
+                             checkpoint: str | None = None, output: str | None = None,
+                             processing_time: str = "1 second") -> DataFrame:
+    """Jump alerts from a stream that keeps each sensor's last temperature as state.
+
+    Micro-batches run every ``processing_time`` (progress and state are
+    checkpointed with each one), and alerts go to a file sink with a commit
+    log, so after a restart alerts are neither lost nor repeated.
+    """
     base = _base(spark, "sensor_jump_alert", output)
     alerts = jump_alerts_stream(sensor_stream(spark, root), threshold)
-    drain(alerts, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/alerts")
+    drain(alerts, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/alerts",
+          processing_time=processing_time)
     return spark.read.parquet(f"{base}/alerts")
 
 

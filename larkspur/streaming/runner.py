@@ -20,8 +20,15 @@ DEFAULT_TIMEOUT = 3600
 
 def drain(stream: DataFrame, checkpoint: str, *, foreach_batch: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "append", fmt: str | None = None, path: str | None = None,
-          options: dict | None = None, timeout: int = DEFAULT_TIMEOUT) -> StreamingQuery:
-    """Start ``stream`` with an availableNow trigger and wait until it has read all data."""
+          options: dict | None = None, timeout: int = DEFAULT_TIMEOUT,
+          processing_time: str | None = None) -> StreamingQuery:
+    """Start ``stream`` and wait until it has read all data present, then stop.
+
+    By default the query uses an availableNow trigger. With ``processing_time``
+    (for example "1 second") it runs micro-batches on that interval, so
+    progress is checkpointed at least that often, until everything present has
+    been processed; then it is stopped.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -29,6 +36,17 @@ def drain(stream: DataFrame, checkpoint: str, *, foreach_batch: Callable[[DataFr
         writer = writer.foreachBatch(foreach_batch)
     elif fmt is not None:
         writer = writer.format(fmt)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+        query = writer.start(path) if path is not None else writer.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"stream failed: {error}")
+        return query
     writer = writer.trigger(availableNow=True)
     query = writer.start(path) if path is not None else writer.start()
     finished = query.awaitTermination(timeout)
