@@ -28,3 +28,18 @@ def sliding_starts(ts: Column, size: int, slide: int) -> Column:
 def window_bounds(start_seconds: Column, size: int) -> list[Column]:
     return [F.timestamp_seconds(start_seconds).alias("window_start"),
             F.timestamp_seconds(start_seconds + F.lit(size)).alias("window_end")]
+
+
+def with_event_time(df: DataFrame, epoch_col: str, unit: str = "seconds", disorder_seconds: float | None = 3.0,
+                    name: str = "event_time") -> DataFrame:
+    """Add ``name`` (a timestamp from epoch seconds or milliseconds) and, for a
+    stream, a watermark that trails the greatest event time by the disorder
+    bound. ``disorder_seconds=0`` suits input already in event-time order (equal
+    times are not late); None adds no watermark."""
+    c = F.col(epoch_col)
+    ts = F.timestamp_seconds(c) if unit == "seconds" else F.timestamp_millis(c)
+    out = df.withColumn(name, ts)
+    if disorder_seconds is None:
+        return out
+    delay = f"{int(disorder_seconds * 1000) or 1} milliseconds"
+    return out.withWatermark(name, delay)

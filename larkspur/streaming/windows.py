@@ -63,14 +63,18 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
                      F.count(F.lit(1)).alias("n"))
                 .select("sensor_id", "window_start", "min_temperature", F.col("_last.s").alias("last_seq"),
                         F.col("_last.t").alias("last_ts"), "n"))
-        write_batch(part, partials, batch_id)
+        # Partials are partitioned by the hour of their window, so re-emitting the
+        # windows a batch touched reads only those hours' partials.
+        (part.withColumn("hour", F.floor(F.col("window_start") / 3600).cast("bigint"))
+         .write.mode("overwrite").partitionBy("hour").parquet(f"{partials}/batch_id={batch_id}"))
         high = rows.agg(F.max("ts").alias("m")).select(
             F.greatest(F.col("m"), F.lit(prior).cast("bigint")).alias("high_water"))
         write_batch(high, marks, batch_id)
-        touched = spark.read.parquet(f"{partials}/batch_id={batch_id}").select("sensor_id", "window_start")
-        so_far = spark.read.parquet(partials).filter(F.col("batch_id") <= batch_id)
+        touched = spark.read.parquet(f"{partials}/batch_id={batch_id}")
+        hours = [r[0] for r in touched.select("hour").distinct().collect()]
+        so_far = spark.read.parquet(partials).filter(F.col("hour").isin(hours) & (F.col("batch_id") <= batch_id))
         keys = ["sensor_id", "window_start"]
-        emitted = combine_partials(so_far.join(touched, keys, "left_semi"), size)
+        emitted = combine_partials(so_far.join(touched.select(*keys), keys, "left_semi"), size)
         write_batch(emitted, updates, batch_id)
         labelled.unpersist()
 
