@@ -1,15 +1,13 @@
 """Jobs on small tables built by the tests, with odd rows."""
 
 import datetime
-import json
 
 import pandas as pd
 import pyarrow as pa
-import pytest
 
 import brute
 from conftest import data_sets
-from helpers import FEED_SCHEMA, TEXT_SCHEMA, assert_same_rows, write_tables
+from helpers import TEXT_SCHEMA, assert_same_rows, write_tables
 from larkspur.plans import clicks, orders, sales, sensors, text, users
 
 T0 = datetime.datetime(2024, 3, 1, 0, 0, 0, tzinfo=datetime.timezone.utc)

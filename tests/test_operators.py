@@ -4,7 +4,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows
 from larkspur.functions.numbers import double_text
 from larkspur.functions.orders import parse_order_lines
 from larkspur.functions.text import split_keep_inner, split_non_empty
