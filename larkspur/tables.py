@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Columns holding arrival or payment instants; the files store them with a zone.
-TABLES = (
-    "sensor_readings", "order_feed", "order_payments", "user_visit_action", "product_info",
-    "city_info", "user_profiles", "access_log", "text_lines", "sale_messages",
-)
+# Declared schemas of the inputs that jobs read as streams.
+STREAM_SCHEMAS = {
+    "sensor_readings": "seq bigint, sensor_id string, ts bigint, temperature double",
+    "order_feed": "seq bigint, topic_partition int, arrived_at timestamp, line string",
+    "order_payments": ("payment_id bigint, order_id bigint, amount decimal(16,2), channel string, "
+                       "paid_at timestamp, arrived_at timestamp"),
+    "text_lines": "line_id bigint, source_file string, line_no int, arrived_at timestamp, line string",
+    "sale_messages": "msg_id bigint, arrived_at timestamp, payload string",
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,14 +32,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream with its declared schema.
+    """Read one input table as a stream with its declared schema (or the files'
+    schema for tables without a declared one).
 
     A folder of part files is streamed file by file; a single file is picked
     out of its parent folder by name, since a file stream needs a folder.
     """
     path = table_path(root, name)
     batch = spark.read.parquet(path)
-    schema = batch.schema
+    schema = STREAM_SCHEMAS.get(name, batch.schema)
     files = batch.inputFiles()
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
