@@ -19,7 +19,7 @@ from larkspur.operators.ranking import with_position
 from larkspur.session import work_dir
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.streaming.runner import drain, write_batch
-from larkspur.tables import read_table, read_table_stream
+from larkspur.tables import FILES_PER_BATCH, read_table, read_table_stream
 
 TOTAL = "decimal(38,2)"
 # Metric keys published by the order job.
@@ -225,7 +225,7 @@ def order_stream_metrics(spark: SparkSession, root: str, checkpoint: str | None
 
 
 def order_feed_ingest(spark: SparkSession, root: str, checkpoint: str | None = None,
-                      output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                      output: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Read the order topic as a stream with its declared schema, write valid
     typed lines to an order lines table and rejects (seq, reason, raw line) to a
     quarantine table. Each batch's files are keyed by batch id, so resuming

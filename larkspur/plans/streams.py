@@ -20,7 +20,7 @@ from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
 from larkspur.streaming.alerts import jump_alerts_stream, rising_alerts_stream
 from larkspur.streaming.runner import drain, write_batch
-from larkspur.tables import read_table, read_table_stream, table_path
+from larkspur.tables import FILES_PER_BATCH, read_table, read_table_stream, table_path
 
 SENSOR_TABLE = "sensor_temp"
 
@@ -29,7 +29,7 @@ def _base(spark: SparkSession, job: str, output: str | None) -> str:
     return output or work_dir(spark, job)
 
 
-def sensor_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def sensor_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     return read_table_stream(spark, root, "sensor_readings", max_files_per_trigger).select(*READING_COLUMNS)
 
 
@@ -193,7 +193,7 @@ def sensor_jump_alert_stream(spark: SparkSession, root: str, threshold: float =
 
 
 def sensor_rising_alert(spark: SparkSession, root: str, interval: int = 10, checkpoint: str | None = None,
-                        output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        output: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Alerts when a sensor's temperature rises and does not fall for ``interval``
     seconds of event time: (sensor_id, armed_seq, armed_at, fired_at).
 
@@ -223,7 +223,7 @@ def sensor_rising_alert(spark: SparkSession, root: str, interval: int = 10, chec
 
 # --- text line streams --------------------------------------------------------------------
 
-def text_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def text_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     return read_table_stream(spark, root, "text_lines", max_files_per_trigger)
 
 
@@ -233,7 +233,7 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def _run_word_count(spark: SparkSession, root: str, base: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> None:
     table = MergeLog(spark, f"{base}/counts", key="word", order="n")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -288,7 +288,7 @@ def stream_line_counts(spark: SparkSession, root: str, checkpoint: str | None =
 
 
 def _arrival_window_counts(spark: SparkSession, root: str, job: str, seconds: int, checkpoint: str | None,
-                           output: str | None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           output: str | None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Counts per (arrival window, line), kept in state and merged into a table after every batch."""
     base = _base(spark, job, output)
     lines = text_stream(spark, root, max_files_per_trigger).withWatermark("arrived_at", "1 hour")
@@ -305,7 +305,7 @@ def _arrival_window_counts(spark: SparkSession, root: str, job: str, seconds: in
 
 
 def line_batch_counts(spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Count per line within each 3-second arrival batch, nothing carried over."""
     out = _arrival_window_counts(spark, root, "line_batch_counts", 3, checkpoint, output, max_files_per_trigger)
     return out.select(F.col("window_start").alias("batch_start"), "line", "n")
@@ -383,7 +383,7 @@ def sensor_state_profile(spark: SparkSession, root: str, checkpoint: str | None
 
 def sensor_window_min(spark: SparkSession, root: str, size: int = 15, disorder: int = 3, lateness: int = 60,
                       checkpoint: str | None = None, output: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The sensor window job over the readings stream: per sensor and window,
     the minimum temperature and last-arrived ts of accepted readings, with
     re-emitted updates and a late side output (see ``streaming.windows``)."""
@@ -394,7 +394,7 @@ def sensor_window_min(spark: SparkSession, root: str, size: int = 15, disorder:
 
 
 def sensor_running_min_latest(spark: SparkSession, root: str, checkpoint: str | None = None,
-                              output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                              output: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Per sensor, for every reading of the stream: the minimum temperature so far
     beside the reading's own ts, with the running minimum kept as keyed state."""
     from larkspur.streaming.running import running_min_latest_stream

@@ -30,8 +30,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Files per micro-batch when a table is a folder of part files: keeps each
+# batch (and a busy key's share of it in stateful operators) bounded.
+FILES_PER_BATCH = 16
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Read one input table as a stream with its declared schema (or the files'
     schema for tables without a declared one).
 
