@@ -339,14 +339,19 @@ def orders_sorted_by_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_payment_pairs(orders: DataFrame, payments: DataFrame, batch_seconds: int = 3) -> DataFrame:
-    """Pairs (paid order line, payment) with equal order id arriving in the same batch window."""
-    batch = lambda c: F.timestamp_seconds(F.floor(F.unix_seconds(c) / batch_seconds) * batch_seconds)
+    """Pairs (paid order line, payment) with equal order id arriving in the same batch window.
+
+    The batch is a tumbling event-time window of the arrival time, so in a
+    stream-stream join Spark recognises it as event time and drops a window's
+    join state once both sides' watermarks have passed it.
+    """
+    batch = lambda c: F.window(c, f"{batch_seconds} seconds")
     o = orders.filter(F.col("status") == STATUS_PAID).select(
-        "seq", "order_id", F.col("amount").alias("order_amount"), batch(F.col("arrived_at")).alias("batch_start"))
+        "seq", "order_id", F.col("amount").alias("order_amount"), batch("arrived_at").alias("batch"))
     p = payments.select("payment_id", "order_id", F.col("amount").cast(MONEY).alias("paid_amount"),
-                        batch(F.col("arrived_at")).alias("batch_start"))
-    return o.join(p, ["order_id", "batch_start"]).select(
-        "seq", "payment_id", "order_id", "batch_start", "order_amount", "paid_amount")
+                        batch("arrived_at").alias("batch"))
+    return o.join(p, ["order_id", "batch"]).select(
+        "seq", "payment_id", "order_id", F.col("batch.start").alias("batch_start"), "order_amount", "paid_amount")
 
 
 def order_payment_join(spark: SparkSession, root: str, batch_seconds: int = 3, watermark: str = "1 hour",
