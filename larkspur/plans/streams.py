@@ -405,3 +405,16 @@ def sensor_running_min_latest(spark: SparkSession, root: str, checkpoint: str |
     rows = running_min_latest_stream(sensor_stream(spark, root, max_files_per_trigger))
     drain(rows, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/rows")
     return spark.read.parquet(f"{base}/rows")
+
+
+def sensor_timer_fires_stream(spark: SparkSession, root: str, delay_seconds: int = 60,
+                              checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """Per-sensor event-time timers set ``delay_seconds`` after each reading, as a
+    stream with registered timers; returns the timers that fired."""
+    from larkspur.streaming.timers import timer_fires_stream
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    base = _base(spark, "sensor_timer_fires", output)
+    fired = timer_fires_stream(sensor_stream(spark, root), delay_seconds)
+    drain(fired, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/fired")
+    return spark.read.parquet(f"{base}/fired")

@@ -172,3 +172,9 @@ def test_jdbc_batch_append_is_idempotent(spark):
         write(batch, batch_id)
     got = sorted(r.id for r in read_whole_table(spark, url, "order_info", {}).collect())
     assert got == [1, 2, 3]
+
+
+def test_timer_stream_equals_batch(spark, data_root):
+    root = data_sets(data_root)[0]
+    expected = sensors.sensor_timer_fires(spark, root).toPandas()
+    assert_same_rows(streams.sensor_timer_fires_stream(spark, root), expected)
