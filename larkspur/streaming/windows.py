@@ -48,7 +48,7 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
     marks, partials, updates, late = (f"{base}/{n}" for n in ("marks", "partials", "updates", "late"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("ts").isNotNull())
+        rows = batch.filter(F.col("ts").isNotNull()).persist()
         seen = _read(spark, marks)
         prior = None
         if seen is not None:
@@ -65,7 +65,8 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
                         F.col("_last.t").alias("last_ts"), "n"))
         # Partials are partitioned by the hour of their window, so re-emitting the
         # windows a batch touched reads only those hours' partials.
-        (part.withColumn("hour", F.floor(F.col("window_start") / 3600).cast("bigint"))
+        hour = F.floor(F.col("window_start") / 3600).cast("bigint")
+        (part.withColumn("hour", hour).repartition("hour")
          .write.mode("overwrite").partitionBy("hour").parquet(f"{partials}/batch_id={batch_id}"))
         high = rows.agg(F.max("ts").alias("m")).select(
             F.greatest(F.col("m"), F.lit(prior).cast("bigint")).alias("high_water"))
@@ -77,6 +78,7 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
         emitted = combine_partials(so_far.join(touched.select(*keys), keys, "left_semi"), size)
         write_batch(emitted, updates, batch_id)
         labelled.unpersist()
+        rows.unpersist()
 
     drain(readings, checkpoint, foreach_batch=per_batch)
     return combine_partials(spark.read.parquet(partials), size)
