@@ -690,3 +690,93 @@ def sensor_state_profile(root, recent=5):
                      "recent": temps[-recent:], "n_degrees": len({math.floor(t) for t in temps}),
                      "n": len(temps), "mean_temperature": sum(temps) / len(temps), "max_temperature": max(temps)})
     return pd.DataFrame(rows)
+
+
+# --- per-sensor sequences --------------------------------------------------------------------
+
+def _valid_temps(root):
+    r = readings(root)
+    return r[r.temperature.notna()].copy()
+
+
+def sensor_running_min_latest(root):
+    v = _valid_temps(root)
+    v["min_temperature"] = v.groupby("sensor_id").temperature.cummin()
+    return v[["seq", "sensor_id", "ts", "min_temperature"]]
+
+
+def sensor_running_min(root):
+    v = _valid_temps(root)
+    v["min_temperature"] = v.groupby("sensor_id").temperature.cummin()
+    first = v.groupby("sensor_id").head(1).set_index("sensor_id").ts
+    v["ts"] = v.sensor_id.map(first)
+    return v[["seq", "sensor_id", "ts", "min_temperature"]]
+
+
+def sensor_running_min_by(root):
+    rows = []
+    for sid, g in _valid_temps(root).groupby("sensor_id"):
+        best = None
+        for r in g.itertuples():
+            if best is None or r.temperature < best[0]:
+                best = (r.temperature, r.seq, r.ts)
+            rows.append((r.seq, sid, best[1], best[2], best[0]))
+    return pd.DataFrame(rows, columns=["seq", "sensor_id", "min_seq", "min_ts", "min_temperature"])
+
+
+def sensor_jump_alert(root):
+    v = _valid_temps(root)
+    v["prev_temperature"] = v.groupby("sensor_id").temperature.shift()
+    return v[(v.temperature - v.prev_temperature).abs() > 10][["seq", "sensor_id", "prev_temperature", "temperature"]]
+
+
+def _labelled(root):
+    t = readings(root)
+    t = t[t.ts.notna()].copy()
+    t["wm"] = t.ts.cummax().shift() - 3
+    t["ws"] = (t.ts // 15) * 15
+    t["we"] = t.ws + 15
+    t["late"] = t.wm.notna() & (t.wm >= t.we + 60)
+    return t
+
+
+def sensor_late_readings(root):
+    t = _labelled(root)
+    late = t[t.late]
+    return pd.DataFrame({"seq": late.seq, "sensor_id": late.sensor_id, "ts": late.ts, "temperature": late.temperature,
+                         "window_end": late.we.astype("int64"), "wm": late.wm.astype("int64")})
+
+
+def sensor_window_min(root):
+    t = _labelled(root)
+    acc = t[~t.late]
+    g = acc.groupby(["sensor_id", "ws"]).agg(min_temperature=("temperature", "min"), last_ts=("ts", "last"),
+                                             n=("seq", "size")).reset_index()
+    epoch = datetime.datetime(1970, 1, 1)
+    g["window_start"] = [epoch + datetime.timedelta(seconds=int(w)) for w in g.ws]
+    g["window_end"] = [epoch + datetime.timedelta(seconds=int(w) + 15) for w in g.ws]
+    return g[["sensor_id", "window_start", "window_end", "min_temperature", "last_ts", "n"]]
+
+
+def sensor_sessions(root):
+    s = readings(root)
+    s = s[s.ts.notna()].sort_values(["sensor_id", "ts", "seq"]).copy()
+    s["prev"] = s.groupby("sensor_id").ts.shift()
+    s["start"] = s.prev.isna() | (s.ts - s.prev > 10)
+    s["sid"] = s.groupby("sensor_id").start.cumsum()
+    g = s.groupby(["sensor_id", "sid"]).agg(first=("ts", "min"), last=("ts", "max"), n=("seq", "size"),
+                                            min_temperature=("temperature", "min")).reset_index()
+    epoch = datetime.datetime(1970, 1, 1)
+    g["session_start"] = [epoch + datetime.timedelta(seconds=int(x)) for x in g["first"]]
+    g["session_end"] = [epoch + datetime.timedelta(seconds=int(x) + 10) for x in g["last"]]
+    return g[["sensor_id", "session_start", "session_end", "n", "min_temperature"]]
+
+
+def readings_zip_sorted(root):
+    z = readings(root)
+    z = z[z.ts.notna()]
+    a = list(z.sort_values("seq").seq)
+    b = list(z.sort_values(["ts", "seq"]).seq)
+    pos_b = {q: i + 1 for i, q in enumerate(b)}
+    return pd.DataFrame({"position": range(1, len(a) + 1), "arrival_seq": a, "event_seq": b,
+                         "displacement": [pos_b[q] - (i + 1) for i, q in enumerate(a)]})

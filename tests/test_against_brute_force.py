@@ -34,6 +34,14 @@ CASES = [
     ("clicking_buyers", clicks.clicking_buyers, brute.clicking_buyers),
     ("click_trend", clicks.click_trend, brute.click_trend),
     ("readings_by_sensor", sensors.readings_by_sensor, brute.readings_by_sensor),
+    ("sensor_running_min_latest", sensors.sensor_running_min_latest, brute.sensor_running_min_latest),
+    ("sensor_running_min", sensors.sensor_running_min, brute.sensor_running_min),
+    ("sensor_running_min_by", sensors.sensor_running_min_by, brute.sensor_running_min_by),
+    ("sensor_jump_alert", sensors.sensor_jump_alert, brute.sensor_jump_alert),
+    ("sensor_late_readings", sensors.sensor_late_readings, brute.sensor_late_readings),
+    ("sensor_window_min", sensors.sensor_window_min, brute.sensor_window_min),
+    ("sensor_sessions", sensors.sensor_sessions, brute.sensor_sessions),
+    ("readings_zip_sorted", sensors.readings_zip_sorted, brute.readings_zip_sorted),
     ("distinct_readings", sensors.distinct_readings, brute.distinct_readings),
     ("sensor_hourly_stats", sensors.sensor_hourly_stats, brute.sensor_hourly_stats),
     ("sensor_sliding_window", sensors.sensor_sliding_window, brute.sensor_sliding_window),
