@@ -177,3 +177,15 @@ def test_sensor_examples(spark):
     latest = {r.sensor_id: r.temp for r in sensors.latest_per_sensor(df).collect()}
     assert len(latest) == 4 and latest["sensor_10"] == 38.9
     assert sensors.jump_alerts(df).count() == 0
+
+
+def test_merge_count_maps_adds_per_word(spark):
+    df = spark.createDataFrame([({"hello": 2, "you": 1},), ({"hello": 1, "are": 3},)], "m map<string,bigint>")
+    got = {r.key: r.value for r in agg.merge_count_maps(df, "m").collect()}
+    assert got == {"hello": 3, "you": 1, "are": 3}
+
+
+def test_sum_and_count_per_key(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("a", 3), (None, 4)], "k string, v long")
+    assert {r.k: r.total for r in agg.sum_per_key(df, "k", "v").collect()} == {"a": 6, "b": 1, None: 4}
+    assert {r.k: r.n for r in agg.count_by(df, "k").collect()} == {"a": 3, "b": 1, None: 1}
