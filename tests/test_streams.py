@@ -178,3 +178,8 @@ def test_timer_stream_equals_batch(spark, data_root):
     root = data_sets(data_root)[0]
     expected = sensors.sensor_timer_fires(spark, root).toPandas()
     assert_same_rows(streams.sensor_timer_fires_stream(spark, root), expected)
+
+
+def test_empty_table_store_reads_empty(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="kv-") + "/never-written")
+    assert store.read().count() == 0
