@@ -23,6 +23,7 @@ from larkspur.streaming.runner import drain, write_batch
 from larkspur.tables import FILES_PER_BATCH, read_table, read_table_stream, table_path
 
 SENSOR_TABLE = "sensor_temp"
+WORD_COUNT_SCHEMA = "word string, n bigint"
 
 
 def _base(spark: SparkSession, job: str, output: str | None) -> str:
@@ -204,7 +205,8 @@ def sensor_rising_alert(spark: SparkSession, root: str, interval: int = 10, chec
     """
     base = _base(spark, "sensor_rising_alert", output)
     events = rising_alerts_stream(sensor_stream(spark, root, max_files_per_trigger), interval)
-    pending = MergeLog(spark, f"{base}/pending", key="sensor_id", order="armed_seq")
+    pending = MergeLog(spark, f"{base}/pending", key="sensor_id", order="armed_seq",
+                       schema="sensor_id string, armed_seq bigint, armed_at bigint, fired_at bigint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -234,7 +236,7 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
 
 def _run_word_count(spark: SparkSession, root: str, base: str, checkpoint: str,
                     max_files_per_trigger: int | None = FILES_PER_BATCH) -> None:
-    table = MergeLog(spark, f"{base}/counts", key="word", order="n")
+    table = MergeLog(spark, f"{base}/counts", key="word", order="n", schema=WORD_COUNT_SCHEMA)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         table.put(batch, batch_id)
@@ -253,7 +255,7 @@ def stream_word_count(spark: SparkSession, root: str, checkpoint: str | None = N
     """
     base = _base(spark, "stream_word_count", output)
     _run_word_count(spark, root, base, checkpoint or f"{base}/checkpoint")
-    return MergeLog(spark, f"{base}/counts", key="word", order="n").read().select("word", "n")
+    return MergeLog(spark, f"{base}/counts", key="word", order="n", schema=WORD_COUNT_SCHEMA).read().select("word", "n")
 
 
 def stream_resume_word_count(spark: SparkSession, root: str, checkpoint: str | None = None,
@@ -268,7 +270,7 @@ def stream_resume_word_count(spark: SparkSession, root: str, checkpoint: str | N
     """
     base = _base(spark, "stream_resume_word_count", output)
     _run_word_count(spark, root, base, checkpoint or f"{base}/checkpoint", max_files_per_trigger)
-    return MergeLog(spark, f"{base}/counts", key="word", order="n").read().select("word", "n")
+    return MergeLog(spark, f"{base}/counts", key="word", order="n", schema=WORD_COUNT_SCHEMA).read().select("word", "n")
 
 
 def stream_line_counts(spark: SparkSession, root: str, checkpoint: str | None = None,
@@ -298,7 +300,8 @@ def _arrival_window_counts(spark: SparkSession, root: str, job: str, seconds: in
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "line", "n")
               .withColumn("_key", F.concat_ws("\u0000", F.col("window_start").cast("string"), F.col("line"))))
-    table = MergeLog(spark, f"{base}/counts", key="_key", order="n")
+    table = MergeLog(spark, f"{base}/counts", key="_key", order="n",
+                     schema="_key string, window_start timestamp, line string, n bigint")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         table.put(batch, batch_id)

@@ -183,3 +183,10 @@ def test_timer_stream_equals_batch(spark, data_root):
 def test_empty_table_store_reads_empty(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="kv-") + "/never-written")
     assert store.read().count() == 0
+
+
+def test_empty_merge_table_reads_empty_with_schema(spark):
+    table = MergeLog(spark, tempfile.mkdtemp(prefix="merge-") + "/never-written", key="word", order="n",
+                     schema="word string, n bigint")
+    out = table.read()
+    assert out.count() == 0 and out.columns == ["word", "n"]
