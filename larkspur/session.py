@@ -97,29 +97,19 @@ def local_path(path: str) -> str:
 _SHIPPED_FLAG = "spark.larkspur.package.shipped"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of the session.
+def add_package(spark: SparkSession) -> None:
+    """Send this package to the session's executors, once per session.
 
-    Functions that run Python on executors (stateful stream operators, pandas
-    functions, the offset source) would be pickled by reference to their
-    module, so the workers would have to import ``larkspur``. They are pickled
-    by value instead, and the package is also zipped once per session into the
-    shared folder and added with ``addPyFile``.
+    Spark copies the archive from the driver to every executor, so workers do
+    not need the package installed and no shared folder is involved.
     """
-    import sys
+    import tempfile
     import zipfile
 
-    from pyspark import cloudpickle
-
-    # Pickle this package's functions and classes by value as well, for Python
-    # runners that do not see files added with addPyFile.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "package")
-    os.makedirs(local_path(target), exist_ok=True)
-    archive = os.path.join(local_path(target), "larkspur.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="larkspur-package-"), "larkspur.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
@@ -128,3 +118,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """``add_package``, and pickle this package's functions by value from now on,
+    for Python runners that do not see files added with ``addPyFile``
+    (stateful stream operators, the offset source)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    add_package(spark)
