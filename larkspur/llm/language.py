@@ -155,7 +155,7 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     def loss(t: float) -> float:
         return -float(np.log(softmax(logits / t)[np.arange(len(labels)), labels] + 1e-300).mean())
 
-    return min(np.geomspace(0.02, 5, 80).tolist(), key=loss)
+    return min(np.geomspace(0.2, 5, 60).tolist(), key=loss)
 
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

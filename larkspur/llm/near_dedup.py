@@ -59,7 +59,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = hash_family(ROWS, seed=21)[0]
-    for batch in slices(batches, "text", 1 << 20):
+    for batch in slices(batches, "text", 1 << 18):
         sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
         some = [i for i, s in enumerate(sets) if len(s)]
         bands, marks = [None] * len(sets), [None] * len(sets)
@@ -148,7 +148,7 @@ def _exact_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 1 << 20):
+    for batch in slices(batches, "text", 1 << 18):
         sets = [s.tobytes() for s in shingle_sets(batch.column("text"), SHINGLE_WORDS)]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("doc_id", "group", "n", "signature")), pa.array(sets, pa.binary())],

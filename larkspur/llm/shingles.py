@@ -61,17 +61,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space, A-Z made small) and
-    where each text's words begin in them."""
-    codes, offsets = text_bytes(texts)
-    codes = _SMALL[codes]
+def word_spans(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words (runs without ASCII white space) start and end in ``codes``, and
+    where each text's words begin among them."""
     inside = ~_SPACE[codes]
     breaks = np.zeros(len(codes) + 1, bool)
     breaks[offsets] = True
     starts = np.flatnonzero(inside & (breaks[:-1] | ~np.concatenate([[False], inside[:-1]])))
     ends = np.flatnonzero(inside & (breaks[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
-    return span_hashes(codes, starts, ends), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A to Z made small, and where each text's words begin in them."""
+    codes, offsets = text_bytes(texts)
+    starts, ends, begins = word_spans(codes, offsets)
+    return span_hashes(_SMALL[codes], starts, ends), begins
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
