@@ -219,6 +219,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, with one document of each component."""
+    gone = near_duplicates(docs, similarity, id_col, text_col).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, F.col(id_col).cast("long") == F.col("_gone"), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data: str) -> DataFrame:
     """Components of near-duplicate ``documents`` at a similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, data, "documents"), 0.85)

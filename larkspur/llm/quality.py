@@ -209,6 +209,19 @@ def score_quality(docs: DataFrame, model: QualityModel | None = None, reject: fl
             .withColumn("kept", F.col("quality") > 1 - reject))
 
 
+def _keep(batches: Iterator[pa.RecordBatch], model: QualityModel, reject: float,
+          text_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, text_col, 1 << 18):
+        yield batch.filter(pa.array(model.bad(measure(batch.column(text_col))[1]) < reject))
+
+
+def good_documents(docs: DataFrame, model: QualityModel | None = None, reject: float = REJECT,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text ``score_quality`` keeps."""
+    model = model or train_quality_model(docs, id_col, text_col)
+    return map_batches(docs, _keep, docs.schema, model, reject, text_col) if model else docs
+
+
 def document_quality(spark: SparkSession, data: str) -> DataFrame:
     """Quality of every text of ``documents`` by a model trained on them without labels."""
     return score_quality(read_table(spark, data, "documents"))
