@@ -16,7 +16,9 @@ def with_range(df: DataFrame, id_col: str, n: int, name: str) -> DataFrame:
     """
     shares = [i / n for i in range(1, n)]
     limits = df.agg(F.percentile_approx(id_col, shares, 10 * n)).head()[0] if shares else []
-    splits = [float("-inf"), *sorted({float(x) for x in limits or []}), float("inf")]
+    if not limits:
+        return df.withColumn(name, F.lit(0))
+    splits = [float("-inf"), *sorted({float(x) for x in limits}), float("inf")]
     key = f"{name}_key"
     keyed = df.withColumn(key, F.coalesce(F.col(id_col).cast("double"), F.lit(float("-inf"))))
     return (Bucketizer(splits=splits, inputCol=key, outputCol=name).transform(keyed)
