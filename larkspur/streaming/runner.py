@@ -11,17 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# Upper bound for waiting on one availableNow run, in seconds.
-DEFAULT_TIMEOUT = 3600
-
 
 def drain(stream: DataFrame, checkpoint: str, *, foreach_batch: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "append", fmt: str | None = None, path: str | None = None,
-          options: dict | None = None, timeout: int = DEFAULT_TIMEOUT,
-          processing_time: str | None = None) -> StreamingQuery:
+          options: dict | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Start ``stream`` and wait until it has read all data present, then stop.
 
     By default the query uses an availableNow trigger. With ``processing_time``
@@ -49,16 +46,25 @@ def drain(stream: DataFrame, checkpoint: str, *, foreach_batch: Callable[[DataFr
         return query
     writer = writer.trigger(availableNow=True)
     query = writer.start(path) if path is not None else writer.start()
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout} s")
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
     return query
 
 
+def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """What has been written to ``path``; None when nothing has. A folder without
+    rows counts as nothing unless ``schema`` is given; other errors are raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch to ``path/batch_id=<id>``, replacing an earlier attempt,
     so a replayed batch leaves one copy."""

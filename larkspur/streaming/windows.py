@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.lateness import label_lateness
 from larkspur.operators.windows import window_bounds
-from larkspur.streaming.runner import drain, write_batch
+from larkspur.streaming.runner import drain, read_written, write_batch
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+# Declared, so that a batch without accepted readings reads as an empty table.
+PARTIALS = ("sensor_id string, window_start bigint, min_temperature double, last_seq bigint, last_ts bigint, "
+            "n bigint, hour bigint")
 
 
 def combine_partials(partials: DataFrame, size: int) -> DataFrame:
@@ -49,7 +47,7 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("ts").isNotNull()).persist()
-        seen = _read(spark, marks)
+        seen = read_written(spark, marks)
         prior = None
         if seen is not None:
             prior = seen.filter(F.col("batch_id") < batch_id).agg(F.max("high_water")).first()[0]
@@ -71,9 +69,9 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
         high = rows.agg(F.max("ts").alias("m")).select(
             F.greatest(F.col("m"), F.lit(prior).cast("bigint")).alias("high_water"))
         write_batch(high, marks, batch_id)
-        touched = spark.read.parquet(f"{partials}/batch_id={batch_id}")
+        touched = spark.read.schema(PARTIALS).parquet(f"{partials}/batch_id={batch_id}")
         hours = [r[0] for r in touched.select("hour").distinct().collect()]
-        so_far = spark.read.parquet(partials).filter(F.col("hour").isin(hours) & (F.col("batch_id") <= batch_id))
+        so_far = spark.read.schema(f"{PARTIALS}, batch_id bigint").parquet(partials).filter(F.col("hour").isin(hours) & (F.col("batch_id") <= batch_id))
         keys = ["sensor_id", "window_start"]
         emitted = combine_partials(so_far.join(touched.select(*keys), keys, "left_semi"), size)
         write_batch(emitted, updates, batch_id)
@@ -81,4 +79,4 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
         rows.unpersist()
 
     drain(readings, checkpoint, foreach_batch=per_batch)
-    return combine_partials(spark.read.parquet(partials), size)
+    return combine_partials(spark.read.schema(f"{PARTIALS}, batch_id bigint").parquet(partials), size)
