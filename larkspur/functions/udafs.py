@@ -1,48 +1,14 @@
-"""User-defined aggregates callable from SQL.
-
-A pandas aggregate sees all of its group's rows at once and has no partial
-phase, so it is only ever given partial results: built-in ``sum``/``count``
-first reduce each of a fixed number of buckets to one row, and the
-registered function merges those rows and finishes the result.
-"""
+"""Aggregates callable from SQL under a name of their own."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
-
-from larkspur.session import ship_package
-
-# Buckets of partial results handed to a merging aggregate.
-PARTIAL_BUCKETS = 64
-
-
-@pandas_udf(LongType())
-def int_avg_merge(sums: pd.Series, counts: pd.Series) -> int | None:
-    """Merge partial (sum, count) pairs into a mean truncated toward zero."""
-    total = int(sums.fillna(0).astype("int64").sum())
-    n = int(counts.fillna(0).astype("int64").sum())
-    if n == 0:
-        return None
-    q = abs(total) // n
-    return q if total >= 0 else -q
-
 
-def register_int_avg(spark: SparkSession, name: str = "int_avg") -> None:
-    """Register ``name(partial_sum, partial_count)`` for SQL."""
-    ship_package(spark)
-    spark.udf.register(name, int_avg_merge)
 
+def register_int_mean(spark: SparkSession, name: str = "int_mean") -> None:
+    """Register ``name(sum, count)``: a mean truncated toward zero, null when nothing was counted.
 
-def int_avg_sql(view: str, column: str, key: str, name: str = "int_avg") -> str:
-    """SQL for the truncated mean of ``column`` over ``view``: partial sums per bucket
-    of ``key``, then the registered aggregate merges them."""
-    return f"""
-    WITH partial AS (
-      SELECT sum({column}) AS s, count({column}) AS c
-      FROM {view} GROUP BY pmod(hash({key}), {PARTIAL_BUCKETS})
-    )
-    SELECT {name}(s, c) AS avg_age, (SELECT coalesce(sum(c), 0) FROM partial) AS n FROM partial
+    Its arguments are built-in aggregates, so groups are reduced where their rows are.
     """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(total BIGINT, n BIGINT) RETURNS BIGINT "
+              f"RETURN CASE WHEN n > 0 THEN total DIV n END")

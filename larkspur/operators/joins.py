@@ -1,8 +1,7 @@
 """Equi-joins, lookups and co-grouping.
 
-Dimension lookups broadcast the small side only after checking its row count
-against a bound; above the bound the join is left to the planner (sort-merge,
-or a broadcast AQE chooses at run time from measured sizes).
+No side is broadcast by hand: the planner does so from known sizes, and
+adaptive execution from measured ones.
 """
 
 from __future__ import annotations
@@ -12,20 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) broadcast by hand.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is within the bound, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def _keys(left: DataFrame, right: DataFrame, on: str | list[str], null_safe: bool) -> Column | list[str]:
     names = [on] if isinstance(on, str) else list(on)
     if not null_safe:
@@ -48,13 +33,12 @@ def join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inn
     return out
 
 
-def lookup_with_default(facts: DataFrame, dim: DataFrame, on: str, value: str, default,
-                        max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Look each fact key up in a small keyed table; a miss gives ``default``.
+def lookup_with_default(facts: DataFrame, dim: DataFrame, on: str, value: str, default) -> DataFrame:
+    """Look each fact key up in a keyed table; a miss gives ``default``.
 
-    ``dim`` keys must be unique. The table is broadcast when within ``max_rows``.
+    ``dim`` keys must be unique.
     """
-    looked = facts.join(small_side(dim, max_rows), on, "left")
+    looked = facts.join(dim, on, "left")
     return looked.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
 
 

@@ -37,9 +37,6 @@ def running(df: DataFrame, keys: list[str], order: list[str | Column], chunk: Co
     within_w, across_w = _windows(keys, order_cols, include_current)
     summary = base.groupBy(*keys, "_chunk").agg(agg("_val").alias("_csum"))
     prefix = summary.select(*keys, "_chunk", agg("_csum").over(across_w).alias("_prev"))
-    if not keys:
-        # Without keys the prefix table has one row per chunk: broadcast it.
-        prefix = F.broadcast(prefix)
     out = base.withColumn("_within", agg("_val").over(within_w)).join(prefix, [*keys, "_chunk"])
     if how == "min":
         combined = F.least(F.col("_within"), F.col("_prev"))

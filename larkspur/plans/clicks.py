@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from larkspur.functions.orders import parse_utc_time, valid_order_lines
-from larkspur.operators.joins import lookup_with_default, small_side
+from larkspur.operators.joins import lookup_with_default
 from larkspur.sources.catalog import register_tables, table_row_counts, use_database
 from larkspur.tables import clicks, read_table
 
@@ -103,8 +103,8 @@ def click_details(spark: SparkSession, root: str) -> DataFrame:
     """Click facts joined to their product and city (inner joins)."""
     actions, products, cities = _click_dims(spark, root)
     facts = clicks(actions).select("action_id", "user_id", "action_time", "click_product_id", "city_id")
-    joined = (facts.join(small_side(products), facts.click_product_id == products.product_id)
-              .join(small_side(cities), "city_id"))
+    joined = (facts.join(products, facts.click_product_id == products.product_id)
+              .join(cities, "city_id"))
     return joined.select("action_id", "user_id", "action_time", "click_product_id", "product_name",
                          "city_id", "city_name", "area")
 
@@ -118,8 +118,7 @@ def clicks_per_city_product(spark: SparkSession, root: str) -> DataFrame:
 def product_click_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every product with its click count looked up in a small per-product map; 0 when never clicked.
 
-    The map has one entry per clicked product, so it is bounded by the product
-    table; it is broadcast to the product rows after a size check.
+    The map has one entry per clicked product, so it is bounded by the product table.
     """
     facts = clicks(read_table(spark, root, "user_visit_action"))
     counts = (facts.groupBy(F.col("click_product_id").alias("product_id"))
@@ -135,7 +134,7 @@ def hourly_clicks_per_area(spark: SparkSession, root: str) -> DataFrame:
     facts = clicks(actions).select("user_id", "city_id", parse_utc_time(F.col("action_time")).alias("t"))
     facts = facts.filter(F.col("t").isNotNull())
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("t")) / 3600) * 3600)
-    joined = facts.join(small_side(cities.select("city_id", "area")), "city_id").withColumn("hour", hour)
+    joined = facts.join(cities.select("city_id", "area"), "city_id").withColumn("hour", hour)
     return joined.groupBy("area", "hour").agg(
         F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users"))
 
@@ -144,25 +143,16 @@ def hourly_clicks_per_area(spark: SparkSession, root: str) -> DataFrame:
 EXACT_BELOW = 10_000
 
 
-def distinct_users_per_area_approx(spark: SparkSession, root: str, rsd: float = 0.01,
-                                   exact_below: int = EXACT_BELOW) -> DataFrame:
+def distinct_users_per_area_approx(spark: SparkSession, root: str, log_entries: int = 14) -> DataFrame:
     """Actions (exact) and approximate distinct users per area, over all actions.
 
-    HyperLogLog++ keeps a fixed-size sketch per area, so the estimate costs the
-    same memory however many users an area has. Areas whose estimate is below
-    ``exact_below`` are recounted exactly (their distinct users are few, so the
-    recount shuffles little), which makes small counts exact.
+    A theta sketch keeps up to 2^``log_entries`` hashed users per area: it counts
+    fewer users exactly and more within about one percent, at a fixed size.
     """
     actions, _, cities = _click_dims(spark, root)
-    joined = actions.select("user_id", "city_id").join(small_side(cities.select("city_id", "area")), "city_id")
-    est = joined.groupBy("area").agg(
-        F.count(F.lit(1)).alias("actions"),
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < exact_below).select(F.col("area").alias("_area"))
-    exact = (joined.join(F.broadcast(small), joined.area.eqNullSafe(small._area), "left_semi")
-             .groupBy("area").agg(F.countDistinct("user_id").alias("exact")))
-    return (est.join(exact, est.area.eqNullSafe(exact.area), "left")
-            .select(est.area, "actions", F.coalesce("exact", "estimate").alias("users_approx")))
+    joined = actions.select("user_id", "city_id").join(cities.select("city_id", "area"), "city_id")
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries))
+    return joined.groupBy("area").agg(F.count(F.lit(1)).alias("actions"), users.cast("bigint").alias("users_approx"))
 
 
 # Default mapping of areas to output partitions; other areas go to the default partition.
@@ -174,7 +164,7 @@ def area_partition_rule(actions: DataFrame, cities: DataFrame, mapping: dict[str
                         default: int = DEFAULT_PARTITION) -> DataFrame:
     """Each action with its area and the output partition the mapping assigns."""
     mapping = AREA_PARTITIONS if mapping is None else mapping
-    joined = actions.select("action_id", "city_id").join(small_side(cities.select("city_id", "area")), "city_id", "left")
+    joined = actions.select("action_id", "city_id").join(cities.select("city_id", "area"), "city_id", "left")
     p = F.lit(default)
     for area, part in sorted(mapping.items(), key=lambda kv: kv[1], reverse=True):
         p = F.when(F.col("area") == area, F.lit(part)).otherwise(p)
@@ -229,3 +219,66 @@ def clicking_buyers(spark: SparkSession, root: str) -> DataFrame:
     clickers = clicks(read_table(spark, root, "user_visit_action")).select("user_id").distinct()
     buyers = valid_order_lines(read_table(spark, root, "order_feed").select("line")).select("user_id").distinct()
     return clickers.join(buyers, "user_id", "left_semi")
+
+
+def session_funnel(actions: DataFrame) -> DataFrame:
+    """Per session: whether it searched, clicked a product, ordered and paid."""
+    def some(flag) -> Column:
+        return F.coalesce(F.max(flag), F.lit(False))
+
+    return actions.groupBy("session_id").agg(
+        some(F.col("search_keyword") != "").alias("searched"), some(F.col("click_product_id") > -1).alias("clicked"),
+        some(F.col("order_product_ids") != "").alias("ordered"), some(F.col("pay_product_ids") != "").alias("paid"))
+
+
+def click_funnel_per_session(spark: SparkSession, root: str) -> DataFrame:
+    """How far each session came on the way from searching to paying."""
+    return session_funnel(read_table(spark, root, "user_visit_action"))
+
+
+def page_jumps(actions: DataFrame) -> DataFrame:
+    """Per pair of pages: visits that went from one straight to the other, and their
+    share of all views of the first. Repeated deliveries of an action count once."""
+    views = actions.select("action_id", "session_id", "page_id", "action_time").dropDuplicates(["action_id"])
+    onward = F.lead("page_id").over(Window.partitionBy("session_id").orderBy("action_time", "action_id"))
+    jumps = (views.select(F.col("page_id").alias("from_page"), onward.alias("to_page")).filter("to_page is not null")
+             .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("jumps")))
+    seen = views.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("from_views"))
+    return jumps.join(seen, "from_page").select("from_page", "to_page", "jumps", "from_views",
+                                                (F.col("jumps") / F.col("from_views")).alias("rate"))
+
+
+def page_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """How often visitors go from one page straight to another."""
+    return page_jumps(read_table(spark, root, "user_visit_action"))
+
+
+def top_categories_with_sessions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked, ordered and paid categories, each with the ``k`` sessions
+    that clicked it most."""
+    actions = read_table(spark, root, "user_visit_action").dropDuplicates(["action_id"])
+    clicked = (actions.filter("click_category_id > -1")
+               .groupBy(F.col("click_category_id").alias("category_id"), "session_id")
+               .agg(F.count(F.lit(1)).alias("session_clicks")))
+    zero = F.lit(0).cast("bigint")
+
+    def listed(column: str, name: str) -> DataFrame:
+        held = F.array_distinct(F.transform(F.split(column, ","), lambda x: x.try_cast("bigint")))
+        ids = actions.select(F.explode(held).alias("category_id"))
+        return ids.filter("category_id is not null").groupBy("category_id").agg(F.count(F.lit(1)).alias(name))
+
+    parts = (clicked.select("category_id", F.col("session_clicks").alias("clicks"), zero.alias("orders"),
+                            zero.alias("payments"))
+             .unionByName(listed("order_category_ids", "orders").select(
+                 "category_id", zero.alias("clicks"), "orders", zero.alias("payments")))
+             .unionByName(listed("pay_category_ids", "payments").select(
+                 "category_id", zero.alias("clicks"), zero.alias("orders"), "payments")))
+    rank = [F.desc("clicks"), F.desc("orders"), F.desc("payments"), F.asc("category_id")]
+    top = (parts.groupBy("category_id").agg(*(F.sum(c).alias(c) for c in ("clicks", "orders", "payments")))
+           .orderBy(*rank).limit(k)
+           .withColumn("category_rank", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(*rank))))
+    best = Window.partitionBy("category_id").orderBy(F.desc("session_clicks"), "session_id")
+    return (clicked.withColumn("session_rank", F.row_number().over(best)).filter(F.col("session_rank") <= k)
+            .join(top, "category_id")
+            .select("category_rank", "category_id", "clicks", "orders", "payments", "session_rank", "session_id",
+                    "session_clicks"))

@@ -16,6 +16,7 @@ from larkspur.functions.numbers import decimal_text
 from larkspur.functions.orders import (MONEY, NON_REVENUE_STATUSES, STATUS_CANCELLED, STATUS_PAID,
                                        STATUS_REFUNDED, parse_order_lines, valid_order_lines)
 from larkspur.operators.ranking import with_position
+from larkspur.operators.running import chunk_of, running
 from larkspur.session import work_dir
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.streaming.runner import drain, write_batch
@@ -354,19 +355,22 @@ def order_payment_pairs(orders: DataFrame, payments: DataFrame, batch_seconds: i
         "seq", "payment_id", "order_id", F.col("batch.start").alias("batch_start"), "order_amount", "paid_amount")
 
 
-def order_payment_join(spark: SparkSession, root: str, batch_seconds: int = 3, watermark: str = "1 hour",
+def order_payment_join(spark: SparkSession, root: str, batch_seconds: int = 3, watermark: str | None = None,
                        checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Join the paid-order stream with the payment stream: pairs of one order
     whose records arrive in the same ``batch_seconds`` arrival batch.
 
-    Both sides are streams watermarked on their arrival time; the join keys are
-    the order id and the arrival batch, so the join state for a batch is
-    dropped once both watermarks have passed it. Pairs go to an append-only
+    The join keys are the order id and the arrival batch, so every pair is found
+    in whatever order files are read. An endless stream can give a ``watermark``
+    on arrival time: state older than that is dropped, and later rows of its
+    batches with it. Pairs go to an append-only
     file sink, which is returned.
     """
     base = output or work_dir(spark, "order_payment_join")
-    lines = valid_order_lines(read_table_stream(spark, root, "order_feed")).withWatermark("arrived_at", watermark)
-    pays = read_table_stream(spark, root, "order_payments").withWatermark("arrived_at", watermark)
+    lines = valid_order_lines(read_table_stream(spark, root, "order_feed"))
+    pays = read_table_stream(spark, root, "order_payments")
+    if watermark:
+        lines, pays = (side.withWatermark("arrived_at", watermark) for side in (lines, pays))
     pairs = order_payment_pairs(lines, pays, batch_seconds)
     drain(pairs, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/pairs")
     return spark.read.parquet(f"{base}/pairs")
@@ -444,3 +448,34 @@ def observed_ingest_metrics(spark: SparkSession, root: str, output: str | None =
     schema = "lines_read bigint, lines_valid bigint, lines_rejected bigint, amount_valid decimal(38,2), empty_lines bigint"
     return spark.createDataFrame([(m["lines_read"], m["lines_valid"], m["lines_rejected"], m["amount_valid"],
                                    m["empty_lines"])], schema)
+
+
+# The statuses of an order that goes well: created, paid, shipped, completed.
+ORDER_PATH = [1001, 1002, 1004, 1005]
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, its status changes in order of arrival and whether they follow the
+    usual path so far. A repeated delivery of a line counts once, when it first came."""
+    first = feed(spark, root).groupBy("line").agg(F.min("seq").alias("seq"))
+    changes = valid_order_lines(first).groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("seq", F.col("status").cast("string").alias("s")))).alias("_c"))
+    all_ = F.transform("_c", lambda c: c["s"])
+    changed = F.filter(all_, lambda s, i: (i == 0) | (s != F.get(all_, i - 1)))
+    path = F.array(*(F.lit(str(s)) for s in ORDER_PATH))
+    return changes.select("order_id", changed.alias("statuses")).withColumn(
+        "follows_path", F.col("statuses") == F.slice(path, F.lit(1), F.size("statuses")))
+
+
+def customer_running_spend(spark: SparkSession, root: str, chunk_width: int = 1 << 20) -> DataFrame:
+    """For every paid order, what its customer has spent up to then and on how many orders.
+
+    An order is paid by its first line with that status; arrival order decides.
+    """
+    paid = (valid_lines(spark, root).filter(F.col("status") == STATUS_PAID).groupBy("order_id")
+            .agg(F.min(F.struct("seq", "user_id", "amount")).alias("p")).select("p.*", "order_id"))
+    chunk = chunk_of("seq", chunk_width)
+    spent = running(paid, ["user_id"], ["seq"], chunk, F.col("amount").cast(TOTAL), "sum", "spent_so_far")
+    counted = running(spent, ["user_id"], ["seq"], chunk, F.lit(1).cast("bigint"), "sum", "orders_so_far")
+    return counted.select("seq", "user_id", "order_id", "amount", F.col("spent_so_far").cast(TOTAL).alias("spent_so_far"),
+                          "orders_so_far")

@@ -244,7 +244,7 @@ def sensor_sliding_window(spark: SparkSession, root: str) -> DataFrame:
     return sliding_window_min(readings(spark, root))
 
 
-def sessions(df: DataFrame, gap: int = 10, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def sessions(df: DataFrame, gap: int = 10, chunk_width: int = 3600) -> DataFrame:
     """Per sensor, sessions of readings whose consecutive event times are at most ``gap`` apart.
 
     A reading starts a session when the previous reading (by ts, then seq) is

@@ -293,9 +293,8 @@ def _arrival_window_counts(spark: SparkSession, root: str, job: str, seconds: in
                            output: str | None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Counts per (arrival window, line), kept in state and merged into a table after every batch."""
     base = _base(spark, job, output)
-    # Grouping on the event-time window (not a derived time) lets Spark drop a
-    # window's state once the watermark has passed its end.
-    lines = text_stream(spark, root, max_files_per_trigger).withWatermark("arrived_at", "1 hour")
+    # Without a watermark no line is too late, in whatever order files are read.
+    lines = text_stream(spark, root, max_files_per_trigger)
     counts = (lines.groupBy(F.window("arrived_at", f"{seconds} seconds").alias("w"), "line")
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "line", "n")
