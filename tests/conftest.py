@@ -23,11 +23,3 @@ def data_root():
     if not root:
         pytest.fail("TEST_DATA_DIR must name the folder holding the test data sets")
     return root
-
-
-def data_sets(root):
-    out = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        out.append(odd)
-    return out

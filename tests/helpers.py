@@ -93,3 +93,11 @@ TEXT_SCHEMA = pa.schema([("line_id", pa.int64()), ("source_file", pa.string()),
                          ("arrived_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
 FEED_SCHEMA = pa.schema([("seq", pa.int64()), ("topic_partition", pa.int32()),
                          ("arrived_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+
+
+def data_sets(root):
+    out = [os.path.join(root, "sf0.001")]
+    odd = os.path.join(root, "odd")
+    if os.path.isdir(odd):
+        out.append(odd)
+    return out

@@ -4,8 +4,7 @@ the copy with odd rows (nulls, repeated rows, repeated keys)."""
 import pytest
 
 import brute
-from conftest import data_sets
-from helpers import assert_same_rows
+from helpers import data_sets, assert_same_rows
 from larkspur.plans import clicks, logs, orders, sales, sensors, streams, text, users
 
 CASES = [

@@ -6,8 +6,7 @@ import pandas as pd
 import pyarrow as pa
 
 import brute
-from conftest import data_sets
-from helpers import TEXT_SCHEMA, assert_same_rows, write_tables
+from helpers import data_sets, TEXT_SCHEMA, assert_same_rows, write_tables
 from larkspur.plans import clicks, orders, sales, sensors, text, users
 
 T0 = datetime.datetime(2024, 3, 1, 0, 0, 0, tzinfo=datetime.timezone.utc)

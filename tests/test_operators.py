@@ -165,17 +165,16 @@ def test_jump_of_exactly_ten_is_no_alert(spark):
 
 
 def test_sensor_examples(spark):
-    t = 1547718195
-    rows = [(1, "sensor_1", t + 4, 35.8), (2, "sensor_6", t + 6, 15.4), (3, "sensor_7", t + 7, 6.7),
-            (4, "sensor_10", t + 10, 38.2), (5, "sensor_10", t + 13, 38.3), (6, "sensor_10", t + 14, 38.1),
-            (7, "sensor_10", t + 15, 38.9)]
+    rows = [(1, "sensor_1", 100, 31.5), (2, "sensor_2", 101, 12.0), (3, "sensor_3", 103, 4.5),
+            (4, "sensor_12", 110, 44.0), (5, "sensor_12", 111, 46.5), (6, "sensor_12", 112, 42.0),
+            (7, "sensor_12", 120, 45.0)]
     df = spark.createDataFrame(rows, "seq long, sensor_id string, ts long, temperature double")
     assert sensors.high_low(df, routes=("high",)).count() == 5
     assert sensors.prefix_filter(df, "sensor_1").count() == 5
-    got = [r.min_temperature for r in sensors.running_min_latest(df).filter("sensor_id = 'sensor_10'").orderBy("seq").collect()]
-    assert got == [38.2, 38.2, 38.1, 38.1]
+    got = [r.min_temperature for r in sensors.running_min_latest(df).filter("sensor_id = 'sensor_12'").orderBy("seq").collect()]
+    assert got == [44.0, 44.0, 42.0, 42.0]
     latest = {r.sensor_id: r.temp for r in sensors.latest_per_sensor(df).collect()}
-    assert len(latest) == 4 and latest["sensor_10"] == 38.9
+    assert len(latest) == 4 and latest["sensor_12"] == 45.0
     assert sensors.jump_alerts(df).count() == 0
 
 

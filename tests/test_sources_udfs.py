@@ -40,10 +40,10 @@ def test_sequence_file_round_trip(spark):
 
 
 def test_parse_delimited_by_position(spark):
-    df = spark.createDataFrame([("sensor_1,1547718199,35.8",), ("sensor_6,x,15.4,,",), ("short",)], "line string")
+    df = spark.createDataFrame([("kiln,500,21.5",), ("oven,x,9.25,,",), ("short",)], "line string")
     spec = {"id": (0, "string"), "ts": (1, "bigint"), "temperature": (2, "double")}
     got = [tuple(r) for r in parse_delimited(df, "line", ",", spec, 3).select("id", "ts", "temperature", "field_count_ok").collect()]
-    assert got == [("sensor_1", 1547718199, 35.8, True), ("sensor_6", None, 15.4, True), ("short", None, None, False)]
+    assert got == [("kiln", 500, 21.5, True), ("oven", None, 9.25, True), ("short", None, None, False)]
 
 
 def test_map_with_setup_runs_teardown(spark):

@@ -9,8 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import brute
-from conftest import data_sets
-from helpers import assert_same_rows
+from helpers import data_sets, assert_same_rows
 from larkspur.plans import orders, sensors, streams
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
