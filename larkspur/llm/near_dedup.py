@@ -196,8 +196,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared.write.parquet(f"{folder}/buckets")
-    members = (firsts.select("doc_id", "signature", F.explode("bands").alias("band"))
-               .join(spark.read.parquet(f"{folder}/buckets"), "band"))
+    # Signatures join the documents of shared buckets only. Merge joins at every size: the
+    # other side grows with the collection and is no broadcast.
+    members = (banded.join(spark.read.parquet(f"{folder}/buckets").hint("merge"), "band")
+               .join(signed.select("doc_id", "signature").hint("merge"), "doc_id"))
     loose = map_batches(tiled(members, "band", "n").select("doc_id", "tile", "signature"), _loose_links,
                         "a long, b long", similarity)
     groups = connected_components(loose)
@@ -207,7 +209,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
                                                      "n")
     grouped.join(signed.select("doc_id", "signature"), "doc_id").write.parquet(f"{folder}/groups")
     grouped = spark.read.parquet(f"{folder}/groups")
-    sets = map_batches(rows.join(grouped, "doc_id"), _sets,
+    sets = map_batches(rows.join(grouped.hint("merge"), "doc_id"), _sets,
                        "doc_id long, group long, n long, signature binary, shingles binary")
     links = map_batches(tiled(sets, "group", "n").select("doc_id", "tile", "signature", "shingles"), _exact_links,
                         "a long, b long", similarity)
