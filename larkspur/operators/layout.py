@@ -46,14 +46,15 @@ def resize(df: DataFrame, n: int, shuffle: bool) -> DataFrame:
 
 
 def hash_partition(df: DataFrame, n: int, key: str, column: str = "p") -> DataFrame:
-    """Co-locate equal keys in ``n`` partitions and record the partition as ``column``."""
-    return df.withColumn(column, F.pmod(F.hash(F.col(key)), F.lit(n)).cast("int")).repartition(n, F.col(column))
+    """Number ``n`` partitions by the hash of ``key``, so that equal keys share one, as ``column``."""
+    return df.withColumn(column, F.pmod(F.hash(F.col(key)), F.lit(n)).cast("int"))
 
 
 def write_partitioned_by(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
-    """Write one output folder per value of ``column``; rows are first shuffled
-    on that column so each task writes few partition folders."""
-    df.repartition(F.col(column)).write.mode(mode).partitionBy(column).parquet(path)
+    """Write one output folder per value of ``column``. Rows are first gathered by
+    that column, so each task writes few folders; a large value is split over
+    several tasks, and its folder holds a file of each."""
+    df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
 
 
 def cache(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:

@@ -8,7 +8,7 @@ do not depend on arrival or partition order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.fingerprint import md5_text
@@ -20,12 +20,13 @@ from larkspur.operators.running import chunk_of, running
 from larkspur.session import work_dir
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.streaming.runner import drain, write_batch
-from larkspur.tables import FILES_PER_BATCH, read_table, read_table_stream
+from larkspur.tables import read_table, read_table_stream
 
 TOTAL = "decimal(38,2)"
 # Metric keys published by the order job.
 REVENUE_KEY = "totalprice"
 REFUND_KEY = "totalrefundordercount"
+ROUTES = ("main", "cancelled", "refunded")
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
@@ -60,12 +61,31 @@ def route(parsed: DataFrame) -> DataFrame:
 
 def side_outputs(routed: DataFrame) -> dict[str, DataFrame]:
     """The main output and the two side outputs of a routed feed."""
-    return {name: routed.filter(F.col("route") == name) for name in ("main", "cancelled", "refunded")}
+    return {name: routed.filter(F.col("route") == name) for name in ROUTES}
 
 
-def order_routing(spark: SparkSession, root: str) -> DataFrame:
-    """Each valid line with its output route by status."""
-    return route(valid_lines(spark, root)).select("seq", "order_id", "status", "amount", "route")
+def _deliver(routed: DataFrame, base: str, batch_id: int) -> None:
+    """Write one batch of each output to its own table, ``<base>/<route>``."""
+    for name, rows in side_outputs(routed).items():
+        write_batch(rows, f"{base}/{name}", batch_id)
+
+
+def order_routing(spark: SparkSession, root: str, checkpoint: str | None = None,
+                  output: str | None = None) -> DataFrame:
+    """Route the order stream by status: cancelled and refunded lines go to tables of
+    their own beside the main one. Returns all lines with their route."""
+    base = output or work_dir(spark, "order_routing")
+    stream = route(valid_order_lines(read_table_stream(spark, root, "order_feed"))).select(
+        "seq", "order_id", "status", "amount", "route")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _deliver(batch, base, batch_id)
+        batch.unpersist()
+
+    drain(stream, checkpoint or f"{base}/checkpoint", foreach_batch=per_batch)
+    tables = [spark.read.schema(stream.schema).parquet(f"{base}/{name}") for name in ROUTES]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
 
 def revenue_lines(parsed: DataFrame) -> DataFrame:
@@ -174,59 +194,53 @@ def order_cancel_export(spark: SparkSession, root: str, jdbc_url: str | None = N
 
 def order_stream_metrics(spark: SparkSession, root: str, checkpoint: str | None = None,
                          output: str | None = None, jdbc_url: str | None = None,
-                         properties: dict | None = None) -> DataFrame:
+                         properties: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The order job: parse the stream, set event time (5 s out-of-order bound),
     route by status, export cancellations, publish revenue and refund metrics and
     quarantine malformed lines; returns the final metric store (two keys).
 
-    Cancelled lines are appended to table ``order_info`` over JDBC (embedded
+    Cancelled lines are also appended to table ``order_info`` over JDBC (embedded
     Derby unless ``jdbc_url`` is given). The watermark only bounds state: no
-    window follows it, so late lines are still counted. Each batch is parsed once and persisted while its outputs
-    are written; every output is written per batch id, so a replayed batch
-    replaces its own files rather than adding to them, and running totals live
-    in the streaming state, so a restart from the checkpoint counts each line once.
+    window follows it, so late lines are still counted. Each batch is parsed once
+    and persisted while its outputs are written. Every output, the batch's totals
+    included, is kept per batch id, so a replayed batch replaces its own part, and
+    the metrics are the sums over all batches.
     """
     from larkspur.sources.jdbc import embedded_derby_url
     base = output or work_dir(spark, "order_stream_metrics")
-    checkpoint = checkpoint or f"{base}/checkpoint"
     store = TableStore(spark, f"{base}/metrics")
     if jdbc_url is None:
         jdbc_url, properties = embedded_derby_url(base), {}
     export = jdbc_batch_appender(jdbc_url, "order_info", dict(properties or {}))
-    stream = parse_order_lines(read_table_stream(spark, root, "order_feed"))
+    stream = parse_order_lines(read_table_stream(spark, root, "order_feed", max_files_per_trigger))
     stream = stream.withColumn("event_time", F.greatest("create_time", "operate_time"))
-    stream = stream.withWatermark("arrived_at", "5 seconds")
+    stream = stream.withWatermark("event_time", "5 seconds")
+
+    def total(amount: Column, name: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL).alias(name)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rejects = batch.filter(F.col("reject_reason").isNotNull()).select("seq", "reject_reason", "line")
         write_batch(rejects, f"{base}/quarantine", batch_id)
         valid = route(batch.filter(F.col("reject_reason").isNull()))
-        write_batch(valid.filter(F.col("route") == "refunded"), f"{base}/refunded", batch_id)
+        _deliver(valid, base, batch_id)
         export(cancel_export_rows(valid), batch_id)
+        write_batch(valid.agg(
+            total(F.when(~F.col("status").isin(*NON_REVENUE_STATUSES), F.col("amount")), REVENUE_KEY),
+            total(F.when(F.col("status") == STATUS_REFUNDED, F.col("amount")), REFUND_KEY)), f"{base}/totals", batch_id)
         batch.unpersist()
+        totals = spark.read.parquet(f"{base}/totals").agg(*(total(F.col(k), k) for k in (REVENUE_KEY, REFUND_KEY)))
+        store.write(totals.select(F.explode(F.create_map(
+            F.lit(REVENUE_KEY), decimal_text(REVENUE_KEY), F.lit(REFUND_KEY), decimal_text(REFUND_KEY)))
+            .alias("field", "value")), batch_id)
 
-    drain(stream, f"{checkpoint}/lines", foreach_batch=per_batch)
-
-    totals = valid_order_lines(read_table_stream(spark, root, "order_feed")).agg(
-        F.coalesce(F.sum(F.when(~F.col("status").isin(*NON_REVENUE_STATUSES), F.col("amount"))), F.lit(0))
-        .cast(TOTAL).alias("revenue"),
-        F.coalesce(F.sum(F.when(F.col("status") == STATUS_REFUNDED, F.col("amount"))), F.lit(0))
-        .cast(TOTAL).alias("refunds"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select(F.explode(F.array(
-            F.struct(F.lit(REVENUE_KEY).alias("field"), decimal_text("revenue").alias("value")),
-            F.struct(F.lit(REFUND_KEY).alias("field"), decimal_text("refunds").alias("value")))).alias("kv")
-        ).select("kv.field", "kv.value")
-        store.write(pairs, batch_id)
-
-    drain(totals, f"{checkpoint}/metrics", foreach_batch=publish, output_mode="complete")
+    drain(stream, checkpoint or f"{base}/checkpoint", foreach_batch=per_batch)
     return store.read().select(F.col("field").alias("metric_key"), "value")
 
 
 def order_feed_ingest(spark: SparkSession, root: str, checkpoint: str | None = None,
-                      output: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                      output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the order topic as a stream with its declared schema, write valid
     typed lines to an order lines table and rejects (seq, reason, raw line) to a
     quarantine table. Each batch's files are keyed by batch id, so resuming

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import double_text
 from larkspur.functions.text import split_non_empty
-from larkspur.plans.sensors import READING_COLUMNS, reading_text, split_side_output
+from larkspur.operators.alerts import rising_alerts
+from larkspur.plans.sensors import READING_COLUMNS, jump_alerts, reading_text, running_min_latest, split_side_output
 from larkspur.session import work_dir
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
-from larkspur.streaming.alerts import jump_alerts_stream, rising_alerts_stream
 from larkspur.streaming.runner import drain, write_batch
-from larkspur.tables import FILES_PER_BATCH, read_table, read_table_stream, table_path
+from larkspur.tables import STREAM_SCHEMAS, read_table_stream, table_path
 
 SENSOR_TABLE = "sensor_temp"
 WORD_COUNT_SCHEMA = "word string, n bigint"
@@ -30,7 +30,7 @@ def _base(spark: SparkSession, job: str, output: str | None) -> str:
     return output or work_dir(spark, job)
 
 
-def sensor_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+def sensor_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_table_stream(spark, root, "sensor_readings", max_files_per_trigger).select(*READING_COLUMNS)
 
 
@@ -77,21 +77,19 @@ def sensor_latest_hash(spark: SparkSession, root: str, store=None, checkpoint: s
 
     After each batch the changed sensors' latest values (as shortest
     round-trip text) are set in the key-value store. ``store`` may be a
-    ``RedisStore``; by default a ``TableStore`` in the job's folder is used and
-    its final content returned.
+    ``RedisStore``; a ``TableStore`` in the job's folder always keeps the same
+    values, and its final content is returned.
     """
     base = _base(spark, "sensor_latest_hash", output)
     table_store = TableStore(spark, f"{base}/hash")
-    target = store or table_store
 
     def hset(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.select(F.col("id").alias("field"), double_text("temp").alias("value"))
-        target.write(pairs, batch_id, hash_key=SENSOR_TABLE)
+        for target in filter(None, (table_store, store)):
+            target.write(pairs, batch_id, hash_key=SENSOR_TABLE)
 
     drain(latest_per_sensor_stream(sensor_stream(spark, root)), checkpoint or f"{base}/checkpoint",
           foreach_batch=hset, output_mode="update")
-    if store is not None:
-        raise NotImplementedError("reading back an external store is up to its client")
     return table_store.read()
 
 
@@ -177,55 +175,43 @@ def custom_source_readings(spark: SparkSession, root: str, rows_per_partition: i
     return spark.read.parquet(f"{base}/out").select(*READING_COLUMNS)
 
 
+def _received(spark: SparkSession, root: str, base: str, checkpoint: str | None,
+              max_files_per_trigger: int | None = None, processing_time: str | None = None) -> DataFrame:
+    """All readings that the stream has received, each stored once by the sink's commit log.
+
+    Files may arrive in any order. What follows a sensor's ``seq`` is computed
+    over this table, so late files find their place, and one sensor's readings
+    are spread over many tasks.
+    """
+    drain(sensor_stream(spark, root, max_files_per_trigger), checkpoint or f"{base}/checkpoint", fmt="parquet",
+          path=f"{base}/readings", processing_time=processing_time)
+    return spark.read.schema(STREAM_SCHEMAS["sensor_readings"]).parquet(f"{base}/readings")
+
+
 def sensor_jump_alert_stream(spark: SparkSession, root: str, threshold: float = 10.0,
                              checkpoint: str | None = None, output: str | None = None,
-                             processing_time: str = "1 second") -> DataFrame:
-    """Jump alerts from a stream that keeps each sensor's last temperature as state.
+                             processing_time: str = "1 second",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings of the stream that differ from the sensor's previous one by more than ``threshold``.
 
-    Micro-batches run every ``processing_time`` (progress and state are
-    checkpointed with each one), and alerts go to a file sink with a commit
-    log, so after a restart alerts are neither lost nor repeated.
+    Micro-batches run every ``processing_time``, each with a checkpoint. After a
+    restart the stream goes on where it stopped, and alerts are neither lost nor repeated.
     """
     base = _base(spark, "sensor_jump_alert", output)
-    alerts = jump_alerts_stream(sensor_stream(spark, root), threshold)
-    drain(alerts, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/alerts",
-          processing_time=processing_time)
-    return spark.read.parquet(f"{base}/alerts")
+    return jump_alerts(_received(spark, root, base, checkpoint, max_files_per_trigger, processing_time), threshold)
 
 
 def sensor_rising_alert(spark: SparkSession, root: str, interval: int = 10, checkpoint: str | None = None,
-                        output: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                        output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts when a sensor's temperature rises and does not fall for ``interval``
-    seconds of event time: (sensor_id, armed_seq, armed_at, fired_at).
-
-    The per-sensor state (last temperature, armed timer) lives in the stream's
-    state store and survives a restart. Timers fire when a later reading's ts
-    reaches their due time; once the input is exhausted, timers still armed
-    fire if the greatest ts of the input has reached them.
-    """
+    seconds of event time: (sensor_id, armed_seq, armed_at, fired_at)."""
     base = _base(spark, "sensor_rising_alert", output)
-    events = rising_alerts_stream(sensor_stream(spark, root, max_files_per_trigger), interval)
-    pending = MergeLog(spark, f"{base}/pending", key="sensor_id", order="armed_seq",
-                       schema="sensor_id string, armed_seq bigint, armed_at bigint, fired_at bigint")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.filter(F.col("kind") == "alert").drop("kind"), f"{base}/alerts", batch_id)
-        pending.put(batch.filter(F.col("kind") == "pending").drop("kind"), batch_id)
-        batch.unpersist()
-
-    drain(events, checkpoint or f"{base}/checkpoint", foreach_batch=sink)
-    # End of input: the greatest ts read, one scalar applied as a literal filter.
-    end = read_table(spark, root, "sensor_readings").filter(
-        F.col("temperature").isNotNull()).agg(F.max("ts")).first()[0]
-    flushed = pending.read().filter(F.col("armed_at").isNotNull() & (F.col("fired_at") <= F.lit(end)))
-    alerts = spark.read.parquet(f"{base}/alerts").select("sensor_id", "armed_seq", "armed_at", "fired_at")
-    return alerts.unionByName(flushed.select("sensor_id", "armed_seq", "armed_at", "fired_at"))
+    return rising_alerts(_received(spark, root, base, checkpoint, max_files_per_trigger), interval)
 
 
 # --- text line streams --------------------------------------------------------------------
 
-def text_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+def text_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_table_stream(spark, root, "text_lines", max_files_per_trigger)
 
 
@@ -235,7 +221,7 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def _run_word_count(spark: SparkSession, root: str, base: str, checkpoint: str,
-                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     table = MergeLog(spark, f"{base}/counts", key="word", order="n", schema=WORD_COUNT_SCHEMA)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -290,7 +276,7 @@ def stream_line_counts(spark: SparkSession, root: str, checkpoint: str | None =
 
 
 def _arrival_window_counts(spark: SparkSession, root: str, job: str, seconds: int, checkpoint: str | None,
-                           output: str | None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                           output: str | None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Counts per (arrival window, line), kept in state and merged into a table after every batch."""
     base = _base(spark, job, output)
     # Without a watermark no line is too late, in whatever order files are read.
@@ -310,7 +296,7 @@ def _arrival_window_counts(spark: SparkSession, root: str, job: str, seconds: in
 
 
 def line_batch_counts(spark: SparkSession, root: str, checkpoint: str | None = None, output: str | None = None,
-                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Count per line within each 3-second arrival batch, nothing carried over."""
     out = _arrival_window_counts(spark, root, "line_batch_counts", 3, checkpoint, output, max_files_per_trigger)
     return out.select(F.col("window_start").alias("batch_start"), "line", "n")
@@ -324,17 +310,21 @@ def line_window_counts(spark: SparkSession, root: str, checkpoint: str | None =
                       "line", "n")
 
 
-def line_window_counts_keep_zero(spark: SparkSession, root: str, seconds: int = 6) -> DataFrame:
-    """The last window's line counts, with every line ever seen kept at 0 when
-    absent from it (the result of adding and subtracting batches without
-    dropping departed keys)."""
-    lines = read_table(spark, root, "text_lines").select("line", "arrived_at")
-    start = F.floor(F.unix_seconds("arrived_at") / seconds)
-    tagged = lines.select("line", start.alias("w"))
-    last = tagged.agg(F.max("w").alias("w"))
-    in_last = tagged.join(F.broadcast(last), "w").groupBy("line").agg(F.count(F.lit(1)).alias("n"))
-    seen = tagged.select("line").distinct()
-    return seen.join(in_last, "line", "left").select("line", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+def line_window_counts_keep_zero(spark: SparkSession, root: str, seconds: int = 6, checkpoint: str | None = None,
+                                 output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Line counts of the last arrival window of the stream; every line ever seen
+    is kept, at 0 when absent from that window."""
+    base = _base(spark, "line_window_counts_keep_zero", output)
+    window = F.floor(F.unix_seconds("arrived_at") / seconds).alias("window")
+    counts = (text_stream(spark, root, max_files_per_trigger).groupBy("line", window)
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("_key", F.to_json(F.struct("line", "window"))))
+    table = MergeLog(spark, f"{base}/counts", key="_key", order="n",
+                     schema="_key string, line string, window bigint, n bigint")
+    drain(counts, checkpoint or f"{base}/checkpoint", foreach_batch=table.put, output_mode="update")
+    seen = table.read()
+    last = seen.agg(F.max("window")).first()[0]
+    in_last = F.sum(F.when(F.col("window") == F.lit(last), F.col("n")))
+    return seen.groupBy("line").agg(F.coalesce(in_last, F.lit(0)).alias("n"))
 
 
 def stream_file_lines(spark: SparkSession, folder: str, checkpoint: str | None = None,
@@ -388,7 +378,7 @@ def sensor_state_profile(spark: SparkSession, root: str, checkpoint: str | None
 
 def sensor_window_min(spark: SparkSession, root: str, size: int = 15, disorder: int = 3, lateness: int = 60,
                       checkpoint: str | None = None, output: str | None = None,
-                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The sensor window job over the readings stream: per sensor and window,
     the minimum temperature and last-arrived ts of accepted readings, with
     re-emitted updates and a late side output (see ``streaming.windows``)."""
@@ -399,14 +389,11 @@ def sensor_window_min(spark: SparkSession, root: str, size: int = 15, disorder:
 
 
 def sensor_running_min_latest(spark: SparkSession, root: str, checkpoint: str | None = None,
-                              output: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                              output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per sensor, for every reading of the stream: the minimum temperature so far
-    beside the reading's own ts, with the running minimum kept as keyed state."""
-    from larkspur.streaming.running import running_min_latest_stream
+    beside the reading's own ts."""
     base = _base(spark, "sensor_running_min_latest", output)
-    rows = running_min_latest_stream(sensor_stream(spark, root, max_files_per_trigger))
-    drain(rows, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/rows")
-    return spark.read.parquet(f"{base}/rows")
+    return running_min_latest(_received(spark, root, base, checkpoint, max_files_per_trigger))
 
 
 def sensor_timer_fires_stream(spark: SparkSession, root: str, delay_seconds: int = 60,

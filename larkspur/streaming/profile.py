@@ -1,7 +1,7 @@
 """Keyed state of each kind kept per sensor in a streaming query.
 
 The processor keeps, per sensor: a value state (the last reading by seq), a
-list state (the most recent temperatures, newest last, bounded by
+list state (the temperatures with the greatest seq, newest last, bounded by
 ``RECENT``), a map state (readings per whole degree) and a running reduction
 (count, sum, maximum) held in a value state. After each batch it emits the
 sensor's current profile. State is bounded per sensor, whatever its volume.
@@ -9,6 +9,7 @@ sensor's current profile. State is bounded per sensor, whatever its volume.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,32 +29,31 @@ PROFILE_OUTPUT = ("sensor_id string, last_seq long, last_temperature double, rec
 class SensorProfileProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "seq long, temperature double")
-        self.recent = handle.getListState("recent", "temperature double")
+        self.recent = handle.getListState("recent", "seq long, temperature double")
         self.degrees = handle.getMapState("degrees", "degree long", "n long")
         self.reduced = handle.getValueState("reduced", "n long, total double, top double")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat([r for r in rows if len(r)]).sort_values("seq")
-        last = self.last.get() if self.last.exists() else None
-        recent = [t[0] for t in self.recent.get()] if self.recent.exists() else []
-        n, total, top = self.reduced.get() if self.reduced.exists() else (0, 0.0, None)
-        counts: dict[int, int] = {}
-        for seq, temp in zip(batch["seq"].tolist(), batch["temperature"].tolist()):
-            last = (seq, temp)
-            recent = (recent + [temp])[-RECENT:]
-            n, total = n + 1, total + temp
-            top = temp if top is None else max(top, temp)
-            d = int(temp // 1)
-            counts[d] = counts.get(d, 0) + 1
+        recent = [tuple(t) for t in self.recent.get()] if self.recent.exists() else []
+        n, total, top = self.reduced.get() if self.reduced.exists() else (0, 0.0, float("-inf"))
+        counts: Counter[int] = Counter()
+        for batch in rows:
+            newest = batch.nlargest(RECENT, "seq")
+            recent = sorted(recent + list(zip(newest["seq"].tolist(), newest["temperature"].tolist())))[-RECENT:]
+            temperature = batch["temperature"]
+            n, total = n + len(batch), total + float(temperature.sum())
+            top = max([top, *temperature.nlargest(1).tolist()])
+            counts.update((temperature // 1).astype(int).tolist())
+        last = recent[-1]
         for d, c in counts.items():
             old = self.degrees.getValue((d,))
             self.degrees.updateValue((d,), ((old[0] if old else 0) + c,))
         self.last.update(last)
-        self.recent.put([(t,) for t in recent])
+        self.recent.put(recent)
         self.reduced.update((n, total, top))
         n_degrees = sum(1 for _ in self.degrees.keys())
         yield pd.DataFrame([{
-            "sensor_id": key[0], "last_seq": last[0], "last_temperature": last[1], "recent": recent,
+            "sensor_id": key[0], "last_seq": last[0], "last_temperature": last[1], "recent": [t for _, t in recent],
             "n_degrees": n_degrees, "n": n, "mean_temperature": total / n if n else None,
             "max_temperature": top}])
 

@@ -30,18 +30,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# Files per micro-batch when a table is a folder of part files: keeps each
-# batch (and a busy key's share of it in stateful operators) bounded.
-FILES_PER_BATCH = 16
+# Bytes of input per micro-batch for each core of the session, so that a batch
+# is bounded and keeps the whole cluster busy.
+BYTES_PER_CORE = 1 << 30
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
-                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a stream with its declared schema (or the files'
     schema for tables without a declared one).
 
     A folder of part files is streamed file by file; a single file is picked
-    out of its parent folder by name, since a file stream needs a folder.
+    out of its parent folder by name, since a file stream needs a folder. A
+    micro-batch takes ``max_files_per_trigger`` files, or ``BYTES_PER_CORE`` for each core.
     """
     path = table_path(root, name)
     batch = spark.read.parquet(path)
@@ -50,6 +51,8 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -724,6 +724,23 @@ def sensor_running_min_by(root):
     return pd.DataFrame(rows, columns=["seq", "sensor_id", "min_seq", "min_ts", "min_temperature"])
 
 
+def rising_alerts(readings, interval=10):
+    """Row by row: a due timer fires, a rise arms one, a fall disarms."""
+    valid = readings[readings.ts.notna() & readings.temperature.notna()].sort_values("seq")
+    last, timer, out = {}, {}, []
+    for sensor, seq, ts, temperature in valid[["sensor_id", "seq", "ts", "temperature"]].itertuples(index=False):
+        if sensor in timer and timer[sensor][1] + interval <= ts:
+            out.append((sensor, *timer.pop(sensor)))
+        if sensor in last and temperature > last[sensor]:
+            timer.setdefault(sensor, (seq, ts))
+        elif sensor in last and temperature < last[sensor]:
+            timer.pop(sensor, None)
+        last[sensor] = temperature
+    out += [(sensor, seq, ts) for sensor, (seq, ts) in timer.items() if ts + interval <= valid.ts.max()]
+    return pd.DataFrame([(*row, row[2] + interval) for row in out],
+                        columns=["sensor_id", "armed_seq", "armed_at", "fired_at"])
+
+
 def sensor_jump_alert(root):
     v = _valid_temps(root)
     v["prev_temperature"] = v.groupby("sensor_id").temperature.shift()

@@ -1,6 +1,5 @@
 """Small hand-made cases for the operators and column functions, including edge cases."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +8,12 @@ from larkspur.functions.orders import parse_order_lines
 from larkspur.functions.text import split_keep_inner, split_non_empty
 from larkspur.operators import aggregates as agg
 from larkspur.operators import sets
+from larkspur.operators.alerts import rising_alerts
 from larkspur.operators.joins import cogroup_lists, join
 from larkspur.operators.lateness import label_lateness
 from larkspur.operators.ranking import top_k_per_group, with_position
 from larkspur.plans import sensors
 from larkspur.plans.clicks import register_city_remark
-from larkspur.streaming.alerts import rising_machine
 
 
 def test_split_keeps_inner_and_leading_empties(spark):
@@ -137,16 +136,16 @@ def test_city_remark_function(spark):
         assert spark.sql(f"SELECT city_remark(array({arr})) AS r").first().r == expected[name]
 
 
-def _machine(pairs):
-    rows = pd.DataFrame({"seq": range(len(pairs)), "ts": [p[0] for p in pairs], "temperature": [p[1] for p in pairs]})
-    return rising_machine(rows, "s", 10, None, None, None)
+def test_rising_alert_examples(spark):
+    def alerts(pairs, chunk_width=2):
+        rows = [(i, "s", ts, float(t)) for i, (ts, t) in enumerate(pairs)]
+        df = spark.createDataFrame(rows, "seq long, sensor_id string, ts long, temperature double")
+        return sorted((r.armed_seq, r.armed_at, r.fired_at) for r in rising_alerts(df, 10, chunk_width).collect())
 
-
-def test_rising_alert_examples():
-    alerts, *_ = _machine([(0, 1), (1, 2), (5, 2), (12, 3)])
-    assert [(a[3], a[4]) for a in alerts] == [(1, 11)]
-    alerts, _, _, armed_at = _machine([(0, 1), (1, 2), (5, 1), (12, 1)])
-    assert alerts == [] and armed_at is None
+    assert alerts([(0, 1), (1, 2), (5, 2), (12, 3)]) == [(1, 1, 11)]
+    assert alerts([(0, 1), (1, 2), (5, 1), (12, 1)]) == []
+    # A due timer fires before the fall that would disarm it, and a later rise arms the next.
+    assert alerts([(0, 1), (1, 2), (11, 1), (12, 3), (30, 3)]) == [(1, 1, 11), (3, 12, 22)]
 
 
 def test_lateness_labels(spark):

@@ -4,22 +4,21 @@ replayed batches neither lose nor repeat rows."""
 import os
 import tempfile
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import brute
 from helpers import data_sets, assert_same_rows
-from larkspur.plans import orders, sensors, streams
+from larkspur.plans import orders, sensors, streams, users
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
-from larkspur.streaming.alerts import rising_machine
 
 
 def spool(table: pa.Table, name: str, order: str, n_files: int, root: str | None = None,
-          start: int = 0, stop: int | None = None) -> str:
+          start: int = 0, stop: int | None = None, mixed: bool = False) -> str:
     """Write ``table`` as part files of ``<root>/<name>.parquet`` in ``order``,
-    with increasing modification times, as a stream source receives them."""
+    with increasing modification times, as a stream source receives them;
+    ``mixed`` files arrive in another order."""
     root = root or tempfile.mkdtemp(prefix="spool-")
     folder = os.path.join(root, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
@@ -28,7 +27,8 @@ def spool(table: pa.Table, name: str, order: str, n_files: int, root: str | None
     for i in range(start, stop if stop is not None else n_files):
         path = os.path.join(folder, f"part-{i:05d}.parquet")
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        time = 1_000_000 + (i * 7 % n_files if mixed else i)
+        os.utime(path, (time, time))
     return root
 
 
@@ -40,31 +40,57 @@ def small_readings(data_root):
     return arrow_table(data_root, "sensor_readings")
 
 
-def expected_rising(df: pd.DataFrame) -> pd.DataFrame:
-    v = df[df.ts.notna() & df.temperature.notna()].sort_values("seq")
-    end = v.ts.max()
-    rows = []
-    for sid, g in v.groupby("sensor_id"):
-        alerts, _, aseq, aat = rising_machine(g, sid, 10, None, None, None)
-        rows += [a[1:] for a in alerts]
-        if aat is not None and aat + 10 <= end:
-            rows.append((sid, aseq, aat, aat + 10))
-    return pd.DataFrame(rows, columns=["sensor_id", "armed_seq", "armed_at", "fired_at"])
-
-
-def test_rising_alert_stream_independent_of_batches(spark, data_root):
+def test_sensor_streams_do_not_depend_on_file_order(spark, data_root):
     df = small_readings(data_root)
-    expected = expected_rising(df.to_pandas())
-    for n_files in (1, 4):
-        root = spool(df, "sensor_readings", "seq", n_files)
-        assert_same_rows(streams.sensor_rising_alert(spark, root, max_files_per_trigger=1), expected)
-
-
-def test_jump_alert_stream_equals_batch(spark, data_root):
-    df = small_readings(data_root)
-    root = spool(df, "sensor_readings", "seq", 3)
-    batch = sensors.jump_alerts(spark.createDataFrame(df.to_pandas(), schema="seq long, sensor_id string, ts long, temperature double"))
-    assert_same_rows(streams.sensor_jump_alert_stream(spark, root), batch.toPandas())
+    source = data_sets(data_root)[0]
+    root = spool(df, "sensor_readings", "seq", 12, mixed=True)
+    assert_same_rows(streams.sensor_rising_alert(spark, root, max_files_per_trigger=5), brute.rising_alerts(df.to_pandas()))
+    assert_same_rows(streams.sensor_jump_alert_stream(spark, root, max_files_per_trigger=5),
+                     brute.sensor_jump_alert(source))
+    running = df.to_pandas().dropna(subset="temperature").sort_values("seq")
+    running["min_temperature"] = running.groupby("sensor_id").temperature.cummin()
+    assert_same_rows(streams.sensor_running_min_latest(spark, root, max_files_per_trigger=5),
+                     running[["seq", "sensor_id", "ts", "min_temperature"]])
+    newest = running.groupby("sensor_id").agg(last_seq=("seq", "last"), last_temperature=("temperature", "last"),
+                                              n=("seq", "size"), max_temperature=("temperature", "max")).reset_index()
+    assert_same_rows(streams.sensor_state_profile(spark, root), newest, list(newest.columns))
+
+
+def test_jump_alerts_after_a_restart_are_complete(spark, data_root):
+    df, out = small_readings(data_root), tempfile.mkdtemp(prefix="jumps-")
+    root = spool(df, "sensor_readings", "seq", 4, stop=2)
+    streams.sensor_jump_alert_stream(spark, root, output=out)
+    spool(df, "sensor_readings", "seq", 4, root=root, start=2)
+    assert_same_rows(streams.sensor_jump_alert_stream(spark, root, output=out),
+                     brute.sensor_jump_alert(data_sets(data_root)[0]))
+
+
+def test_orders_are_delivered_by_route(spark, data_root):
+    source, out = data_sets(data_root)[0], tempfile.mkdtemp(prefix="routes-")
+    orders.order_routing(spark, source, output=out)
+    expected = brute.order_routing(source)
+    for name, rows in expected.groupby("route"):
+        assert_same_rows(spark.read.parquet(f"{out}/{name}").drop("batch_id"), rows)
+
+
+def test_order_metrics_add_up_over_batches(spark, data_root):
+    source, out = data_sets(data_root)[0], tempfile.mkdtemp(prefix="metrics-")
+    root = spool(arrow_table(data_root, "order_feed"), "order_feed", "seq", 4, mixed=True)
+    assert_same_rows(orders.order_stream_metrics(spark, root, output=out, max_files_per_trigger=2),
+                     brute.order_stream_metrics(source))
+    routes = brute.order_routing(source).route.value_counts()
+    assert {name: spark.read.parquet(f"{out}/{name}").count() for name in routes.index} == routes.to_dict()
+
+
+def test_malformed_user_lines_are_set_aside(spark):
+    root, out = tempfile.mkdtemp(prefix="profiles-"), tempfile.mkdtemp(prefix="users-")
+    # Made up for the test, two of them broken on purpose.
+    lines = ['{"user_id": 1, "username": "Ann", "age": 30}', '{"user_id": 2, "user', "[1]", '{"user_id": 4}']
+    pq.write_table(pa.table({"line_id": [1, 2, 3, 4], "line": lines}), f"{root}/user_profiles.parquet")
+    found = users.user_json_scan(spark, root, output=out).collect()
+    assert sorted((r.line_id, r.user_id, r.age) for r in found) == [(1, 1, 30), (4, 4, None)]
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert sorted((r.line_id, r.line) for r in rejects) == [(2, lines[1]), (3, lines[2])]
 
 
 def test_order_ingest_resumes_after_restart(spark, data_root):
@@ -151,15 +177,6 @@ def test_custom_source_reads_every_row_once(spark, data_root):
         assert_same_rows(got, expected)
 
 
-def test_running_min_stream_equals_batch(spark, data_root):
-    df = small_readings(data_root)
-    batch = sensors.running_min_latest(
-        spark.createDataFrame(df.to_pandas(), schema="seq long, sensor_id string, ts long, temperature double"))
-    root = spool(df, "sensor_readings", "seq", 3)
-    got = streams.sensor_running_min_latest(spark, root, max_files_per_trigger=1)
-    assert_same_rows(got, batch.toPandas())
-
-
 def test_jdbc_batch_append_is_idempotent(spark):
     from larkspur.plans.orders import jdbc_batch_appender
     from larkspur.sources.jdbc import embedded_derby_url, read_whole_table
