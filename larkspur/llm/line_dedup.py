@@ -1,7 +1,7 @@
 """Repeated and nearly repeated lines across documents.
 
-A line is the set of its character shingles: the twelve characters from the
-start of each word on, in small letters. The least values of many hash
+A line is the set of its character shingles: the twelve characters from each
+position on, in small letters. The least values of many hash
 functions over them are ordinary ``min`` aggregates, so signatures cost one
 grouping. Lines that agree in a band of values meet in a bucket and are compared
 on their full sets with the bucket's first line; connected lines are one, and
@@ -19,8 +19,7 @@ from larkspur.llm.components import connected_components
 from larkspur.session import work_dir
 from larkspur.tables import read_table
 
-# The characters from a word's start on, up to twelve.
-SHINGLE = r"(?=(\S.{0,11}))\S+"
+SHINGLE_CHARS = 12
 # Lines with a similarity of 0.8 share a band with a chance of 98.5 %, of 0.9 with 99.99 %.
 BANDS, ROWS = 8, 4
 ROUNDS = 2
@@ -32,14 +31,26 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1))
+def _wide(line: Column) -> Column:
+    """The small letters at four bytes each, so that any shingle is cut out without a search."""
+    return F.encode(F.lower(line), "UTF-32")
+
+
+def _starts(wide: Column) -> Column:
+    """Where shingles start, from 0; a shorter line has one, which is all of it."""
+    return F.sequence(F.lit(0), F.greatest((F.octet_length(wide) / 4).cast("int") - SHINGLE_CHARS, F.lit(0)))
+
+
+def _shingle(wide: Column, start: Column) -> Column:
+    return F.hash(F.substring(wide, start * 4 + 1, F.lit(4 * SHINGLE_CHARS)))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
     """Per distinct line: id and the hashes of its bands."""
     masks = random.Random(8)
-    hashed = lines.select("id", F.explode(_shingles(F.col("line"))).alias("s")).select("id", F.hash("s").alias("h"))
+    wide = lines.select("id", _wide(F.col("line")).alias("wide"))
+    hashed = (wide.select("id", "wide", F.explode(_starts(F.col("wide"))).alias("start"))
+              .select("id", _shingle(F.col("wide"), F.col("start")).alias("h")))
     # The value closest to a random point, for many points, in the order that exclusive-or gives.
     least = [F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2 ** 31, 2 ** 31)).cast("int"))).alias(f"m{k}")
              for k in range(BANDS * ROWS)]
@@ -78,7 +89,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     members = written(banded.join(shared, "band"), "members")
     met = members.select("id").distinct()
     sets = written(lines.join(met, "id", "left_semi").select("id", "line").dropDuplicates(["id"])
-                   .select("id", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s))).alias("shingles")),
+                   .select("id", _wide(F.col("line")).alias("wide"))
+                   .select("id", F.array_distinct(F.transform(_starts(F.col("wide")), lambda at: _shingle(F.col("wide"), at)))
+                           .alias("shingles")),
                    "sets")
 
     pairs = members.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()

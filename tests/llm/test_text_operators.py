@@ -191,6 +191,15 @@ def test_repeated_lines_keep_the_first(spark, docs):
     assert line_dedup.repeated_lines(docs).filter("doc_id = 8").count() == 1
 
 
+def test_lines_without_spaces_are_compared_to_their_end(spark):
+    signs = "".join(map(chr, np.random.default_rng(4).integers(0x4E00, 0x9000, 400)))
+    lines = ["https://www.example.com/kiln", "https://www.example.org/a-long-winter", signs[:12] + signs[100:150],
+             signs[:12] + signs[200:250], signs[250:390], "x" + signs[251:390], "short", "shore"]
+    table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    kept = {r.line_no: r.kept for r in line_dedup.repeated_lines(table).collect()}
+    assert kept == {i: i != 5 for i in range(len(lines))}
+
+
 PERSONAL = "Write to é.jo.x_1@mail.example.com, a@b.c_d@e.org or call +49 (170) 555-0199. " \
            "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; host 10.0.0.255, not 10.0.0.256 or 1.2.3."
 
