@@ -4,8 +4,9 @@ A line is the set of its character shingles: the twelve characters from each
 position on, in small letters. The least values of many hash
 functions over them are ordinary ``min`` aggregates, so signatures cost one
 grouping. Lines that agree in a band of values meet in a bucket and are compared
-on their full sets with the bucket's first line; connected lines are one, and
-its first occurrence is kept. Everything is built-in DataFrame functions.
+on their full sets: with the bucket's first line, and then every two that this
+has not connected. Connected lines are one, and its first occurrence is kept.
+Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from larkspur.session import work_dir
 from larkspur.tables import read_table
 
 SHINGLE_CHARS = 12
-# Lines with a similarity of 0.8 share a band with a chance of 98.5 %, of 0.9 with 99.99 %.
-BANDS, ROWS = 8, 4
-ROUNDS = 2
+# Lines with a similarity of 0.8 share no band with a chance of 0.02 %, of 0.9 with one in ten million.
+BANDS, ROWS = 12, 3
+# Lines of one bucket that a task compares with as many others at a time.
+BLOCK = 1000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -58,12 +60,45 @@ def _bands(lines: DataFrame) -> DataFrame:
     return hashed.groupBy("id").agg(*least).select("id", F.explode(F.array(*keys)).alias("band"))
 
 
+def _similar(similarity: float) -> Column:
+    """Whether the sets ``sa`` and ``sb`` share enough of their union, in whole thousandths."""
+    part, both = round(1000 * similarity), F.size("sa") + F.size("sb")
+    return F.size(F.array_intersect("sa", "sb")) * (1000 + part) >= both * part
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return both.filter(shared >= similarity * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+    return both.filter(_similar(similarity)).select("a", "b")
+
+
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The lines of buckets that hold several parts: band, id, part and the bucket's size ``n``."""
+    parts = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
+             .select("band", "id", F.coalesce("component", "id").alias("part")))
+    several = (parts.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"),
+                                         F.max("part").alias("high")).filter("low < high").select("band", "n"))
+    return parts.join(several, "band")
+
+
+def _links_between_parts(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) among all pairs of a bucket's lines that are in different parts.
+
+    Buckets are dealt into blocks, and each two blocks meet under a key of their own.
+    A pair is compared in the first of the buckets that it shares.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own, each = F.pmod(F.xxhash64("id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    lines = apart.join(apart.groupBy("id").agg(F.collect_list("band").alias("bands")), "id").join(sets, "id")
+    left = lines.select("band", F.col("bands").alias("ba"), F.col("id").alias("a"), F.col("part").alias("pa"), F.col("shingles").alias("sa"),
+                        own.alias("i"), each.alias("j"))
+    right = lines.select(F.col("band").alias("other"), F.col("bands").alias("bb"), F.col("id").alias("b"), F.col("part").alias("pb"), F.col("shingles").alias("sb"),
+                         each.alias("k"), own.alias("l"))
+    # The condition is part of the join, which thus returns links and never the list of pairs.
+    met = [F.col("band") == F.col("other"), F.col("i") == F.col("k"), F.col("j") == F.col("l"), F.col("pa") < F.col("pb"),
+           F.array_min(F.array_intersect("ba", "bb")) == F.col("band")]
+    return left.join(right, [*met, _similar(similarity)]).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -71,7 +106,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     """Per line of ``docs`` that is not blank: doc_id, line_no, component and whether it is kept.
 
     Equal lines, and lines whose shingle sets share at least ``similarity`` of
-    their union, are connected; of a component the line with the smallest
+    their union, are connected, but for the few pairs that share no band; of a component the line with the smallest
     (doc_id, line_no) is kept. A null or empty text has no lines. Null ids sort
     first. Lines are known by a 64-bit hash.
     """
@@ -95,17 +130,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
                    "sets")
 
     pairs = members.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = written(_confirmed(pairs, sets, similarity), "links-0")
-    components = connected_components(links)
-    for round_ in range(1, ROUNDS):
-        # Parts of a bucket that are not connected yet: each one's first line against the next part's.
-        part = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
-                .groupBy("band", F.coalesce("component", "id").alias("part")).agg(F.max("id").alias("last")))
-        before = F.lag("last").over(Window.partitionBy("band").orderBy("last"))
-        pairs = (part.select(F.col("last").alias("a"), before.alias("b"))
-                 .filter("b is not null and a != b").distinct())
-        links = links.unionByName(written(_confirmed(pairs, sets, similarity), f"links-{round_}"))
-        components = connected_components(links)
+    links = written(_confirmed(pairs, sets, similarity), "links")
+    apart = written(_apart(members, connected_components(links)), "apart")
+    more = written(_links_between_parts(apart, sets, similarity), "more-links")
+    components = connected_components(links.unionByName(more))
 
     placed = (lines.select("doc_id", "line_no", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "id").alias("component")))

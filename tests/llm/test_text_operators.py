@@ -200,6 +200,26 @@ def test_lines_without_spaces_are_compared_to_their_end(spark):
     assert kept == {i: i != 5 for i in range(len(lines))}
 
 
+def test_every_two_lines_of_a_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    monkeypatch.setattr(line_dedup, "_bands", lambda lines: lines.select("id", F.lit(1).alias("band")).distinct())
+    rng, lines = np.random.default_rng(6), []
+    for _ in range(60):  # one template with a few of its words changed, which is similar to some others only
+        words = prose(60, 2).split()
+        for at in rng.choice(60, rng.integers(1, 4), replace=False):
+            words[at] = f"w{rng.integers(1000)}"
+        lines.append(" ".join(words))
+    sets = [{s[i:i + 12] for i in range(len(s) - 11)} for s in lines]
+    of = list(range(len(lines)))
+    for i, j in combinations(of[:], 2):
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            of = [min(of[i], of[j]) if k in (of[i], of[j]) else k for k in of]
+    assert 5 < len(set(of)) < 55
+    table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    kept = {r.line_no for r in line_dedup.repeated_lines(table).collect() if r.kept}
+    assert kept == set(of)
+
+
 PERSONAL = "Write to é.jo.x_1@mail.example.com, a@b.c_d@e.org or call +49 (170) 555-0199. " \
            "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; host 10.0.0.255, not 10.0.0.256 or 1.2.3."
 
