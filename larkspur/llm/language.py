@@ -74,7 +74,9 @@ def letters(text: str) -> np.ndarray:
     high = codes > 0xFFFF
     out = _LETTERS[0][np.where(high, 0, codes)]
     if high.any():
-        out = np.where(high, codes, out)
+        found, at = np.unique(codes[high], return_inverse=True)
+        small = [ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in found.tolist()]
+        out[high] = np.array(small, np.uint32)[at]
     keep = np.ones(len(out) + 1, bool)
     keep[1:-1] = (out[1:] != 0) | (out[:-1] != 0)
     return out[keep[:-1]]

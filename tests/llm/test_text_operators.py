@@ -251,6 +251,11 @@ def test_language_of_unseen_texts(spark, docs):
     assert language.predict_languages(docs, model).count() == len(ODD)
 
 
+def test_only_letters_count_beyond_the_first_plane():
+    assert language.gram_counts("\U0001F600 12 \U0001F680!") is None
+    assert language.letters("\U0001F600\U00010400\U00020000").tolist() == [0, 0x10428, 0x20000]
+
+
 def test_empty_tables(spark, nothing):
     path = tokens.default_tokenizer()
     manifest = token_files.write_token_files(nothing, work_dir(spark, "test-empty"), path)
