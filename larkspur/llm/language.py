@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.shingles import BASE, powers
@@ -23,8 +23,11 @@ from larkspur.tables import read_table
 
 # Buckets that n-grams are hashed into.
 BUCKETS = 1 << 14
-# Labelled documents that the weights are fitted on; all other figures cover all documents.
-SAMPLE = 8000
+# Labelled documents that the weights are fitted on, in equal parts of each language, but at least
+# so many of each (or all it has); all other figures cover all documents.
+SAMPLE, LEAST_EACH = 8000, 100
+# Rows that Spark picks of a group without bringing the whole group together.
+PICKED = 1000
 UNKNOWN = "und"
 
 PREDICTED_TYPE = "doc_id long, lang_pred string, score double"
@@ -113,14 +116,14 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, lang in zip(*batch.columns):
+        for mark, text, lang in zip(*batch.columns):
             counts = gram_counts(text.as_py() or "")
             if counts is not None:
                 used = np.flatnonzero(counts)
-                rows.append((doc_id.as_py(), lang.as_py(), used.astype("<u2").tobytes(),
+                rows.append((lang.as_py(), mark.as_py(), used.astype("<u2").tobytes(),
                              counts[used].astype("<u4").tobytes()))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "lang", "at", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "mark", "at", "n"])
 
 
 def fit_leader(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 2,
@@ -152,10 +155,10 @@ def fit_leader(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
     return fitted[:-1], fitted[-1]
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits under which unseen labels are most likely."""
+def fit_temperature(logits: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> float:
+    """The divisor of the logits under which unseen labels, each counted by its share, are most likely."""
     def loss(t: float) -> float:
-        return -float(np.log(softmax(logits / t)[np.arange(len(labels)), labels] + 1e-300).mean())
+        return -float((shares * np.log(softmax(logits / t)[np.arange(len(labels)), labels] + 1e-300)).sum())
 
     return min(np.geomspace(0.2, 5, 60).tolist(), key=loss)
 
@@ -164,8 +167,11 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          sample: int = SAMPLE) -> LanguageModel | None:
     """Fit a model to the labelled rows of ``docs``; none if no text with letters has a label.
 
-    Rarity is counted over all of them. Weights are fitted on up to ``sample``
-    rows, the same ones on every run, a fifth of which set the temperature.
+    Rarity is counted over all of them, and every language that has a text with
+    letters is known. Weights are fitted on an equal number of rows of each
+    language, about ``sample`` together and the same ones on every run, so that
+    rare languages are learned too. A fifth of them set the temperature, where
+    each language counts by its true share.
     """
     rows = docs.filter(F.col(lang_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
@@ -178,10 +184,17 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return None
     rarity = np.full(BUCKETS, np.log(1 + n))
     rarity[list(found)] = np.log((1 + n) / (1 + np.array(list(found.values())))) + 0.1
-    chosen = rows.select("doc_id", "lang").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id", "lang").limit(sample)
-    picked = rows.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")  # ``sample`` ids
-    got = sorted(map_batches(picked.select("doc_id", "text", "lang"), _sample_counts,
-                             "doc_id long, lang string, at binary, n binary").collect())
+    marked = rows.filter(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("doc_id", "text").alias("mark"))
+    totals = {r.lang: r.n for r in marked.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    each = max(sample // max(len(totals), 1), LEAST_EACH)
+    shares = -(-each // PICKED)
+    # Each task drops what is beyond the limit before languages are brought together.
+    place = F.dense_rank().over(Window.partitionBy("lang", F.pmod("mark", F.lit(shares))).orderBy("mark"))
+    chosen = (marked.select("lang", "mark").withColumn("place", place).filter(F.col("place") <= each // shares)
+              .select("lang", "mark").distinct())
+    picked = marked.join(F.broadcast(chosen), ["lang", "mark"], "left_semi")  # about ``each`` rows per language
+    got = sorted(map_batches(picked.select("mark", "text", "lang"), _sample_counts,
+                             "lang string, mark long, at binary, n binary").dropDuplicates(["lang", "mark"]).collect())
     languages = sorted({r.lang for r in got})
     examples = []
     for r in got:
@@ -189,12 +202,16 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
         x = np.log1p(np.frombuffer(r.n, "<u4")) * rarity[at]
         examples.append((np.append(at, BUCKETS), np.append(x / max(np.sqrt(x @ x), 1e-12), 1.0)))
     labels = np.array([languages.index(r.lang) for r in got])
-    unseen = np.arange(len(got)) % 5 == 4
+    sizes = np.bincount(labels)
+    # Every fifth of a language, so that one with few texts is learned from all of them.
+    unseen = (np.arange(len(got)) - (np.cumsum(sizes) - sizes)[labels]) % 5 == 4
     weights, bias = fit_leader([e for e, u in zip(examples, unseen) if not u], labels[~unseen], len(languages))
     model = LanguageModel(languages, rarity, weights, bias)
     if unseen.any():
         logits = np.array([x[:-1] @ weights[at[:-1]] + bias for (at, x), u in zip(examples, unseen) if u])
-        model.temperature = fit_temperature(logits, labels[unseen])
+        judged = np.maximum(np.bincount(labels[unseen], minlength=len(languages)), 1)
+        weight = np.array([totals[lang] for lang in languages]) / judged
+        model.temperature = fit_temperature(logits, labels[unseen], weight[labels[unseen]])
     return model
 
 

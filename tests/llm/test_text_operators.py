@@ -251,6 +251,16 @@ def test_language_of_unseen_texts(spark, docs):
     assert language.predict_languages(docs, model).count() == len(ODD)
 
 
+def test_a_rare_language_is_known(spark):
+    sounds = [("aa", "kala tasa mata nala", 600), ("bb", "shtrum grolk vreshk", 300), ("cc", "ειναι και στο απο", 2)]
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(words.split(), 30)), lang) for lang, words, n in sounds for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(table, sample=30)
+    rare = language.predict_languages(table.filter("lang = 'cc'"), model).collect()
+    assert [r.lang_pred for r in rare] == ["cc", "cc"]
+
+
 def test_only_letters_count_beyond_the_first_plane():
     assert language.gram_counts("\U0001F600 12 \U0001F680!") is None
     assert language.letters("\U0001F600\U00010400\U00020000").tolist() == [0, 0x10428, 0x20000]
