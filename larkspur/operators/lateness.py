@@ -9,7 +9,7 @@ is a global running maximum, computed chunk by chunk over the arrival order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.operators.running import DEFAULT_CHUNK_WIDTH, chunk_of, running
@@ -17,18 +17,18 @@ from larkspur.operators.windows import tumbling_start
 
 
 def label_lateness(df: DataFrame, seq: str, ts: str, size: int, disorder: int, lateness: int,
-                   chunk_width: int = DEFAULT_CHUNK_WIDTH, prior_max: int | None = None) -> DataFrame:
+                   chunk_width: int = DEFAULT_CHUNK_WIDTH, prior: Column | None = None) -> DataFrame:
     """Add window_start, window_end (epoch seconds), wm and ``too_late``.
 
     Rows with a null ``ts`` must be removed first. A row is too late iff an
-    earlier row exists and wm >= window_end + lateness. ``prior_max`` is the
-    greatest ts of rows that came before ``df`` (earlier micro-batches).
+    earlier row exists and wm >= window_end + lateness. ``prior`` is the
+    greatest ts of earlier rows that are not in ``df``.
     """
     with_max = running(df, [], [seq], chunk_of(seq, chunk_width), F.col(ts), "max", "_prev_max",
                        include_current=False)
     prev = F.col("_prev_max")
-    if prior_max is not None:
-        prev = F.greatest(prev, F.lit(prior_max))
+    if prior is not None:
+        prev = F.greatest(prev, prior)
     start = tumbling_start(F.col(ts), size)
     return (with_max
             .withColumn("window_start", start)

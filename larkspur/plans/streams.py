@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import double_text
 from larkspur.functions.text import split_non_empty
-from larkspur.operators.alerts import rising_alerts
-from larkspur.plans.sensors import READING_COLUMNS, jump_alerts, reading_text, running_min_latest, split_side_output
+from larkspur.operators.running import DEFAULT_CHUNK_WIDTH
+from larkspur.plans.sensors import READING_COLUMNS, reading_text, running_min_latest, split_side_output
 from larkspur.session import work_dir
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
-from larkspur.streaming.runner import drain, write_batch
+from larkspur.streaming.ordered import JUMPS, TIMERS, jump_alert_changes, rising_alert_changes
+from larkspur.streaming.runner import drain, read_written, write_batch
 from larkspur.tables import STREAM_SCHEMAS, read_table_stream, table_path
 
 SENSOR_TABLE = "sensor_temp"
 WORD_COUNT_SCHEMA = "word string, n bigint"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _base(spark: SparkSession, job: str, output: str | None) -> str:
@@ -188,25 +190,58 @@ def _received(spark: SparkSession, root: str, base: str, checkpoint: str | None,
     return spark.read.schema(STREAM_SCHEMAS["sensor_readings"]).parquet(f"{base}/readings")
 
 
+def _needs_keyed_state(spark: SparkSession) -> None:
+    """Keyed state of several kinds needs the RocksDB state store, set before the query starts."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def sensor_jump_alert_stream(spark: SparkSession, root: str, threshold: float = 10.0,
                              checkpoint: str | None = None, output: str | None = None,
-                             processing_time: str = "1 second",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             processing_time: str = "1 second", max_files_per_trigger: int | None = None,
+                             block_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Readings of the stream that differ from the sensor's previous one by more than ``threshold``.
 
-    Micro-batches run every ``processing_time``, each with a checkpoint. After a
-    restart the stream goes on where it stopped, and alerts are neither lost nor repeated.
+    Each sensor's last temperature is kept as state. Micro-batches run every
+    ``processing_time``, each with a checkpoint, and give their alerts at once. A late
+    file corrects earlier alerts, and a restart neither loses nor repeats any.
     """
+    _needs_keyed_state(spark)
     base = _base(spark, "sensor_jump_alert", output)
-    return jump_alerts(_received(spark, root, base, checkpoint, max_files_per_trigger, processing_time), threshold)
+    alerts = MergeLog(spark, f"{base}/alerts", key="seq", order="seq", schema=JUMPS)
+    drain(jump_alert_changes(sensor_stream(spark, root, max_files_per_trigger), threshold, block_width),
+          checkpoint or f"{base}/checkpoint", foreach_batch=alerts.put, output_mode="update",
+          processing_time=processing_time)
+    return alerts.read().filter("holds").select("seq", "sensor_id", "prev_temperature", "temperature")
 
 
 def sensor_rising_alert(spark: SparkSession, root: str, interval: int = 10, checkpoint: str | None = None,
-                        output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        output: str | None = None, max_files_per_trigger: int | None = None,
+                        block_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Alerts when a sensor's temperature rises and does not fall for ``interval``
-    seconds of event time: (sensor_id, armed_seq, armed_at, fired_at)."""
+    seconds of event time: (sensor_id, armed_seq, armed_at, fired_at).
+
+    A rise arms the sensor's timer, a fall deletes it. Timers are kept as state and
+    survive a restart. Those that no later reading of their sensor has reached
+    fire once another sensor's event time is past them.
+    """
+    _needs_keyed_state(spark)
     base = _base(spark, "sensor_rising_alert", output)
-    return rising_alerts(_received(spark, root, base, checkpoint, max_files_per_trigger), interval)
+    alerts = MergeLog(spark, f"{base}/alerts", key="armed_seq", order="armed_seq", schema=TIMERS)
+    timers = MergeLog(spark, f"{base}/timers", key="sensor_id", order="latest", schema=TIMERS)
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        alerts.put(batch.filter("holds is not null"), batch_id)
+        timers.put(batch.filter("holds is null"), batch_id)
+        batch.unpersist()
+
+    drain(rising_alert_changes(sensor_stream(spark, root, max_files_per_trigger), interval, block_width),
+          checkpoint or f"{base}/checkpoint", foreach_batch=put, output_mode="update")
+    end = timers.read().agg(F.max("latest")).first()[0]
+    due = timers.read().withColumn("fired_at", F.col("armed_at") + interval).filter(F.col("fired_at") <= F.lit(end))
+    columns = "sensor_id", "armed_seq", "armed_at", "fired_at"
+    return alerts.read().filter("holds").select(*columns).unionByName(due.select(*columns))
 
 
 # --- text line streams --------------------------------------------------------------------
@@ -313,18 +348,35 @@ def line_window_counts(spark: SparkSession, root: str, checkpoint: str | None =
 def line_window_counts_keep_zero(spark: SparkSession, root: str, seconds: int = 6, checkpoint: str | None = None,
                                  output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Line counts of the last arrival window of the stream; every line ever seen
-    is kept, at 0 when absent from that window."""
+    is kept, at 0 when absent from that window.
+
+    Each batch adds its lines to the counts. When it opens a later window, what the
+    departed one held is subtracted. So a batch reads itself and these two windows, not
+    the lines before them; lines that come late for a departed window count 0.
+    """
     base = _base(spark, "line_window_counts_keep_zero", output)
-    window = F.floor(F.unix_seconds("arrived_at") / seconds).alias("window")
-    counts = (text_stream(spark, root, max_files_per_trigger).groupBy("line", window)
-              .agg(F.count(F.lit(1)).alias("n")).withColumn("_key", F.to_json(F.struct("line", "window"))))
-    table = MergeLog(spark, f"{base}/counts", key="_key", order="n",
-                     schema="_key string, line string, window bigint, n bigint")
-    drain(counts, checkpoint or f"{base}/checkpoint", foreach_batch=table.put, output_mode="update")
-    seen = table.read()
-    last = seen.agg(F.max("window")).first()[0]
-    in_last = F.sum(F.when(F.col("window") == F.lit(last), F.col("n")))
-    return seen.groupBy("line").agg(F.coalesce(in_last, F.lit(0)).alias("n"))
+    counts = MergeLog(spark, f"{base}/counts", key="line", order="n", schema="line string, n bigint")
+    parts, lasts = f"{base}/windows", f"{base}/last"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        window = F.floor(F.unix_seconds("arrived_at") / seconds).alias("window")
+        (batch.groupBy(window, "line").agg(F.count(F.lit(1)).alias("n")).repartition("window")
+         .write.mode("overwrite").partitionBy("window").parquet(f"{parts}/batch_id={batch_id}"))
+        stored = spark.read.schema("line string, n bigint, batch_id bigint, window bigint").parquet(parts)
+        added = stored.filter(F.col("batch_id") == batch_id)
+        seen = read_written(spark, lasts, "window bigint, batch_id bigint")
+        before = seen.filter(F.col("batch_id") < batch_id).agg(F.max("window")).first()[0] if seen else None
+        now = max((w for w in (before, added.agg(F.max("window")).first()[0]) if w is not None), default=None)
+        write_batch(spark.createDataFrame([(now,)], "window bigint"), lasts, batch_id)
+        # The departed window's lines come with 0, the present one's with their counts so far.
+        held = stored.filter((F.col("batch_id") <= batch_id) & F.col("window").isin([w for w in (before, now) if w]))
+        changed = held if now != before else held.join(added.select("line").distinct(), "line", "left_semi")
+        in_window = F.when(F.col("window") == F.lit(now), F.col("n")).otherwise(0)
+        counts.put(changed.unionByName(added.filter(F.col("window") != F.lit(now))).groupBy("line")
+                   .agg(F.sum(in_window).alias("n")), batch_id)
+
+    drain(text_stream(spark, root, max_files_per_trigger), checkpoint or f"{base}/checkpoint", foreach_batch=add)
+    return counts.read()
 
 
 def stream_file_lines(spark: SparkSession, folder: str, checkpoint: str | None = None,
@@ -351,41 +403,31 @@ def stream_file_lines(spark: SparkSession, folder: str, checkpoint: str | None =
     return spark.read.parquet(f"{base}/lines")
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def sensor_state_profile(spark: SparkSession, root: str, checkpoint: str | None = None,
-                         output: str | None = None) -> DataFrame:
-    """Per sensor, a last value, a recent-values list, a per-degree map and a running
-    reduction kept as keyed state; returns each sensor's final profile.
-
-    Keyed state of several kinds needs the RocksDB state store, which is set on
-    the session when another provider is configured (before the query starts).
-    """
-    from larkspur.streaming.profile import sensor_profiles_stream
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+                         output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The state kept per sensor over its stream: last value, list length, readings per
+    degree, and running count, sum, maximum and minimum. Called again with the same
+    ``output``, it goes on from the stored state."""
+    from larkspur.streaming.profile import PROFILE, sensor_profiles_stream
+    _needs_keyed_state(spark)
     base = _base(spark, "sensor_state_profile", output)
-    table = MergeLog(spark, f"{base}/profiles", key="sensor_id", order="last_seq")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        table.put(batch, batch_id)
-
-    drain(sensor_profiles_stream(sensor_stream(spark, root)), checkpoint or f"{base}/checkpoint",
-          foreach_batch=emit, output_mode="update")
+    table = MergeLog(spark, f"{base}/profiles", key="sensor_id", order="readings", schema=PROFILE)
+    drain(sensor_profiles_stream(sensor_stream(spark, root, max_files_per_trigger)), checkpoint or f"{base}/checkpoint",
+          foreach_batch=table.put, output_mode="update")
     return table.read()
 
 
 def sensor_window_min(spark: SparkSession, root: str, size: int = 15, disorder: int = 3, lateness: int = 60,
                       checkpoint: str | None = None, output: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, block_width: int | None = None) -> DataFrame:
     """The sensor window job over the readings stream: per sensor and window,
     the minimum temperature and last-arrived ts of accepted readings, with
     re-emitted updates and a late side output (see ``streaming.windows``)."""
-    from larkspur.streaming.windows import windowed_min_stream
+    from larkspur.streaming.windows import BLOCK_WIDTH, windowed_min_stream
     base = _base(spark, "sensor_window_min", output)
     return windowed_min_stream(spark, sensor_stream(spark, root, max_files_per_trigger), base,
-                               checkpoint or f"{base}/checkpoint", size, disorder, lateness)
+                               checkpoint or f"{base}/checkpoint", size, disorder, lateness,
+                               block_width or BLOCK_WIDTH)
 
 
 def sensor_running_min_latest(spark: SparkSession, root: str, checkpoint: str | None = None,
@@ -401,8 +443,7 @@ def sensor_timer_fires_stream(spark: SparkSession, root: str, delay_seconds: int
     """Per-sensor event-time timers set ``delay_seconds`` after each reading, as a
     stream with registered timers; returns the timers that fired."""
     from larkspur.streaming.timers import timer_fires_stream
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    _needs_keyed_state(spark)
     base = _base(spark, "sensor_timer_fires", output)
     fired = timer_fires_stream(sensor_stream(spark, root), delay_seconds)
     drain(fired, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/fired")

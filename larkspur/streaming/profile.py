@@ -1,69 +1,76 @@
-"""Keyed state of each kind kept per sensor in a streaming query.
+"""Keyed state of each kind, kept per sensor in a streaming query.
 
-The processor keeps, per sensor: a value state (the last reading by seq), a
-list state (the temperatures with the greatest seq, newest last, bounded by
-``RECENT``), a map state (readings per whole degree) and a running reduction
-(count, sum, maximum) held in a value state. After each batch it emits the
-sensor's current profile. State is bounded per sensor, whatever its volume.
+A sensor has a value state (its reading with the greatest seq), a list state (all its
+temperatures), a map state (readings per whole degree) and a running reduction in a
+second value state. New temperatures are appended to the list, whose length stands in
+the reduction, so a batch costs as much as its own readings.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from larkspur.session import ship_package
 
-# Number of recent temperatures kept in the list state.
-RECENT = 5
-
-PROFILE_OUTPUT = ("sensor_id string, last_seq long, last_temperature double, recent array<double>, "
-                  "n_degrees int, n long, mean_temperature double, max_temperature double")
+PROFILE = ("sensor_id string, readings bigint, last_temperature double, last_ts bigint, list_length bigint, "
+           "degree_counts array<struct<degree: bigint, n: bigint>>, sum_temperature double, max_temperature double, "
+           "min_temperature double")
 
 
 class SensorProfileProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "seq long, temperature double")
-        self.recent = handle.getListState("recent", "seq long, temperature double")
+        self.last = handle.getValueState("last", "seq long, ts long, temperature double")
+        self.temperatures = handle.getListState("temperatures", "temperature double")
         self.degrees = handle.getMapState("degrees", "degree long", "n long")
-        self.reduced = handle.getValueState("reduced", "n long, total double, top double")
+        self.reduced = handle.getValueState("reduced", "readings long, length long, total double, top double, low double")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        recent = [tuple(t) for t in self.recent.get()] if self.recent.exists() else []
-        n, total, top = self.reduced.get() if self.reduced.exists() else (0, 0.0, float("-inf"))
-        counts: Counter[int] = Counter()
+        readings, length, total, top, low = self.reduced.get() if self.reduced.exists() else (0, 0, None, None, None)
+        last = self.last.get() if self.last.exists() else None
         for batch in rows:
-            newest = batch.nlargest(RECENT, "seq")
-            recent = sorted(recent + list(zip(newest["seq"].tolist(), newest["temperature"].tolist())))[-RECENT:]
-            temperature = batch["temperature"]
-            n, total = n + len(batch), total + float(temperature.sum())
-            top = max([top, *temperature.nlargest(1).tolist()])
-            counts.update((temperature // 1).astype(int).tolist())
-        last = recent[-1]
-        for d, c in counts.items():
-            old = self.degrees.getValue((d,))
-            self.degrees.updateValue((d,), ((old[0] if old else 0) + c,))
-        self.last.update(last)
-        self.recent.put(recent)
-        self.reduced.update((n, total, top))
-        n_degrees = sum(1 for _ in self.degrees.keys())
-        yield pd.DataFrame([{
-            "sensor_id": key[0], "last_seq": last[0], "last_temperature": last[1], "recent": [t for _, t in recent],
-            "n_degrees": n_degrees, "n": n, "mean_temperature": total / n if n else None,
-            "max_temperature": top}])
+            readings += len(batch)
+            usable = batch[np.isfinite(batch["temperature"].astype(float))]
+            if usable.empty:
+                continue
+            temperature = usable["temperature"]
+            self.temperatures.appendList([(t,) for t in temperature.tolist()])
+            length, total = length + len(usable), (total or 0.0) + float(temperature.sum())
+            top = float(temperature.max() if top is None else max(top, temperature.max()))
+            low = float(temperature.min() if low is None else min(low, temperature.min()))
+            newest = usable.loc[usable["seq"].idxmax()]
+            if last is None or newest["seq"] > last[0]:
+                ts = None if pd.isna(newest["ts"]) else int(newest["ts"])
+                last = int(newest["seq"]), ts, float(newest["temperature"])
+            for degree, n in np.floor(temperature).astype(int).value_counts().items():
+                old = self.degrees.getValue((degree,))
+                self.degrees.updateValue((degree,), (int(n) + (old[0] if old else 0),))
+        self.reduced.update((readings, length, total, top, low))
+        if last:
+            self.last.update(last)
+        counts = sorted((degree, n) for (degree,), (n,) in self.degrees.iterator())
+        _, ts, temperature = last or (None, None, None)
+        yield pd.DataFrame({
+            "sensor_id": [key[0]], "readings": [readings], "last_temperature": pd.Series([temperature], dtype=float),
+            "last_ts": pd.Series([ts], dtype="Int64"), "list_length": [length],
+            "degree_counts": [[{"degree": d, "n": n} for d, n in counts]],
+            **{c: pd.Series([x], dtype=float) for c, x in (("sum_temperature", total), ("max_temperature", top),
+                                                           ("min_temperature", low))}})
 
     def close(self) -> None:
         pass
 
 
 def sensor_profiles_stream(readings: DataFrame) -> DataFrame:
-    """Stream of per-sensor profiles, one row per sensor updated in each batch."""
+    """Stream of per-sensor profiles, one row per sensor updated in each batch.
+
+    ``readings`` counts all rows; all else covers those with a temperature that is
+    neither null, NaN nor infinite. Without any, the list is empty and values are null.
+    """
     ship_package(readings.sparkSession)
-    rows = readings.filter(F.col("temperature").isNotNull()).select("seq", "sensor_id", "temperature")
-    return rows.groupBy("sensor_id").transformWithStateInPandas(
-        SensorProfileProcessor(), PROFILE_OUTPUT, "Update", "None")
+    return readings.groupBy("sensor_id").transformWithStateInPandas(
+        SensorProfileProcessor(), PROFILE, "Update", "None")

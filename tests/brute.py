@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 
 D = decimal.Decimal
@@ -680,15 +681,16 @@ def ingest_fanout(root):
     return load(root, "order_feed")[["seq", "line"]]
 
 
-def sensor_state_profile(root, recent=5):
-    r = readings(root)
-    r = r[r.temperature.notna()]
+def sensor_state_profile(root):
     rows = []
-    for sid, g in r.groupby("sensor_id"):
-        temps = list(g.temperature)
-        rows.append({"sensor_id": sid, "last_seq": int(g.seq.iloc[-1]), "last_temperature": temps[-1],
-                     "recent": temps[-recent:], "n_degrees": len({math.floor(t) for t in temps}),
-                     "n": len(temps), "mean_temperature": sum(temps) / len(temps), "max_temperature": max(temps)})
+    for sid, g in readings(root).groupby("sensor_id"):
+        usable = g[np.isfinite(g.temperature.astype(float))]
+        last = usable.iloc[-1] if len(usable) else None
+        degrees = [{"degree": d, "n": n} for d, n in sorted(Counter(math.floor(t) for t in usable.temperature).items())]
+        t = usable.temperature
+        rows.append({"sensor_id": sid, "readings": len(g), "last_temperature": None if last is None else last.temperature,
+                     "last_ts": None if last is None else last.ts, "list_length": len(usable), "degree_counts": degrees,
+                     "sum_temperature": t.sum() if len(t) else None, "max_temperature": t.max(), "min_temperature": t.min()})
     return pd.DataFrame(rows)
 
 

@@ -51,9 +51,6 @@ def test_sensor_streams_do_not_depend_on_file_order(spark, data_root):
     running["min_temperature"] = running.groupby("sensor_id").temperature.cummin()
     assert_same_rows(streams.sensor_running_min_latest(spark, root, max_files_per_trigger=5),
                      running[["seq", "sensor_id", "ts", "min_temperature"]])
-    newest = running.groupby("sensor_id").agg(last_seq=("seq", "last"), last_temperature=("temperature", "last"),
-                                              n=("seq", "size"), max_temperature=("temperature", "max")).reset_index()
-    assert_same_rows(streams.sensor_state_profile(spark, root), newest, list(newest.columns))
 
 
 def test_jump_alerts_after_a_restart_are_complete(spark, data_root):
@@ -160,14 +157,20 @@ def test_window_job_stream_equals_batch(spark, data_root):
     batch_df = spark.createDataFrame(df.to_pandas(), schema="seq long, sensor_id string, ts long, temperature double")
     expected = sensors.window_min_accepted(batch_df).toPandas()
     expected_late = sensors.late_readings(batch_df).toPandas()
-    for n_files in (1, 3):
-        root = spool(df, "sensor_readings", "seq", n_files)
+    for n_files, width in ((1, None), (3, None), (5, 50_000)):
+        root = spool(df, "sensor_readings", "seq", n_files, mixed=True)
         out = tempfile.mkdtemp(prefix="windows-")
-        got = streams.sensor_window_min(spark, root, output=out, max_files_per_trigger=1)
+        got = streams.sensor_window_min(spark, root, output=out, max_files_per_trigger=1, block_width=width)
         assert_same_rows(got, expected)
         assert_same_rows(spark.read.parquet(f"{out}/late"), expected_late)
 
 
+def test_line_counts_of_the_last_window_add_and_subtract(spark, data_root):
+    root = spool(arrow_table(data_root, "text_lines"), "text_lines", "arrived_at", 5, mixed=True)
+    assert_same_rows(streams.line_window_counts_keep_zero(spark, root, max_files_per_trigger=1),
+                     brute.line_window_counts_keep_zero(data_sets(data_root)[0]))
+
+
 def test_custom_source_reads_every_row_once(spark, data_root):
     df = small_readings(data_root)
     expected = df.to_pandas()
@@ -206,3 +209,33 @@ def test_empty_merge_table_reads_empty_with_schema(spark):
                      schema="word string, n bigint")
     out = table.read()
     assert out.count() == 0 and out.columns == ["word", "n"]
+
+
+def test_alerts_of_late_files_and_restarts(spark, data_root):
+    df = small_readings(data_root)
+    rising, out = tempfile.mkdtemp(prefix="rising-"), tempfile.mkdtemp(prefix="jumps-")
+    root = spool(df, "sensor_readings", "seq", 6, start=3)  # the second half comes first
+    for _ in range(2):
+        jumps = streams.sensor_jump_alert_stream(spark, root, output=out, max_files_per_trigger=1, block_width=50_000)
+        rises = streams.sensor_rising_alert(spark, root, output=rising, max_files_per_trigger=2,
+                                              block_width=50_000)
+        spool(df, "sensor_readings", "seq", 6, root=root, stop=3)
+    assert_same_rows(jumps, brute.sensor_jump_alert(data_sets(data_root)[0]))
+    assert_same_rows(rises, brute.rising_alerts(df.to_pandas()))
+
+
+def test_state_profile_goes_on_from_stored_state(spark):
+    nan, inf, out = float("nan"), float("inf"), tempfile.mkdtemp(prefix="profile-")
+    rows = [(5, "a", 50, 20.5), (9, "a", None, -0.5), (7, "a", 70, 20.0), (8, "b", 1, None), (6, "a", 60, nan),
+            (11, "a", 110, -inf), (10, "A", 100, 3.0), (9, "a", None, -0.5), (12, "a", 120, None)]
+    columns = {"seq": pa.int64(), "sensor_id": pa.string(), "ts": pa.int64(), "temperature": pa.float64()}
+    table = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), columns.values())], list(columns))
+    root = tempfile.mkdtemp(prefix="spool-")
+    os.makedirs(f"{root}/sensor_readings.parquet")
+    for part, stop in enumerate((4, 9)):
+        pq.write_table(table.slice(part * 4, stop - part * 4), f"{root}/sensor_readings.parquet/{part}.parquet")
+        got = streams.sensor_state_profile(spark, root, output=out)
+    assert sorted((tuple(r) for r in got.collect())) == [
+        ("A", 1, 3.0, 100, 1, [(3, 1)], 3.0, 3.0, 3.0),
+        ("a", 7, -0.5, None, 4, [(-1, 2), (20, 2)], 39.5, 20.5, -0.5),
+        ("b", 1, None, None, 0, [], None, None, None)]
