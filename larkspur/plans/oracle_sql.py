@@ -98,7 +98,7 @@ SELECT seq % 2 AS bucket, max(temperature) AS max_temperature, count(*) AS n
 FROM sensor_readings GROUP BY seq % 2
 """
 
-BUCKET_SELECT_SQL = "SELECT seq, sensor_id, ts, temperature FROM sensor_readings WHERE seq % 2 = 1"
+BUCKET_SELECT_SQL = "SELECT seq, sensor_id, ts, temperature FROM sensor_readings WHERE (seq // 100) % 2 = 1"
 
 BUCKET_ARRAYS_MAX_SUM_SQL = """
 SELECT sum(m) AS total, count(*) AS n_buckets_used FROM (

@@ -8,15 +8,22 @@ do not depend on arrival or partition order.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.columns import with_column_once
 from larkspur.functions.fingerprint import md5_text
 from larkspur.functions.numbers import decimal_text
 from larkspur.functions.orders import (MONEY, NON_REVENUE_STATUSES, STATUS_CANCELLED, STATUS_PAID,
                                        STATUS_REFUNDED, parse_order_lines, valid_order_lines)
+from larkspur.functions.text import split_keep_inner
 from larkspur.operators.ranking import with_position
 from larkspur.operators.running import chunk_of, running
+from larkspur.operators.udfs import map_with_setup
 from larkspur.session import work_dir
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.streaming.runner import drain, write_batch
@@ -107,11 +114,12 @@ def refund_total(parsed: DataFrame) -> DataFrame:
 def _stream_totals(spark: SparkSession, root: str, job: str, totals, key: str, amount_col: str,
                    checkpoint: str | None, store_path: str | None) -> DataFrame:
     """Run a running-total stream over the feed; after each batch overwrite
-    ``key`` in the metric store with the total as text; return the last totals."""
-    base = work_dir(spark, job)
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    store = TableStore(spark, store_path or f"{base}/metrics")
-    results = f"{base}/totals"
+    ``key`` in the metric store with the total as text; return the last totals.
+
+    Totals and metrics lie beside the checkpoint, so a restart finds them."""
+    checkpoint = (checkpoint or f"{work_dir(spark, job)}/checkpoint").rstrip("/")
+    store = TableStore(spark, store_path or f"{checkpoint}-metrics")
+    results = f"{checkpoint}-totals"
     parsed = valid_order_lines(read_table_stream(spark, root, "order_feed"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -493,3 +501,50 @@ def customer_running_spend(spark: SparkSession, root: str, chunk_width: int = 1
     counted = running(spent, ["user_id"], ["seq"], chunk, F.lit(1).cast("bigint"), "sum", "orders_so_far")
     return counted.select("seq", "user_id", "order_id", "amount", F.col("spent_so_far").cast(TOTAL).alias("spent_so_far"),
                           "orders_so_far")
+
+
+class PseudonymKey:
+    """A secret that a task loads once and wipes when it ends."""
+
+    def __init__(self, load: Callable[[], str]):
+        self.secret = bytearray(load().encode())
+
+    def fingerprints(self, texts: pd.Series) -> pd.Series:
+        """MD5 of the secret followed by each text, in hex; none for a null."""
+        keyed = hashlib.md5(self.secret)
+
+        def one(text: str) -> str:
+            digest = keyed.copy()
+            digest.update(text.encode())
+            return digest.hexdigest()
+
+        return texts.map(one, na_action="ignore")
+
+    def release(self) -> None:
+        self.secret[:] = bytes(len(self.secret))
+
+
+def pseudonymised_orders(spark: SparkSession, root: str, secret: str = "secret",
+                         load_secret: Callable[[], str] | None = None) -> DataFrame:
+    """Valid order lines for analysts: customer and phone replaced by keyed fingerprints,
+    all other personal data left out.
+
+    Each task loads the secret once, through ``load_secret`` where it lies in a vault,
+    and wipes it at its end, also after an error. Equal texts have equal keys under one secret.
+    """
+    fields = with_column_once(read_table(spark, root, "order_feed").select("seq", "line"),
+                              split_keep_inner(F.col("line"), ","), "fields")
+    kept = ["seq", "order_id", "amount", "status", "create_time", "province_id"]
+    # The customer's field as it is written, so that +7 and 7 stay apart.
+    rows = valid_order_lines(fields).select(
+        *kept, F.get("fields", F.lit(5)).alias("customer_key"), F.nullif("consignee_phone", F.lit("")).alias("phone_key"))
+    # Other columns pass Python as they are; money and times as text and numbers keep their exact values.
+    plain = rows.withColumns({"amount": F.col("amount").cast("string"), "create_time": F.unix_seconds("create_time")})
+
+    def hide(key: PseudonymKey, batch: pd.DataFrame) -> pd.DataFrame:
+        return batch.assign(**{c: key.fingerprints(batch[c]) for c in ("customer_key", "phone_key")}).astype(
+            {"province_id": "Int64"})
+
+    hidden = map_with_setup(plain, hide, plain.schema.simpleString()[7:-1],
+                            setup=lambda: PseudonymKey(load_secret or (lambda: secret)), teardown=PseudonymKey.release)
+    return hidden.withColumns({"amount": F.col("amount").cast(MONEY), "create_time": F.timestamp_seconds("create_time")})

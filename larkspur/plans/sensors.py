@@ -107,10 +107,12 @@ def bucket_max(spark: SparkSession, root: str, n_buckets: int = 2) -> DataFrame:
         F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n"))
 
 
-def bucket_select_readings(spark: SparkSession, root: str, n_buckets: int = 2, index: int = 1) -> DataFrame:
-    """The readings of bucket ``index`` (seq mod n_buckets)."""
+def bucket_select_readings(spark: SparkSession, root: str, n_buckets: int = 2, index: int = 1,
+                           step: int = 100) -> DataFrame:
+    """The readings of bucket ``index``. Arrival numbers go up in steps of ``step``, so
+    a reading's bucket is the number of its step mod ``n_buckets``."""
     df = readings(spark, root)
-    return bucket_select(df, bucket_of("seq", n_buckets), index)
+    return bucket_select(df, bucket_of(F.floor(F.col("seq") / step), n_buckets), index)
 
 
 def bucket_arrays_max_sum_readings(spark: SparkSession, root: str, n_buckets: int = 2) -> DataFrame:

@@ -9,7 +9,7 @@ exactly-once commit log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import double_text
@@ -56,12 +56,14 @@ def sensor_latest_upsert(spark: SparkSession, root: str, url: str | None = None,
     leaves the table unchanged. Without ``url`` an embedded Derby database in
     the job's folder is used (visible to this process only).
     """
-    from larkspur.sources.jdbc import embedded_derby_url, execute, read_whole_table, upsert_by_key
+    from larkspur.sources.jdbc import embedded_derby_url, execute, read_whole_table, table_exists, upsert_by_key
     base = _base(spark, "sensor_latest_upsert", output)
     if url is None:
-        url, properties = embedded_derby_url(base), {}
-        execute(spark, url, {}, [f"CREATE TABLE {SENSOR_TABLE} (id VARCHAR(256) PRIMARY KEY, seq BIGINT, temp DOUBLE)"])
+        url = embedded_derby_url(base)
     props = dict(properties or {})
+    if not table_exists(spark, url, SENSOR_TABLE, props):
+        execute(spark, url, props,
+                [f"CREATE TABLE {SENSOR_TABLE} (id VARCHAR(256) PRIMARY KEY, seq BIGINT, temp DOUBLE PRECISION)"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, url, SENSOR_TABLE, "id", props, newer="seq",
@@ -380,27 +382,37 @@ def line_window_counts_keep_zero(spark: SparkSession, root: str, seconds: int =
 
 
 def stream_file_lines(spark: SparkSession, folder: str, checkpoint: str | None = None,
-                      output: str | None = None) -> DataFrame:
+                      output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of text files once as a stream of lines and stop when all are read.
 
-    Each file is read whole (one row per file, so its size bounds the work of
-    one task) and split into lines, so each line keeps its 1-based number; files
-    are laid out as ``<folder>/source_file=<name>/part-*.txt``.
-    The stream stops by itself once every present file is read.
+    Files are laid out as ``<folder>/source_file=<name>/part-*.txt``, and each line keeps its
+    1-based number in its file. Large files are read in blocks by many tasks: a
+    line's number is its place in its block plus the lines of the blocks before it.
     """
     base = _base(spark, "stream_file_lines", output)
-    files = (spark.readStream.format("binaryFile")
-             .schema("path string, modificationTime timestamp, length bigint, content binary")
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.txt").load(folder)
-             .select(F.decode("content", "UTF-8").alias("value"), "path"))
+    reader = spark.readStream.format("text").schema("value string").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    blocks = (reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").load(folder)
+              .select("value", F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("block")))
+    block = ["batch_id", "path", "block"]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("place", F.monotonically_increasing_id()), f"{base}/blocks", batch_id)
+
+    drain(blocks, checkpoint or f"{base}/checkpoint", foreach_batch=store)
+    lines = spark.read.schema("value string, path string, block bigint, place bigint, batch_id bigint").parquet(
+        f"{base}/blocks")
+    # The lines of a block have numbers in a row; one row is left of each block.
+    sizes = lines.groupBy(*block).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
     # Partition folder names are escaped once by the writer and once more in the file URI.
     name = F.url_decode(F.url_decode(F.regexp_extract("path", r"source_file=([^/]*)/", 1)))
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select(name.alias("source_file"), F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
-    out = lines.select("source_file", (F.col("i") + 1).cast("int").alias("line_no"), "line")
-    drain(out, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/lines")
-    return spark.read.parquet(f"{base}/lines")
+    number = F.col("place") - F.col("first") + F.col("before") + 1
+    return lines.join(sizes, block).select(name.alias("source_file"), number.cast("int").alias("line_no"),
+                                           F.col("value").alias("line"))
 
 
 def sensor_state_profile(spark: SparkSession, root: str, checkpoint: str | None = None,

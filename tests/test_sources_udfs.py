@@ -1,15 +1,20 @@
 """File sources, delimited parsing and pandas-backed user functions."""
 
+import hashlib
 import os
 import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+import brute
+from helpers import assert_same_rows, data_sets
 from larkspur.functions.delimited import parse_delimited
 from larkspur.operators.udfs import flat_map, map_with_setup
+from larkspur.plans import orders, sensors
 from larkspur.sinks.files import write_sequence_file, write_text
-from larkspur.sources.files import read_json_lines, read_lines, read_sequence_file, read_whole_files
+from larkspur.sources.files import (holds_json_object, infer_json_schema, read_json_lines, read_lines,
+                                    read_sequence_file, read_whole_files)
 
 
 def test_text_round_trip_and_whole_files(spark):
@@ -60,3 +65,44 @@ def test_flat_map_emits_many_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (2, ""), (3, "d")], "k long, s string")
     out = flat_map(df, lambda s: [t for t in s.split(" ") if t], "s", "token", "string", keep=["k"])
     assert sorted((r.k, r.token) for r in out.collect()) == [(1, "a"), (1, "b"), (1, "c"), (3, "d")]
+
+
+def test_counts_of_any_size_share_a_sequence_file(spark, tmp_path):
+    rows = [("a", 5), ("é", 1 << 40), ("", -7)]
+    write_sequence_file(spark.createDataFrame(rows, "word string, n long").repartition(1), f"{tmp_path}/s", "word", "n")
+    assert sorted(map(tuple, read_sequence_file(spark, f"{tmp_path}/s", "word", "n").collect())) == sorted(rows)
+
+
+def test_only_one_json_object_and_nothing_else_is_valid(spark):
+    # Made up for the test, most of them broken on purpose.
+    good = ['{"user_id": 1}', ' {"a": "]}"} ', "{}", '{"a": 1, "a": 2}', '{"age": 2.5, "b": {"c": [1]}}']
+    bad = ['{"a": 1} junk', '{"a": 1}, {"b": 1}', '{"a": 1}] junk', '{"a": 1}} junk', '{"a": 1}, "x": {}', '{"a": 1', "",
+           "[1]", '"{x"', "null", "{'a': 1}", '{"a": 1},', '{"a": 1}\n{"b": 1}', None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "line string")
+    assert sorted(r.line for r in df.filter(holds_json_object("line")).collect()) == sorted(good)
+    schema = spark.createDataFrame([], infer_json_schema(df, "line")[7:-1]).schema
+    assert {"user_id", "a", "age", "b"} >= set(schema.names) >= {"user_id", "age", "b"}
+
+
+def test_pseudonyms_are_keyed_and_the_secret_is_wiped(spark, data_root):
+    for root in data_sets(data_root):
+        want = brute.valid_orders(root)
+        lines = brute.load(root, "order_feed").set_index("seq").line
+        fields = [brute.jsplit(lines[seq], ",") for seq in want.seq]
+        key = lambda text: hashlib.md5(f"pepper{text}".encode()).hexdigest() if text else None
+        want["customer_key"], want["phone_key"] = [key(f[5]) for f in fields], [key(f[2]) for f in fields]
+        columns = ["seq", "order_id", "amount", "status", "create_time", "province_id", "customer_key", "phone_key"]
+        got = orders.pseudonymised_orders(spark, root, "pepper")
+        assert got.columns == columns
+        assert_same_rows(got, want[columns])
+    secret = orders.PseudonymKey(lambda: "made up for the test")
+    secret.release()
+    assert not any(secret.secret)
+
+
+def test_selected_bucket_has_every_second_arrival(spark, data_root):
+    for root in data_sets(data_root):
+        want = brute.load(root, "sensor_readings")
+        want = want[want.seq // 100 % 2 == 1]
+        assert len(want)
+        assert_same_rows(sensors.bucket_select_readings(spark, root), want)

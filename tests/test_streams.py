@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 import brute
 from helpers import data_sets, assert_same_rows
-from larkspur.plans import orders, sensors, streams, users
+from larkspur.plans import orders, sales, sensors, streams, users
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
 
@@ -239,3 +239,39 @@ def test_state_profile_goes_on_from_stored_state(spark):
         ("A", 1, 3.0, 100, 1, [(3, 1)], 3.0, 3.0, 3.0),
         ("a", 7, -0.5, None, 4, [(-1, 2), (20, 2)], 39.5, 20.5, -0.5),
         ("b", 1, None, None, 0, [], None, None, None)]
+
+
+def test_jobs_can_be_called_again(spark, data_root):
+    source, out = data_sets(data_root)[0], tempfile.mkdtemp(prefix="again-")
+    for _ in range(2):
+        assert_same_rows(orders.order_revenue(spark, source, checkpoint=f"{out}/revenue"), brute.order_revenue(source))
+        assert_same_rows(orders.order_refunds(spark, source, checkpoint=f"{out}/refunds"), brute.order_refunds(source))
+        latest = streams.sensor_latest_upsert(spark, source, output=f"{out}/latest")
+        assert_same_rows(latest, sensors.latest_per_sensor(sensors.readings(spark, source)).withColumnRenamed(
+            "sensor_id", "id").toPandas())
+
+
+def test_ingest_of_invalid_messages_alone(spark):
+    root = tempfile.mkdtemp(prefix="messages-")
+    time = pa.array([0, 1], pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"msg_id": [1, 2], "arrived_at": time, "payload": ["{cut", ""]}), f"{root}/sale_messages.parquet")
+    assert sorted((r.msg_id, r.shape) for r in sales.sale_messages_ingest(spark, root).collect()) == [
+        (1, "invalid"), (2, "invalid")]
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark):
+    folder, size = tempfile.mkdtemp(prefix="files-"), "spark.sql.files.maxPartitionBytes"
+    texts = {"a/b.txt": [f"line {k}" * (k % 7) for k in range(3000)], "c d.txt": ["", "x", ""], "e.txt": []}
+    for name, lines in texts.items():
+        path = f"{folder}/source_file={name.replace('/', '%2F')}"
+        os.makedirs(path)
+        with open(f"{path}/part-0.txt", "w") as file:
+            file.writelines(f"{line}\n" for line in lines)
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4096")
+    try:
+        got = streams.stream_file_lines(spark, folder, max_files_per_trigger=1).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(tuple, got)) == sorted(
+        (name, k + 1, line) for name, lines in texts.items() for k, line in enumerate(lines))
