@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larkspur.llm.workers import numbered_rows
 from larkspur.operators.layout import checkpoint
 from larkspur.session import work_dir
 from larkspur.tables import read_table
@@ -62,12 +63,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that stay when of equal texts the largest id is kept."""
-    gone = exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    digest = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (digest == F.col("_sha"))
-    return docs.join(gone, same, "left_anti")
+    """The rows of ``docs``, all columns, with one row of each text: that of the largest id.
+    Rows are told apart even where they repeat both id and text."""
+    rows, row = numbered_rows(docs, "exact-duplicate-rows")
+    folder = work_dir(docs.sparkSession, "exact-duplicates")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    (rows.select(F.struct(F.col(id_col).cast("long").alias("id"), F.col(row).alias("row")).alias("doc_id"),
+                 F.sha2(text, 256).alias("text_sha256")).write.parquet(folder))
+    gone = duplicate_groups(docs.sparkSession.read.parquet(folder)).filter(~F.col("kept"))
+    return rows.join(gone.select(F.col("doc_id.row").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def document_exact_duplicates(spark: SparkSession, data: str) -> DataFrame:

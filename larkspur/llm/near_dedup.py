@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.components import connected_components
+from larkspur.llm.components import connected_components, flat_links
 from larkspur.llm.shingles import shingle_sets
-from larkspur.llm.workers import map_batches, runs, slices
+from larkspur.llm.workers import map_batches, numbered_rows, runs, slices
 from larkspur.session import work_dir
 from larkspur.tables import read_table
 
@@ -34,6 +34,8 @@ HASHES = BANDS * ROWS
 SLACK = 0.13
 # Documents of one group that a task holds at a time.
 BLOCK = 4000
+# Shingles that count as one such document.
+LONG = 2000
 
 SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
                         ("bands", pa.list_(pa.int64())), ("signature", pa.binary())])
@@ -202,18 +204,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
                .join(signed.select("doc_id", "signature").hint("merge"), "doc_id"))
     loose = map_batches(tiled(members, "band", "n").select("doc_id", "tile", "signature"), _loose_links,
                         "a long, b long", similarity)
-    groups = connected_components(loose)
-
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    grouped = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("group"),
-                                                     "n")
-    grouped.join(signed.select("doc_id", "signature"), "doc_id").write.parquet(f"{folder}/groups")
+    groups = connected_components(flat_links(loose)).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    groups.join(signed.select("doc_id", "signature", "n_shingles"), "doc_id").write.parquet(f"{folder}/groups")
     grouped = spark.read.parquet(f"{folder}/groups")
+    # Long texts count for several, so that a block's sets fit in memory.
+    sizes = grouped.groupBy("group").agg(F.sum(F.greatest(F.lit(1.0), F.col("n_shingles") / LONG)).alias("n"))
+    grouped = grouped.drop("n_shingles").join(sizes, "group")
     sets = map_batches(rows.join(grouped.hint("merge"), "doc_id"), _sets,
-                       "doc_id long, group long, n long, signature binary, shingles binary")
+                       "doc_id long, group long, n double, signature binary, shingles binary")
     links = map_batches(tiled(sets, "group", "n").select("doc_id", "tile", "signature", "shingles"), _exact_links,
                         "a long, b long", similarity)
-    components = connected_components(links).select(F.col("node").alias("first"), "component")
+    components = connected_components(flat_links(links)).select(F.col("node").alias("first"), "component")
 
     known = per_set.join(components, "first", "left").select("digest", F.coalesce("component", "first").alias("of"))
     return (signed.select("doc_id", "n_shingles", "digest").join(known, "digest", "left")
@@ -223,10 +224,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, with one document of each component."""
-    gone = near_duplicates(docs, similarity, id_col, text_col).filter(~F.col("kept")).select(
-        F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col).cast("long") == F.col("_gone"), "left_anti")
+    """The rows of ``docs``, all columns, with one row of each component: that of the smallest
+    id, nulls last. Rows are told apart even where they repeat an id, a text or both."""
+    rows, row = numbered_rows(docs, "near-duplicate-rows")
+    found = near_duplicates(rows, similarity, row, text_col).select(F.col("doc_id").alias(row), "component_id")
+    ids = rows.select(row, F.col(id_col).cast("long").alias("of"))
+    first = F.min_by(row, F.struct(F.col("of").isNull(), "of", row)).alias(row)
+    stays = found.join(ids, row).groupBy("component_id").agg(first).select(row)
+    return rows.join(stays, row, "left_semi").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data: str) -> DataFrame:

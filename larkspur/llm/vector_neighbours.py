@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.components import connected_components
+from larkspur.llm.components import connected_components, flat_links
 from larkspur.llm.near_dedup import spanning_links
 from larkspur.llm.workers import map_batches, runs, shuffle_partitions
 from larkspur.operators.layout import checkpoint
@@ -275,7 +275,7 @@ def _linked_nodes(spark: SparkSession, nodes: DataFrame, folder: str, threshold:
             lists = lists.drop("fresh")
             search(around.repartition("pivot", "part").sortWithinPartitions("pivot", "part"), ["pivot", "part"])
         links = spark.read.parquet(f"{folder}/found").filter(F.col("likeness") >= threshold)
-        groups = checkpoint(connected_components(links, "node", "other"))
+        groups = checkpoint(connected_components(flat_links(links, "node", "other")))
         counted = checkpoint(_count_links(nodes, lists, groups, threshold))
         if recall(nodes, counted, threshold) >= RECALL:
             return counted, groups

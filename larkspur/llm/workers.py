@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import importlib
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larkspur.session import add_package
+from larkspur.session import add_package, work_dir
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str | StructType, *args) -> DataFrame:
@@ -44,6 +46,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 <<
             yield batch.slice(start)
 
 
+def numbered_rows(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``df`` written with a number for each row, and the name of that column.
+
+    Ids may repeat; the number, once written, is the row's own whoever reads it.
+    """
+    name, folder = f"row_{uuid.uuid4().hex}", work_dir(df.sparkSession, job)
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder), name
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which a cluster sizes to its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

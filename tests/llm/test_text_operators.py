@@ -151,10 +151,26 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
         assert got == {i: (len(sets[i]), part[i]) for i in sets}
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+def test_filters_tell_rows_apart_that_share_an_id(spark):
+    near, other = prose(300, 5), prose(300, 6)
+    rows = [(5, near), (5, other), (9, near + " the"), (9, near + " the"), (None, other), (None, None), (7, ""), (3, near)]
+    table = spark.createDataFrame([(i, t, "a", k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, _id string, row int")
+    kept = exact_dedup.without_exact_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(5, near), (5, other), (9, near + " the"), (7, "")], key=str)
+    kept = near_dedup.without_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(3, near), (5, other), (None, None), (7, "")], key=str)
+
+
+@pytest.mark.parametrize("prepare", [lambda links: links, components.flat_links])
+def test_components_of_a_long_path_and_a_star(spark, prepare):
     path = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(1, 60)]
-    got = components.connected_components(spark.createDataFrame(path + star + [(7, 7)], "a long, b long")).collect()
+    got = components.connected_components(prepare(
+        spark.createDataFrame(path + star + [(7, 7)], "a long, b long"))).collect()
     assert {r.node: r.component for r in got} == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
     assert len(got) == 101
 
