@@ -9,7 +9,7 @@ Spark job. Order lines are parsed in SQL by ``VALID_ORDER_LINES``.
 # integer order and user ids, decimal amount, known status, parseable create time.
 VALID_ORDER_LINES = r"""
 valid_orders AS (
-  SELECT seq, arrived_at, f[1] AS f0, f[4] AS f3, f[5] AS status, f[6] AS f5, f[11] AS f10, f[12] AS f11,
+  SELECT seq, arrived_at, f[1] AS f0, f[4] AS f3, f[5] AS status, f[6] AS f5, f[11] AS f10, f[12] AS f11, f[13] AS f12,
          f[17] AS f16,
          CAST(f[1] AS BIGINT) AS order_id, CAST(f[6] AS BIGINT) AS user_id, CAST(f[4] AS DECIMAL(16,2)) AS amount
   FROM (
@@ -272,3 +272,24 @@ FROM user_visit_action a JOIN city_info c ON a.city_id = c.city_id
 WHERE a.click_product_id > -1 AND try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY 1, 2
 """
+
+EXPIRED_UNPAID_ORDERS_SQL = "WITH " + VALID_ORDER_LINES + """,
+lines AS (
+  SELECT *, strptime(f10, '%Y-%m-%d %H:%M:%S') AS create_time,
+         try_strptime(f11, '%Y-%m-%d %H:%M:%S') AS operate_time,
+         try_strptime(f12, '%Y-%m-%d %H:%M:%S') AS expire_time FROM valid_orders)
+SELECT order_id, l.user_id, l.amount, l.create_time, l.expire_time FROM (
+  SELECT order_id, arg_max({'user_id': user_id, 'amount': amount, 'create_time': create_time,
+                            'expire_time': expire_time}, seq) AS l
+  FROM lines GROUP BY order_id HAVING bool_and(status = '1001'))
+WHERE l.expire_time <= (SELECT max(greatest(create_time, operate_time)) FROM lines)
+"""
+
+DAILY_CHANNEL_SETTLEMENT_SQL = "WITH " + VALID_ORDER_LINES + """,
+known AS (SELECT order_id, bool_or(status = '1006') AS back FROM valid_orders GROUP BY order_id),
+paid AS (SELECT DISTINCT ON (order_id) * FROM order_payments ORDER BY order_id, arrived_at, payment_id)
+SELECT CAST(paid_at AS DATE) AS pay_date, channel, count(*) AS payments, sum(amount) AS gross,
+       coalesce(sum(amount) FILTER (back), 0) AS refunded, coalesce(sum(amount) FILTER (back IS NULL), 0) AS unmatched,
+       sum(amount) - coalesce(sum(amount) FILTER (back), 0) AS net
+FROM paid LEFT JOIN known USING (order_id) GROUP BY ALL
+"""

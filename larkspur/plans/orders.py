@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.columns import with_column_once
 from larkspur.functions.fingerprint import md5_text
 from larkspur.functions.numbers import decimal_text
-from larkspur.functions.orders import (MONEY, NON_REVENUE_STATUSES, STATUS_CANCELLED, STATUS_PAID,
+from larkspur.functions.orders import (MONEY, NON_REVENUE_STATUSES, STATUS_CANCELLED, STATUS_CREATED, STATUS_PAID,
                                        STATUS_REFUNDED, parse_order_lines, valid_order_lines)
 from larkspur.functions.text import split_keep_inner
 from larkspur.operators.ranking import with_position
@@ -548,3 +548,35 @@ def pseudonymised_orders(spark: SparkSession, root: str, secret: str = "secret",
     hidden = map_with_setup(plain, hide, plain.schema.simpleString()[7:-1],
                             setup=lambda: PseudonymKey(load_secret or (lambda: secret)), teardown=PseudonymKey.release)
     return hidden.withColumns({"amount": F.col("amount").cast(MONEY), "create_time": F.timestamp_seconds("create_time")})
+
+
+def expired_unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that have only ever been created and whose time to pay is over, so that their
+    stock can be released. ``now`` is the latest event time of the feed."""
+    lines = valid_lines(spark, root).select(
+        "seq", "order_id", "status", "user_id", "amount", "create_time", "expire_time",
+        F.greatest("create_time", "operate_time").alias("event_time"))
+    now = lines.agg(F.max("event_time")).first()[0]
+    newest = F.max_by(F.struct("user_id", "amount", "create_time", "expire_time"), "seq").alias("last")
+    return (lines.groupBy("order_id").agg(newest, F.bool_and(F.col("status") == STATUS_CREATED).alias("unpaid"))
+            .filter("unpaid").select("order_id", "last.*").filter(F.col("expire_time") <= F.lit(now)))
+
+
+def daily_channel_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """What each payment channel took per UTC day: gross, refunded, net, and what belongs to no known order.
+
+    Retried notices of an order count once, as the first to arrive.
+    """
+    fields = ["channel", "amount", "paid_at"]
+    first = F.min_by(F.struct(*fields), F.struct("arrived_at", "payment_id")).alias("p")
+    payments = read_table(spark, root, "order_payments").groupBy("order_id").agg(first).select("order_id", "p.*")
+    orders = valid_lines(spark, root).groupBy("order_id").agg(
+        F.bool_or(F.col("status") == STATUS_REFUNDED).alias("refunded"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("paid_at") / 86400).cast("int"))
+    total = lambda what: F.coalesce(F.sum(what), F.lit(0)).cast(TOTAL)
+    known = payments.join(orders, "order_id", "left").withColumn("pay_date", day)
+    return known.groupBy("pay_date", "channel").agg(
+        F.count(F.lit(1)).alias("payments"), total("amount").alias("gross"),
+        total(F.when(F.col("refunded"), F.col("amount"))).alias("refunded"),
+        total(F.when(F.col("refunded").isNull(), F.col("amount"))).alias("unmatched"),
+    ).withColumn("net", (F.col("gross") - F.col("refunded")).cast(TOTAL))

@@ -39,6 +39,8 @@ def norm(x):
         if x.tzinfo is not None:
             x = x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return x
+    if isinstance(x, datetime.date):
+        return datetime.datetime.combine(x, datetime.time())
     return x
 
 
