@@ -164,8 +164,7 @@ def stream_sql_filter(spark: SparkSession, root: str, sensor: str = "sensor_1",
     return spark.read.parquet(f"{base}/out")
 
 
-def custom_source_readings(spark: SparkSession, root: str, rows_per_partition: int = 100_000,
-                           checkpoint: str | None = None,
+def custom_source_readings(spark: SparkSession, root: str, checkpoint: str | None = None,
                            output: str | None = None) -> DataFrame:
     """Serve the readings through the registered offset-based source and read them as a stream."""
     from larkspur.sources.offset_source import register
@@ -173,8 +172,7 @@ def custom_source_readings(spark: SparkSession, root: str, rows_per_partition: i
     fmt = register(spark)
     schema = "seq bigint, sensor_id string, ts bigint, temperature double"
     stream = (spark.readStream.format(fmt).option("path", table_path(root, "sensor_readings"))
-              .option("schema", schema).option("offset_column", "seq")
-              .option("rows_per_partition", str(rows_per_partition)).load())
+              .option("schema", schema).option("offset_column", "seq").load())
     drain(stream, checkpoint or f"{base}/checkpoint", fmt="parquet", path=f"{base}/out")
     return spark.read.parquet(f"{base}/out").select(*READING_COLUMNS)
 
@@ -358,24 +356,25 @@ def line_window_counts_keep_zero(spark: SparkSession, root: str, seconds: int =
     """
     base = _base(spark, "line_window_counts_keep_zero", output)
     counts = MergeLog(spark, f"{base}/counts", key="line", order="n", schema="line string, n bigint")
-    parts, lasts = f"{base}/windows", f"{base}/last"
+    schema = "window bigint, line string, n bigint, batch_id bigint"
 
     def add(batch: DataFrame, batch_id: int) -> None:
         window = F.floor(F.unix_seconds("arrived_at") / seconds).alias("window")
-        (batch.groupBy(window, "line").agg(F.count(F.lit(1)).alias("n")).repartition("window")
-         .write.mode("overwrite").partitionBy("window").parquet(f"{parts}/batch_id={batch_id}"))
-        stored = spark.read.schema("line string, n bigint, batch_id bigint, window bigint").parquet(parts)
-        added = stored.filter(F.col("batch_id") == batch_id)
-        seen = read_written(spark, lasts, "window bigint, batch_id bigint")
-        before = seen.filter(F.col("batch_id") < batch_id).agg(F.max("window")).first()[0] if seen else None
+        added = batch.groupBy(window, "line").agg(F.count(F.lit(1)).alias("n")).persist()
+        kept = read_written(spark, f"{base}/last-windows", schema)
+        before = kept.filter(F.col("batch_id") < batch_id).agg(F.max("window")).first()[0] if kept else None
         now = max((w for w in (before, added.agg(F.max("window")).first()[0]) if w is not None), default=None)
-        write_batch(spark.createDataFrame([(now,)], "window bigint"), lasts, batch_id)
+        # Of each batch, only what lies in the last window is read again.
+        write_batch(added.filter(F.col("window") == F.lit(now)), f"{base}/last-windows", batch_id)
+        held = spark.read.schema(schema).parquet(f"{base}/last-windows").filter(
+            (F.col("batch_id") <= batch_id) & F.col("window").isin([w for w in (before, now) if w is not None]))
+        if now == before:
+            held = held.join(added.select("line").distinct(), "line", "left_semi")
         # The departed window's lines come with 0, the present one's with their counts so far.
-        held = stored.filter((F.col("batch_id") <= batch_id) & F.col("window").isin([w for w in (before, now) if w]))
-        changed = held if now != before else held.join(added.select("line").distinct(), "line", "left_semi")
+        changed = held.drop("batch_id").unionByName(added.filter(F.col("window") < F.lit(now)))
         in_window = F.when(F.col("window") == F.lit(now), F.col("n")).otherwise(0)
-        counts.put(changed.unionByName(added.filter(F.col("window") != F.lit(now))).groupBy("line")
-                   .agg(F.sum(in_window).alias("n")), batch_id)
+        counts.put(changed.groupBy("line").agg(F.sum(in_window).alias("n")), batch_id)
+        added.unpersist()
 
     drain(text_stream(spark, root, max_files_per_trigger), checkpoint or f"{base}/checkpoint", foreach_batch=add)
     return counts.read()

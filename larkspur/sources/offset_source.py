@@ -4,10 +4,9 @@ Offsets are values of an increasing arrival column (such as ``seq``). Each
 micro-batch covers the offsets after the last committed one up to the newest
 present. The Parquet footers' statistics tell which row groups hold offsets in
 that range; row groups outside it are not read at all. Each input partition
-reads one row group and keeps the rows of its share of the offset range: a
-large row group is shared by several partitions, each keeping an equal-width
-slice of the row group's offsets, so no task converts more than about
-``rows_per_partition`` rows. A restart resumes after the
+reads one row group, once, in batches, and keeps the rows of the offset range. Paths may
+be local or name a shared file system (``hdfs://``, ``s3://``, ``gs://``), of which
+only the footers and those row groups are fetched. A restart resumes after the
 last committed offset, which Spark keeps in the query checkpoint.
 """
 
@@ -19,7 +18,13 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 SOURCE_NAME = "offset_table"
 
 
-class RowGroupSlice(InputPartition):
+def open_path(path: str):
+    """The file system that ``path`` names, and the path within it."""
+    from pyarrow import fs
+    return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
+
+
+class RowGroup(InputPartition):
     """One row group of a Parquet file, and the offset range (low, high] to keep."""
 
     def __init__(self, path: str, row_group: int, low: int, high: int):
@@ -34,26 +39,23 @@ class OffsetTableStreamReader(DataSourceStreamReader):
         self.schema = schema
         self.path = options["path"]
         self.column = options.get("offset_column", "seq")
-        self.rows_per_partition = int(options.get("rows_per_partition", "100000"))
 
     def _row_groups(self):
-        """(file, row group, min offset, max offset, rows) for every row group, from the footers."""
+        """(file, row group, min offset, max offset) for every row group, from the footers."""
         import pyarrow.dataset as ds
+        files, path = open_path(self.path)
         out = []
-        for fragment in ds.dataset(self.path, format="parquet").get_fragments():
+        for fragment in ds.dataset(path, format="parquet", filesystem=files).get_fragments():
             meta = fragment.metadata
             idx = meta.schema.names.index(self.column)
             for g in range(meta.num_row_groups):
                 stats = meta.row_group(g).column(idx).statistics
-                rows = meta.row_group(g).num_rows
-                if stats is not None and stats.has_min_max:
-                    out.append((fragment.path, g, stats.min, stats.max, rows))
-                else:
-                    out.append((fragment.path, g, None, None, rows))
+                known = stats is not None and stats.has_min_max
+                out.append((fragment.path, g, *((stats.min, stats.max) if known else (None, None))))
         return out
 
     def _bounds(self):
-        known = [(lo, hi) for _, _, lo, hi, _ in self._row_groups() if lo is not None]
+        known = [(lo, hi) for _, _, lo, hi in self._row_groups() if lo is not None]
         if not known:
             return None, None
         return min(lo for lo, _ in known), max(hi for _, hi in known)
@@ -70,36 +72,24 @@ class OffsetTableStreamReader(DataSourceStreamReader):
         low, high = int(start["offset"]), int(end["offset"])
         if high <= low:
             return []
-        out = []
-        for path, g, lo, hi, rows in self._row_groups():
-            if lo is None:
-                out.append(RowGroupSlice(path, g, low, high))
-                continue
-            a, b = max(low, lo - 1), min(high, hi)
-            if b <= a:
-                continue
-            k = max(1, min(-(-rows // self.rows_per_partition), b - a))
-            step = -(-(b - a) // k)
-            out += [RowGroupSlice(path, g, a + i * step, min(b, a + (i + 1) * step)) for i in range(k)]
-        return out
+        return [RowGroup(path, g, low, high) for path, g, lo, hi in self._row_groups()
+                if lo is None or lo <= high and hi > low]
 
-    def read(self, partition: RowGroupSlice):
+    def read(self, partition: RowGroup):
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
         names = [f.name for f in self.schema.fields]
-        table = pq.ParquetFile(partition.path).read_row_group(partition.row_group, columns=names)
-        c = table[self.column]
-        keep = pc.and_(pc.greater(c, partition.low), pc.less_equal(c, partition.high))
-        for batch in table.filter(keep).to_batches():
-            yield batch
+        with open_path(self.path)[0].open_input_file(partition.path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(row_groups=[partition.row_group], columns=names):
+                c = batch.column(self.column)
+                yield batch.filter(pc.and_(pc.greater(c, partition.low), pc.less_equal(c, partition.high)))
 
     def commit(self, end: dict) -> None:
         """Offsets up to ``end`` are committed in the query checkpoint; nothing to release."""
 
 
 class OffsetTableSource(DataSource):
-    """Options: ``path`` (Parquet file or folder), ``schema`` (DDL), ``offset_column``,
-    ``rows_per_partition``."""
+    """Options: ``path`` (Parquet file or folder), ``schema`` (DDL) and ``offset_column``."""
 
     @classmethod
     def name(cls) -> str:

@@ -21,7 +21,7 @@ from larkspur.operators.windows import window_bounds
 from larkspur.streaming.runner import drain, read_written, write_batch
 
 # Width of a block in units of ``seq``.
-BLOCK_WIDTH = 1 << 22
+BLOCK_WIDTH = 1 << 24
 
 # Declared, so that a batch without accepted readings reads as an empty table.
 READINGS = "seq bigint, sensor_id string, ts bigint, temperature double, batch_id bigint, block bigint"

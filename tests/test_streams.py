@@ -173,11 +173,11 @@ def test_line_counts_of_the_last_window_add_and_subtract(spark, data_root):
 
 def test_custom_source_reads_every_row_once(spark, data_root):
     df = small_readings(data_root)
-    expected = df.to_pandas()
-    for n_files, rows in ((1, 1000), (3, 100_000)):
-        root = spool(df, "sensor_readings", "seq", n_files)
-        got = streams.custom_source_readings(spark, root, rows_per_partition=rows)
-        assert_same_rows(got, expected)
+    root, out = spool(df, "sensor_readings", "seq", 3, stop=2), tempfile.mkdtemp(prefix="source-")
+    streams.custom_source_readings(spark, root, output=out)
+    spool(df, "sensor_readings", "seq", 3, root=root, start=2)
+    assert_same_rows(streams.custom_source_readings(spark, f"file://{root}", checkpoint=f"{out}/other"), df.to_pandas())
+    assert_same_rows(streams.custom_source_readings(spark, root, output=out), df.to_pandas())
 
 
 def test_jdbc_batch_append_is_idempotent(spark):
