@@ -4,17 +4,19 @@ A few rough rules each vote good, bad or nothing on a document. How often they
 agree shows how reliable each is: expectation-maximisation finds accuracies
 that explain the votes on the whole collection best, and with them the chance
 that a document is bad. These chances are the labels of a linear scorer over
-hashed character shapes and repetition, which also judges documents that no
+hashed character shapes, repetition and words of abuse, which also judges documents that no
 rule has an opinion on.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,25 @@ RULES = {
     "echoed": (0.20, 0.03),      # words that repeat the one before
     "bare": (0.10, 0.01),        # words without letter or digit
     "marked": (0.10, 0.02),      # words that end in the same sign twice
+    "insults": (0.002, 0.0002),  # words of abuse
+    "kinds": (1.5, 1.5),         # different words of abuse
+    "spread": (0.02, 0.001),     # sentences with abuse
 }
-# Hash buckets of character shapes, and of words by how often they occur.
+# Rules from here on look at content. A text may be bad in form or in content, and rules
+# of the one say nothing about the other.
+CONTENT = 6
+# Words that abuse people, in the languages of most web text.
+INSULTS = (
+    "arschloch", "asshole", "bastard", "bitch", "cabrón", "clown", "connard", "connasse", "cretin", "crétin",
+    "degenerate", "disgusting", "dumb", "dumbass", "dummkopf", "enculé", "estúpido", "filthy", "freak", "fuck", "fucking",
+    "garbage", "gilipollas", "hure", "idiot", "idiota", "idiote", "imbecile", "imbécil", "imbécile", "loser", "mierda",
+    "moron", "pathetic", "pendejo", "puta", "retard", "salaud", "salope", "schlampe", "scum", "scumbag", "shit", "slut",
+    "stupid", "subhuman", "trash", "vermin", "wanker", "whore", "wichser", "worthless",
+)
+_INSULT = r"\b(?:" + "|".join(INSULTS) + r")s?\b"
+# Hash buckets of character shapes, and of words by how often they occur; last come the shares of the content rules.
 SHAPES, REPEATS = 1 << 10, 16
-FEATURES = SHAPES + REPEATS
+FEATURES = SHAPES + REPEATS + len(RULES) - CONTENT
 # Documents that the scorer is fitted on; votes are counted over all documents.
 SAMPLE = 5000
 # A document is rejected when it is bad with at least this chance.
@@ -74,6 +91,14 @@ def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shares[:, 3] = _per_text(echoed, begins) / n_words
     shares[:, 4] = _per_text(solid[ends] == solid[starts], begins) / n_words
     shares[:, 5] = _per_text(marked, begins) / n_words
+    abusive = pc.fill_null(pc.match_substring_regex(texts, _INSULT, ignore_case=True), False)
+    for i in np.flatnonzero(abusive.to_numpy(zero_copy_only=False)).tolist():
+        text = texts[i].as_py().lower()
+        insults, sentences = re.findall(_INSULT, text), re.split(r"[.!?\n]+", text)
+        if len(insults) < 2:  # a single word may be a quotation, or meant as it says
+            continue
+        shares[i, CONTENT:] = (len(insults) / n_words[i], len(set(insults)),
+                               sum(bool(re.search(_INSULT, s)) for s in sentences) / len(sentences))
 
     # Runs of four kinds; symbols and punctuation count as themselves.
     shape = np.where(kinds >= POINT, codes, kinds).astype(np.uint64)
@@ -89,7 +114,8 @@ def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             counts = np.unique(three[c:d - 2], return_counts=True)[1]
             shares[i, 2] = 1 - len(counts) / (d - c - 2)
             often = np.minimum(np.log2(counts).astype(np.int64), REPEATS - 1)
-            features[i, SHAPES:] = np.bincount(often, weights=counts, minlength=REPEATS) / (d - c - 2)
+            features[i, SHAPES:SHAPES + REPEATS] = np.bincount(often, weights=counts, minlength=REPEATS) / (d - c - 2)
+    features[:, SHAPES + REPEATS:] = np.minimum(shares[:, CONTENT:] / [bad for bad, _ in RULES.values()][CONTENT:], 1)
     return shares, np.sqrt(features)
 
 
@@ -175,10 +201,13 @@ def train_quality_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return None
     codes = np.array([r.pattern for r in found])
     patterns = codes[:, None] // 3 ** np.arange(len(RULES)) % 3
-    chances = dict(zip(codes.tolist(), fit_accuracies(patterns, np.array([r.n for r in found])).tolist()))
+    counts = np.array([r.n for r in found])
+    fine = np.prod([1 - fit_accuracies(p, counts) for p in (patterns[:, :CONTENT], patterns[:, CONTENT:])], axis=0)
+    chances = dict(zip(codes.tolist(), (1 - fine).tolist()))
     chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(sample).distinct()
     picked = rows.join(F.broadcast(chosen), "doc_id", "left_semi")  # ``sample`` ids at most
-    got = map_batches(picked.select("text"), _examples, "pattern long, features binary").collect()
+    # Where ids repeat, more rows have them; no more than ``sample`` come to the driver.
+    got = map_batches(picked.select("text").limit(sample), _examples, "pattern long, features binary").collect()
     features = np.array([np.frombuffer(r.features, np.float16) for r in got], np.float32).reshape(-1, FEATURES)
     weights = (fit_scorer(features, np.array([chances[r.pattern] for r in got])) if got
                else np.zeros(FEATURES + 1))

@@ -186,6 +186,16 @@ def test_exact_duplicates_keep_the_largest_id(spark, docs):
     assert kept.columns == docs.columns and kept.count() == len({t or "" for _, t in ODD})
 
 
+def test_quality_drops_abuse_and_keeps_a_single_mention(spark):
+    # Made up for the test.
+    rows = [(k, prose(200, k)) for k in range(300)]
+    abuse = [(1000 + k, prose(60, k) + " You stupid clown, you worthless idiot. " + prose(60, k)) for k in range(30)]
+    mention = [(2000, prose(100, 1) + " The clown waved. " + prose(100, 2))]
+    table = spark.createDataFrame(rows + abuse + mention, "doc_id long, text string")
+    kept = {r.doc_id for r in quality.good_documents(table).collect()}
+    assert kept == {i for i, _ in rows + mention}
+
+
 def test_quality_keeps_prose_and_drops_noise(spark, docs):
     good = [(i, prose(150, i)) for i in range(200)]
     bad = [(500 + i, " ".join(f"{w}###" for w in prose(80, i).split())) for i in range(15)]
