@@ -5,7 +5,7 @@ Log records may be shipped twice; records with the same action_id count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.session import work_dir
@@ -166,3 +166,35 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return pairs.join(of("a"), "product_a").join(of("b"), "product_b").select(
         "product_a", "product_b", "together", "baskets_a", "baskets_b",
         (F.col("together") * total / (F.col("baskets_a") * F.col("baskets_b"))).alias("lift"))
+
+
+# --- visitors who come back -----------------------------------------------------------------
+
+VISITOR_RETENTION_SQL = r"""
+WITH visits AS (
+  SELECT DISTINCT user_id, try_cast(visit_date AS DATE) AS day FROM user_visit_action
+  WHERE user_id IS NOT NULL AND regexp_full_match(visit_date, '\d{4}-\d{2}-\d{2}') AND try_cast(visit_date AS DATE) IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS first_day FROM visits GROUP BY user_id),
+cohorts AS (SELECT first_day, count(*) AS cohort FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS returned, any_value(cohort) AS cohort,
+       count(*) / any_value(cohort) AS rate
+FROM visits JOIN firsts USING (user_id) JOIN cohorts USING (first_day) GROUP BY ALL
+"""
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen on a day, how many were back each number of days later.
+
+    A user's days are reduced to a set before they are gathered, so a busy user's
+    list is as long as the number of days. Rows without a user or a usable date are ignored.
+    """
+    text = F.when(F.col("visit_date").rlike(r"\A\d{4}-\d{2}-\d{2}\z"), F.col("visit_date"))
+    visits = read_table(spark, root, "user_visit_action").select("user_id", text.try_cast("date").alias("day"))
+    users = (visits.filter("user_id is not null and day is not null").groupBy("user_id")
+             .agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days")))
+    returned = (users.select("first_day", F.explode("days").alias("day"))
+                .groupBy("first_day", F.datediff("day", "first_day").alias("days_later"))
+                .agg(F.count(F.lit(1)).alias("returned")))
+    # Every user counts on the first day itself, so that day's number is the cohort.
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("returned"))).over(Window.partitionBy("first_day"))
+    return returned.withColumn("cohort", cohort).withColumn("rate", F.col("returned") / F.col("cohort"))

@@ -14,6 +14,7 @@ from test_streams import arrow_table, spool
 CASES = [
     (visitors.user_interest_profile, visitors.USER_INTEREST_PROFILE_SQL),
     (visitors.products_bought_together, visitors.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
     (orders.expired_unpaid_orders, oracle_sql.EXPIRED_UNPAID_ORDERS_SQL),
     (orders.daily_channel_settlement, oracle_sql.DAILY_CHANNEL_SETTLEMENT_SQL),
 ]
@@ -29,6 +30,14 @@ def test_job_equals_its_sql(spark, data_root, job, sql):
         assert_same_rows(job(spark, root), con.execute(sql).df())
 
 
+def test_retention_of_unusable_dates_and_repeated_rows(spark, tmp_path):
+    visits = [(1, "2024-03-01"), (1, "2024-03-01"), (1, "2024-03-04"), (2, "2024-03-01"), (3, "2024-03-04"),
+              (3, "2024-02-30"), (4, "2024-3-1"), (5, None), (None, "2024-03-01")]
+    spark.createDataFrame(visits, "user_id long, visit_date string").write.parquet(f"{tmp_path}/user_visit_action.parquet")
+    got = {(str(r.first_day), r.days_later, r.returned, r.cohort, r.rate) for r in visitors.visitor_retention(spark, str(tmp_path)).collect()}
+    assert got == {("2024-03-01", 0, 2, 2, 1.0), ("2024-03-01", 3, 1, 2, 0.5), ("2024-03-04", 0, 1, 1, 1.0)}
+
+
 def days(root):
     a = brute.load(root, "user_visit_action")
     out = a.groupby("visit_date").agg(actions=("action_id", "nunique"), sessions=("session_id", "nunique"),
