@@ -44,8 +44,8 @@ BYTE = "(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 FEATURES = ["kind_no", "length", "digits", "capitals", "signs", "groups", "hexadecimal", "after_letter",
             "after_sign", "before_letter", "telling", "near_digits"]
-# Proposals that the trees are fitted on, and how sure additions must be on unseen ones.
-SAMPLE, PRECISION = 20_000, 0.95
+# How sure additions must be on proposals that the trees have not seen.
+PRECISION = 0.95
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -109,20 +109,23 @@ def _chance(model: GBTClassificationModel, found: DataFrame) -> DataFrame:
     return model.transform(_with_features(found)).withColumn("chance", vector_to_array("probability")[1])
 
 
-def train_selector(found: DataFrame, sample: int = SAMPLE,
-                   precision: float = PRECISION) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees fitted to up to ``sample`` proposals, and the lowest threshold at
-    which they are right often enough on as many others; none where these do not
-    exist or proposals are all valid or all not."""
-    mark = F.xxhash64("row", "kind", "start")
-    labelled = found.withColumn("label", F.col("valid").cast("double")).withColumn("part", F.pmod(mark, F.lit(4)))
-    picked = checkpoint(labelled.orderBy(mark, "row", "kind", "start").limit(2 * sample))
-    seen, unseen = picked.filter("part > 0"), picked.filter("part = 0")
+def train_selector(found: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, float] | None:
+    """Boosted trees fitted to three quarters of all proposals, and the lowest threshold at
+    which they are right often enough on the others; none where these do not
+    exist or proposals are all valid or all not.
+
+    Proposals with equal features are one row, weighted by their number, so that
+    training costs what they differ in.
+    """
+    unseen = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(4)) == 0
+    alike = checkpoint(found.groupBy(unseen.alias("unseen"), F.col("valid").cast("double").alias("label"), *FEATURES)
+                       .agg(F.count(F.lit(1)).cast("double").alias("n")).orderBy("label", *FEATURES))
+    seen, unseen = alike.filter("not unseen"), alike.filter("unseen")
     if seen.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=1).fit(_with_features(seen))
+    model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=1, weightCol="n").fit(_with_features(seen))
     by_chance = (_chance(model, unseen).groupBy(F.floor(F.col("chance") * 100).alias("percent"))
-                 .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect())
+                 .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect())
     threshold, right, n = None, 0.0, 0
     for r in sorted(by_chance, key=lambda r: -r.percent):
         right, n = right + r.right, n + r.n

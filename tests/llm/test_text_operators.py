@@ -266,6 +266,16 @@ def test_personal_data_is_found_by_position_and_hidden(spark, docs):
     assert pii.find_personal_data(docs).count() == len(ODD)
 
 
+def test_all_proposals_train_the_selector(spark):
+    # Made-up proposals, of which only those with the greatest hashes are valid.
+    rows = spark.range(60_000).selectExpr("id as row", "'secret' as kind", "0L as start")
+    rows = rows.withColumn("valid", F.xxhash64("row", "kind", "start") > 1 << 62)
+    found = rows.select("*", *(F.col("valid").cast("int").alias(name) for name in pii.FEATURES))
+    model, threshold = pii.train_selector(found)
+    assert threshold >= 0.5 and pii.select_spans(found.withColumn("end", F.lit(20)).drop("kind_no").withColumn(
+        "kind_no", F.col("valid").cast("int")), (model, threshold)).count() == found.filter("valid").count()
+
+
 def test_language_of_unseen_texts(spark, docs):
     sounds = {"aa": "kala tasa mata nala", "bb": "shtrum grolk vreshk", "cc": "ειναι και στο απο"}
     rng = np.random.default_rng(5)
