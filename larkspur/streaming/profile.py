@@ -2,8 +2,8 @@
 
 A sensor has a value state (its reading with the greatest seq), a list state (all its
 temperatures), a map state (readings per whole degree) and a running reduction in a
-second value state. New temperatures are appended to the list, whose length stands in
-the reduction, so a batch costs as much as its own readings.
+second value state. New temperatures are appended to the list in blocks, as doubles in a
+row; its length stands in the reduction, so a batch costs as much as its own readings.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from larkspur.session import ship_package
+from larkspur.streaming.packed import pack, unpack
 
 PROFILE = ("sensor_id string, readings bigint, last_temperature double, last_ts bigint, list_length bigint, "
            "degree_counts array<struct<degree: bigint, n: bigint>>, sum_temperature double, max_temperature double, "
@@ -25,39 +25,41 @@ PROFILE = ("sensor_id string, readings bigint, last_temperature double, last_ts
 class SensorProfileProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "seq long, ts long, temperature double")
-        self.temperatures = handle.getListState("temperatures", "temperature double")
+        self.temperatures = handle.getListState("temperatures", "block binary")
         self.degrees = handle.getMapState("degrees", "degree long", "n long")
         self.reduced = handle.getValueState("reduced", "readings long, length long, total double, top double, low double")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        readings, length, total, top, low = self.reduced.get() if self.reduced.exists() else (0, 0, None, None, None)
-        last = self.last.get() if self.last.exists() else None
-        for batch in rows:
+        readings, length, total, top, low = self.reduced.get() or (0, 0, None, None, None)
+        last = self.last.get()
+        counts = {degree: n for (degree,), (n,) in self.degrees.iterator()} if length else {}
+        changed = set()
+        for batch in map(unpack, rows):
             readings += len(batch)
-            usable = batch[np.isfinite(batch["temperature"].astype(float))]
-            if usable.empty:
+            usable = batch[np.isfinite(batch["temperature"])]
+            if not len(usable):
                 continue
             temperature = usable["temperature"]
-            self.temperatures.appendList([(t,) for t in temperature.tolist()])
+            self.temperatures.appendValue((temperature.tobytes(),))
             length, total = length + len(usable), (total or 0.0) + float(temperature.sum())
             top = float(temperature.max() if top is None else max(top, temperature.max()))
             low = float(temperature.min() if low is None else min(low, temperature.min()))
-            newest = usable.loc[usable["seq"].idxmax()]
+            newest = usable[usable["seq"].argmax()]
             if last is None or newest["seq"] > last[0]:
-                ts = None if pd.isna(newest["ts"]) else int(newest["ts"])
-                last = int(newest["seq"]), ts, float(newest["temperature"])
-            for degree, n in np.floor(temperature).astype(int).value_counts().items():
-                old = self.degrees.getValue((degree,))
-                self.degrees.updateValue((degree,), (int(n) + (old[0] if old else 0),))
+                last = int(newest["seq"]), int(newest["ts"]) if newest["timed"] else None, float(newest["temperature"])
+            for degree, n in zip(*(x.tolist() for x in np.unique(np.floor(temperature).astype(int), return_counts=True))):
+                counts[degree] = counts.get(degree, 0) + n
+                changed.add(degree)
+        for degree in changed:
+            self.degrees.updateValue((degree,), (counts[degree],))
         self.reduced.update((readings, length, total, top, low))
         if last:
             self.last.update(last)
-        counts = sorted((degree, n) for (degree,), (n,) in self.degrees.iterator())
         _, ts, temperature = last or (None, None, None)
         yield pd.DataFrame({
             "sensor_id": [key[0]], "readings": [readings], "last_temperature": pd.Series([temperature], dtype=float),
             "last_ts": pd.Series([ts], dtype="Int64"), "list_length": [length],
-            "degree_counts": [[{"degree": d, "n": n} for d, n in counts]],
+            "degree_counts": [[{"degree": d, "n": n} for d, n in sorted(counts.items())]],
             **{c: pd.Series([x], dtype=float) for c, x in (("sum_temperature", total), ("max_temperature", top),
                                                            ("min_temperature", low))}})
 
@@ -71,6 +73,5 @@ def sensor_profiles_stream(readings: DataFrame) -> DataFrame:
     ``readings`` counts all rows; all else covers those with a temperature that is
     neither null, NaN nor infinite. Without any, the list is empty and values are null.
     """
-    ship_package(readings.sparkSession)
-    return readings.groupBy("sensor_id").transformWithStateInPandas(
+    return pack(readings).groupBy("sensor_id").transformWithStateInPandas(
         SensorProfileProcessor(), PROFILE, "Update", "None")

@@ -12,6 +12,7 @@ from helpers import data_sets, assert_same_rows
 from larkspur.plans import orders, sales, sensors, streams, users
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
+from larkspur.streaming import packed
 
 
 def spool(table: pa.Table, name: str, order: str, n_files: int, root: str | None = None,
@@ -241,6 +242,16 @@ def test_state_profile_goes_on_from_stored_state(spark):
         ("b", 1, None, None, 0, [], None, None, None)]
 
 
+def test_readings_reach_keyed_state_packed(spark):
+    readings = spark.range(3000).selectExpr("id as seq", "if(id % 3 = 0, null, id) as ts", "id / 2 as temperature",
+                                            "if(id < 2900, 'a', null) as sensor_id").coalesce(1)
+    rows = packed.pack(readings).toPandas()
+    assert len(rows) == 13 and rows["sensor_id"].isna().sum() == 1
+    got = packed.unpack(rows)
+    assert got["seq"].tolist() == list(range(3000)) and got["temperature"].tolist() == [k / 2 for k in range(3000)]
+    assert got["timed"].tolist() == [k % 3 > 0 for k in range(3000)]
+
+
 def test_jobs_can_be_called_again(spark, data_root):
     source, out = data_sets(data_root)[0], tempfile.mkdtemp(prefix="again-")
     for _ in range(2):
