@@ -12,7 +12,7 @@ from helpers import data_sets, assert_same_rows
 from larkspur.plans import orders, sales, sensors, streams, users
 from larkspur.sinks.keyvalue import TableStore
 from larkspur.sinks.merge import MergeLog
-from larkspur.streaming import packed
+from larkspur.streaming import ordered, packed
 
 
 def spool(table: pa.Table, name: str, order: str, n_files: int, root: str | None = None,
@@ -225,6 +225,17 @@ def test_alerts_of_late_files_and_restarts(spark, data_root):
     assert_same_rows(rises, brute.rising_alerts(df.to_pandas()))
 
 
+def test_alerts_of_readings_that_arrive_in_many_parts(spark, data_root, monkeypatch):
+    for name, size in (("ARRIVED", 300), ("LEAVING", 5), ("STEPS", 7)):
+        monkeypatch.setattr(ordered, name, size)
+    df = small_readings(data_root)
+    root = spool(df, "sensor_readings", "seq", 2, mixed=True)
+    jumps = streams.sensor_jump_alert_stream(spark, root, max_files_per_trigger=1, block_width=50_000)
+    assert_same_rows(jumps, brute.sensor_jump_alert(data_sets(data_root)[0]))
+    assert_same_rows(streams.sensor_rising_alert(spark, root, max_files_per_trigger=1, block_width=50_000),
+                     brute.rising_alerts(df.to_pandas()))
+
+
 def test_state_profile_goes_on_from_stored_state(spark):
     nan, inf, out = float("nan"), float("inf"), tempfile.mkdtemp(prefix="profile-")
     rows = [(5, "a", 50, 20.5), (9, "a", None, -0.5), (7, "a", 70, 20.0), (8, "b", 1, None), (6, "a", 60, nan),
