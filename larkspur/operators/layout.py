@@ -12,6 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows that ``gather`` gives a task.
+ROWS_PER_TASK = 1 << 20
+
 
 def bucket_of(col: str | Column, n_buckets: int) -> Column:
     """Non-negative bucket number ``col mod n_buckets``."""
@@ -45,6 +48,13 @@ def resize(df: DataFrame, n: int, shuffle: bool) -> DataFrame:
     return df.repartition(n) if shuffle else df.coalesce(n)
 
 
+def gather(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Bring the ``n_rows`` rows of ``df`` together by ``keys``, in as many tasks as they need:
+    one that groups its rows next takes no more memory when there are more of them."""
+    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+    return df.repartition(n_tasks, *keys)
+
+
 def hash_partition(df: DataFrame, n: int, key: str, column: str = "p") -> DataFrame:
     """Number ``n`` partitions by the hash of ``key``, so that equal keys share one, as ``column``."""
     return df.withColumn(column, F.pmod(F.hash(F.col(key)), F.lit(n)).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import double_text
 from larkspur.operators import aggregates as agg
-from larkspur.operators.layout import bucket_arrays_max_sum, bucket_of, bucket_select, checkpoint, resize
+from larkspur.operators.layout import bucket_arrays_max_sum, bucket_of, bucket_select, checkpoint, gather, resize
 from larkspur.operators.lateness import label_lateness
 from larkspur.operators.ranking import top_n, with_position
 from larkspur.operators.running import DEFAULT_CHUNK_WIDTH, chunk_of, previous_value, running
@@ -124,8 +124,8 @@ def bucket_arrays_max_sum_readings(spark: SparkSession, root: str, n_buckets: in
 
 def distinct_readings(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct (sensor_id, ts, temperature), null equal to null."""
-    df = readings(spark, root)
-    return (df.groupBy("sensor_id", "ts", "temperature")
+    df, reading = readings(spark, root), ("sensor_id", "ts", "temperature")
+    return (gather(df, df.count(), *reading).groupBy(*reading)
             .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
             .select("first_seq", "sensor_id", "ts", "temperature", "copies"))
 

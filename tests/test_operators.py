@@ -7,7 +7,7 @@ from larkspur.functions.numbers import double_text
 from larkspur.functions.orders import parse_order_lines
 from larkspur.functions.text import split_keep_inner, split_non_empty
 from larkspur.operators import aggregates as agg
-from larkspur.operators import sets
+from larkspur.operators import layout, sets
 from larkspur.operators.alerts import rising_alerts
 from larkspur.operators.joins import cogroup_lists, join
 from larkspur.operators.lateness import label_lateness
@@ -187,3 +187,9 @@ def test_sum_and_count_per_key(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("a", 3), (None, 4)], "k string, v long")
     assert {r.k: r.total for r in agg.sum_per_key(df, "k", "v").collect()} == {"a": 6, "b": 1, None: 4}
     assert {r.k: r.n for r in agg.count_by(df, "k").collect()} == {"a": 3, "b": 1, None: 1}
+
+
+def test_gathered_rows_take_more_tasks_when_there_are_more(spark):
+    rows = spark.range(100).selectExpr("id % 7 as k")
+    assert layout.gather(rows, 50 * layout.ROWS_PER_TASK, "k").rdd.getNumPartitions() == 50
+    assert layout.gather(rows, 100, "k").groupBy("k").count().count() == 7
