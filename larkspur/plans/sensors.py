@@ -276,13 +276,12 @@ def timer_fires(df: DataFrame, delay: int = 60) -> DataFrame:
     """Timers at ts + delay per sensor (equal ones merged) that the final watermark,
     the greatest ts, has reached."""
     rows = df.filter(F.col("ts").isNotNull())
-    timers = rows.groupBy("sensor_id", (F.col("ts") + F.lit(delay)).alias("fire_at")).agg(
-        F.count(F.lit(1)).alias("n_registrations"))
     # The final watermark is one scalar, read once and applied as a literal filter.
-    wm = rows.agg(F.max("ts")).first()[0]
-    if wm is None:
-        return timers.limit(0)
-    return timers.filter(F.col("fire_at") <= F.lit(wm))
+    wm, n = rows.agg(F.max("ts"), F.count(F.lit(1))).first()
+    timers = rows.select("sensor_id", (F.col("ts") + F.lit(delay)).alias("fire_at"))
+    timers = timers.filter(F.col("fire_at") <= F.lit(wm).cast("long"))
+    return gather(timers, n, "sensor_id", "fire_at").groupBy("sensor_id", "fire_at").agg(
+        F.count(F.lit(1)).alias("n_registrations"))
 
 
 def sensor_timer_fires(spark: SparkSession, root: str) -> DataFrame:
