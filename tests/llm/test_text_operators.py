@@ -246,6 +246,16 @@ def test_every_two_lines_of_a_bucket_are_compared(spark, monkeypatch):
     assert kept == set(of)
 
 
+def test_unlike_lines_of_a_bucket_are_told_apart_by_their_marks(spark):
+    line, other = prose(60, 3), prose(60, 4)
+    rows = [(1, line), (2, line[:-9] + "changed."), (3, other), (4, other + " more"), (5, "a" * 500), (6, "short")]
+    texts = spark.createDataFrame(rows, "id long, line string")
+    marks = line_dedup._marks(line_dedup._sets(texts))
+    apart = texts.select(F.lit(1).alias("band"), "id", F.col("id").alias("part"), F.lit(6).alias("n"))
+    pairs = line_dedup._pairs_between_parts(apart, marks, 0.8)
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2), (3, 4)}
+
+
 PERSONAL = "Write to é.jo.x_1@mail.example.com, a@b.c_d@e.org or call +49 (170) 555-0199. " \
            "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; host 10.0.0.255, not 10.0.0.256 or 1.2.3."
 
