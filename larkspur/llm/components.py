@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import importlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,12 +67,22 @@ def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield stars()
 
 
+def _found_flat(batches: Iterator[pa.RecordBatch], module: str, name: str, *args) -> Iterator[pa.RecordBatch]:
+    yield from _flatten(getattr(importlib.import_module(module), name)(batches, *args))
+
+
 def flat_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Links ``a``, ``b`` that connect the same nodes as ``links`` (no nulls), already
     contracted by each task. What is left for ``connected_components`` is to join the tasks' stars."""
     return map_batches(links.select(a, b), _flatten, "a long, b long")
 
 
+def found_links(rows: DataFrame, function: Callable, *args) -> DataFrame:
+    """``flat_links`` of the links that ``function(batches, *args)``, a top-level function, finds in
+    ``rows``. One Python worker does both, so a task holds no second one."""
+    return map_batches(rows, _found_flat, "a long, b long", function.__module__, function.__name__, *args)
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Per node of ``links``: ``node`` and ``component``, the least node it is connected with.
 

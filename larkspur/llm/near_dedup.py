@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.components import connected_components, flat_links
+from larkspur.llm.components import connected_components, found_links
 from larkspur.llm.shingles import shingle_sets
 from larkspur.llm.workers import map_batches, numbered_rows, runs, slices
 from larkspur.session import work_dir
@@ -202,9 +202,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     # other side grows with the collection and is no broadcast.
     members = (banded.join(spark.read.parquet(f"{folder}/buckets").hint("merge"), "band")
                .join(signed.select("doc_id", "signature").hint("merge"), "doc_id"))
-    loose = map_batches(tiled(members, "band", "n").select("doc_id", "tile", "signature"), _loose_links,
-                        "a long, b long", similarity)
-    groups = connected_components(flat_links(loose)).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    loose = found_links(tiled(members, "band", "n").select("doc_id", "tile", "signature"), _loose_links, similarity)
+    groups = connected_components(loose).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     groups.join(signed.select("doc_id", "signature", "n_shingles"), "doc_id").write.parquet(f"{folder}/groups")
     grouped = spark.read.parquet(f"{folder}/groups")
     # Long texts count for several, so that a block's sets fit in memory.
@@ -212,9 +211,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
     grouped = grouped.drop("n_shingles").join(sizes, "group")
     sets = map_batches(rows.join(grouped.hint("merge"), "doc_id"), _sets,
                        "doc_id long, group long, n double, signature binary, shingles binary")
-    links = map_batches(tiled(sets, "group", "n").select("doc_id", "tile", "signature", "shingles"), _exact_links,
-                        "a long, b long", similarity)
-    components = connected_components(flat_links(links)).select(F.col("node").alias("first"), "component")
+    links = found_links(tiled(sets, "group", "n").select("doc_id", "tile", "signature", "shingles"), _exact_links, similarity)
+    components = connected_components(links).select(F.col("node").alias("first"), "component")
 
     known = per_set.join(components, "first", "left").select("digest", F.coalesce("component", "first").alias("of"))
     return (signed.select("doc_id", "n_shingles", "digest").join(known, "digest", "left")
