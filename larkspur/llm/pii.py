@@ -5,7 +5,7 @@ checkable format (e-mail and IP addresses, card numbers with their check digit,
 international phone numbers) are certain and always reported. The same checks,
 and tell-tale words before looser spans, label the proposals; boosted trees
 learn from format and context what such spans look like and judge the rest: a
-threshold, set on proposals they have not seen, decides which are added.
+threshold, set on judgements of proposals not seen in training, decides which are added.
 
 All of it is built-in Spark functions and Spark's own tree learner.
 """
@@ -110,28 +110,30 @@ def _chance(model: GBTClassificationModel, found: DataFrame) -> DataFrame:
 
 
 def train_selector(found: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees fitted to three quarters of all proposals, and the lowest threshold at
-    which they are right often enough on the others; none where these do not
-    exist or proposals are all valid or all not.
+    """Boosted trees fitted to all proposals, and the lowest threshold at which trees are right
+    often enough on proposals they have not seen; none where there is no such threshold, or
+    proposals are all valid or all not.
 
+    For the threshold, each half of the proposals is judged by trees fitted to the other.
     Proposals with equal features are one row, weighted by their number, so that
     training costs what they differ in.
     """
-    unseen = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(4)) == 0
-    alike = checkpoint(found.groupBy(unseen.alias("unseen"), F.col("valid").cast("double").alias("label"), *FEATURES)
+    half = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(2))
+    alike = checkpoint(found.groupBy(half.alias("half"), F.col("valid").cast("double").alias("label"), *FEATURES)
                        .agg(F.count(F.lit(1)).cast("double").alias("n")).orderBy("label", *FEATURES))
-    seen, unseen = alike.filter("not unseen"), alike.filter("unseen")
-    if seen.select("label").distinct().count() < 2:
+    if alike.select("half", "label").distinct().count() < 4:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=1, weightCol="n").fit(_with_features(seen))
-    by_chance = (_chance(model, unseen).groupBy(F.floor(F.col("chance") * 100).alias("percent"))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=1, weightCol="n")
+    judged = [_chance(trees.fit(_with_features(alike.filter(F.col("half") != k))), alike.filter(F.col("half") == k))
+              for k in range(2)]
+    by_chance = (judged[0].unionByName(judged[1]).groupBy(F.floor(F.col("chance") * 100).alias("percent"))
                  .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect())
     threshold, right, n = None, 0.0, 0
     for r in sorted(by_chance, key=lambda r: -r.percent):
         right, n = right + r.right, n + r.n
         if right >= precision * n and r.percent >= 50:
             threshold = r.percent / 100
-    return None if threshold is None else (model, threshold)
+    return None if threshold is None else (trees.fit(_with_features(alike)), threshold)
 
 
 def select_spans(found: DataFrame, selector: tuple[GBTClassificationModel, float] | None) -> DataFrame:

@@ -286,6 +286,17 @@ def test_all_proposals_train_the_selector(spark):
         "kind_no", F.col("valid").cast("int")), (model, threshold)).count() == found.filter("valid").count()
 
 
+def test_no_proposal_is_held_back_from_the_trees(spark):
+    # Made-up proposals. One feature marks most valid ones; another marks some, all in one quarter by hash.
+    rare = F.col("valid") & (F.pmod(F.xxhash64("row", "kind", "start"), F.lit(4)) == 0) & (F.col("row") % 7 == 0)
+    rows = (spark.range(8_000).selectExpr("id as row", "'secret' as kind", "0L as start", "id % 10 > 4 as valid")
+            .withColumn("rare", rare))
+    own = {pii.FEATURES[0]: F.col("rare").cast("int"), pii.FEATURES[1]: (F.col("valid") & ~F.col("rare")).cast("int")}
+    found = rows.select("*", *(own.get(name, F.lit(0)).alias(name) for name in pii.FEATURES))
+    model, _ = pii.train_selector(found)
+    assert pii._chance(model, found).filter("valid != (chance > 0.5)").count() == 0
+
+
 def test_language_of_unseen_texts(spark, docs):
     sounds = {"aa": "kala tasa mata nala", "bb": "shtrum grolk vreshk", "cc": "ειναι και στο απο"}
     rng = np.random.default_rng(5)
