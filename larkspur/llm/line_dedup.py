@@ -4,7 +4,9 @@ A line is the set of its character shingles: the twelve characters from each
 position on, in small letters. The least values of many hash
 functions over them are ordinary ``min`` aggregates, so signatures cost one
 grouping. Lines that agree in a band of values meet in a bucket and are compared
-with the bucket's first line, and then every two that this has not connected.
+with one line of it, and then every two that this has not connected. Each bucket draws
+a line of its own, so near copies, which share many buckets, are compared with
+several lines and soon connected, and few pairs are left to list.
 Bits that differ show most pairs to be too unlike; the others are compared on their full sets. Connected lines are one, and its first occurrence is kept.
 Everything is built-in DataFrame functions.
 """
@@ -26,7 +28,7 @@ SHINGLE_CHARS = 12
 # Lines with a similarity of 0.8 share no band with a chance of 0.02 %, of 0.9 with one in ten million.
 BANDS, ROWS = 12, 3
 # Shingles that a row holds while a line is signed.
-STRIDE = 4
+STRIDE = 16
 HASHES = [f"h{i}" for i in range(STRIDE)]
 # Words of 64 bits in the marks by which most pairs are told apart without their sets.
 MARKS = 32
@@ -71,10 +73,10 @@ def _bands(lines: DataFrame) -> DataFrame:
 
 
 def _members(banded: DataFrame) -> DataFrame:
-    """The lines of buckets that hold several: band, id, and the bucket's least id as ``first``."""
-    bucket = Window.partitionBy("band")
-    return (banded.select("band", "id", F.min("id").over(bucket).alias("first"), F.max("id").over(bucket).alias("last"))
-            .filter("first < last").drop("last"))
+    """The lines of buckets that hold several: band, id, and as ``drawn`` the id closest to the bucket's own key."""
+    bucket, distance = Window.partitionBy("band"), F.col("id").bitwiseXOR(F.col("band"))
+    return (banded.select("band", "id", F.min(distance).over(bucket).alias("low"), F.max(distance).over(bucket).alias("high"))
+            .filter("low < high").select("band", "id", F.col("low").bitwiseXOR(F.col("band")).alias("drawn")))
 
 
 def _texts(lines: DataFrame, met: DataFrame) -> DataFrame:
@@ -164,8 +166,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     texts = written(_texts(lines, written(members.select("id").distinct(), "met")), "texts")
     marks = written(_marks(_sets(texts)), "marks")
 
-    pairs = members.filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    pairs = pairs.join(_side(marks, "a"), "a").join(_side(marks, "b"), "b").filter(_may_be_similar(similarity))
+    pairs = (members.filter("id != drawn")
+             .select(F.least("id", "drawn").alias("a"), F.greatest("id", "drawn").alias("other")).distinct())
+    pairs = pairs.join(_side(marks, "a"), "a").join(
+        _side(marks, "b"), [F.col("other") == F.col("b"), _may_be_similar(similarity)])
     links = written(_confirmed(written(pairs.select("a", "b"), "pairs"), texts, similarity), "links")
     apart = written(_apart(members, connected_components(links)), "apart")
     pairs = written(_pairs_between_parts(apart, marks, similarity), "more-pairs")

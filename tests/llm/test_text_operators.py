@@ -246,6 +246,18 @@ def test_every_two_lines_of_a_bucket_are_compared(spark, monkeypatch):
     assert kept == set(of)
 
 
+def test_near_copies_are_compared_with_several_lines(spark):
+    copies = [prose(60, 2)[:-1] + f" {i}." for i in range(40)]
+    lines = spark.createDataFrame(list(enumerate(copies)), "id long, line string")
+    members = line_dedup._members(line_dedup._bands(lines)).collect()
+    of = {m.band: set() for m in members}
+    for m in members:
+        of[m.band].add((m.id, m.drawn))
+    assert all(len({drawn for _, drawn in rows}) == 1 and (drawn, drawn) in rows
+               for rows in of.values() for _, drawn in rows)
+    assert len({m.drawn for m in members}) > 3
+
+
 def test_unlike_lines_of_a_bucket_are_told_apart_by_their_marks(spark):
     line, other = prose(60, 3), prose(60, 4)
     rows = [(1, line), (2, line[:-9] + "changed."), (3, other), (4, other + " more"), (5, "a" * 500), (6, "short")]
