@@ -22,17 +22,15 @@ def label_lateness(df: DataFrame, seq: str, ts: str, size: int, disorder: int, l
 
     Rows with a null ``ts`` must be removed first. A row is too late iff an
     earlier row exists and wm >= window_end + lateness. ``prior`` is the
-    greatest ts of earlier rows that are not in ``df``.
+    greatest ts of all rows in earlier chunks, where the caller knows it;
+    null where there are none.
     """
     with_max = running(df, [], [seq], chunk_of(seq, chunk_width), F.col(ts), "max", "_prev_max",
-                       include_current=False)
-    prev = F.col("_prev_max")
-    if prior is not None:
-        prev = F.greatest(prev, prior)
+                       include_current=False, before=prior)
     start = tumbling_start(F.col(ts), size)
     return (with_max
             .withColumn("window_start", start)
             .withColumn("window_end", start + F.lit(size))
-            .withColumn("wm", prev - F.lit(disorder))
+            .withColumn("wm", F.col("_prev_max") - F.lit(disorder))
             .withColumn("too_late", F.coalesce(F.col("wm") >= F.col("window_end") + F.lit(lateness), F.lit(False)))
             .drop("_prev_max"))

@@ -28,16 +28,24 @@ def _windows(keys: list[str], order: list[Column], include_current: bool):
 
 
 def running(df: DataFrame, keys: list[str], order: list[str | Column], chunk: Column, value: Column,
-            how: str, name: str, include_current: bool = True) -> DataFrame:
+            how: str, name: str, include_current: bool = True, before: Column | None = None) -> DataFrame:
     """Add ``name`` = min, max or sum of ``value`` over the key's rows up to this one
-    (or strictly before it when ``include_current`` is false)."""
+    (or strictly before it when ``include_current`` is false).
+
+    ``before`` is the same over all earlier chunks of the key, null where there are none.
+    Where it is known, the rows are not read a second time to find it.
+    """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     agg = {"min": F.min, "max": F.max, "sum": F.sum}[how]
     base = df.withColumn("_chunk", chunk).withColumn("_val", value)
     within_w, across_w = _windows(keys, order_cols, include_current)
-    summary = base.groupBy(*keys, "_chunk").agg(agg("_val").alias("_csum"))
-    prefix = summary.select(*keys, "_chunk", agg("_csum").over(across_w).alias("_prev"))
-    out = base.withColumn("_within", agg("_val").over(within_w)).join(prefix, [*keys, "_chunk"])
+    out = base.withColumn("_within", agg("_val").over(within_w))
+    if before is not None:
+        out = out.withColumn("_prev", before)
+    else:
+        summary = base.groupBy(*keys, "_chunk").agg(agg("_val").alias("_csum"))
+        prefix = summary.select(*keys, "_chunk", agg("_csum").over(across_w).alias("_prev"))
+        out = out.join(prefix, [*keys, "_chunk"])
     if how == "min":
         combined = F.least(F.col("_within"), F.col("_prev"))
     elif how == "max":

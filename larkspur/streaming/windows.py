@@ -12,12 +12,12 @@ restart resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.lateness import label_lateness
 from larkspur.operators.running import chunk_of
-from larkspur.operators.windows import window_bounds
+from larkspur.operators.windows import tumbling_start, window_bounds
 from larkspur.streaming.runner import drain, read_written, write_batch
 
 # Width of a block in units of ``seq``.
@@ -25,19 +25,24 @@ BLOCK_WIDTH = 1 << 24
 
 # Declared, so that a batch without accepted readings reads as an empty table.
 READINGS = "seq bigint, sensor_id string, ts bigint, temperature double, batch_id bigint, block bigint"
-MARKS = "block bigint, high bigint, batch_id bigint"
+MARKS = "block bigint, hour bigint, high bigint, batch_id bigint"
 JUDGED = "block bigint, prior bigint, batch_id bigint"
 PARTIALS = ("block bigint, sensor_id string, window_start bigint, min_temperature double, last_seq bigint, "
-            "last_ts bigint, n bigint, batch_id bigint, hour bigint")
+            "last_ts bigint, n bigint, touched boolean, batch_id bigint, hour bigint")
 LATE = "seq bigint, sensor_id string, ts bigint, temperature double, window_end bigint, wm bigint, batch_id bigint"
 WINDOW = ["sensor_id", "window_start"]
 
 
+def hour_of(window_start: Column) -> Column:
+    return F.floor(window_start / 3600).cast("bigint")
+
+
 def combine_partials(partials: DataFrame) -> DataFrame:
-    """Windows from the partial aggregates of their blocks: min, last by seq, count."""
+    """Windows from the partial aggregates of their blocks: min, last by seq, count, and
+    whether a batch touched one."""
     return partials.groupBy(*WINDOW).agg(
         F.min("min_temperature").alias("min_temperature"), F.max_by("last_ts", "last_seq").alias("last_ts"),
-        F.sum("n").alias("n"))
+        F.sum("n").alias("n"), F.bool_or("touched").alias("touched"))
 
 
 def blocks_to_judge(marks: list[tuple[int, int, int]], batch_id: int) -> list[tuple[int, int | None]]:
@@ -85,37 +90,42 @@ def windowed_min_stream(spark: SparkSession, readings: DataFrame, base: str, che
         (rows.hint("rebalance", "block").write.mode("overwrite").partitionBy("block")
          .parquet(f"{kept}/batch_id={batch_id}"))
         arrived = spark.read.schema(READINGS).parquet(kept).filter(F.col("batch_id") == batch_id)
-        write_batch(arrived.groupBy("block").agg(F.max("ts").alias("high")), marks, batch_id)
+        hour = hour_of(tumbling_start(F.col("ts"), size)).alias("hour")
+        write_batch(arrived.groupBy("block", hour).agg(F.max("ts").alias("high")), marks, batch_id)
         known = spark.read.schema(MARKS).parquet(marks).filter(F.col("batch_id") <= batch_id)
-        todo = blocks_to_judge([tuple(r) for r in known.collect()], batch_id)
+        highs = known.groupBy("block", "batch_id").agg(F.max("high").alias("high")).select("block", "high", "batch_id")
+        todo = blocks_to_judge([tuple(r) for r in highs.collect()], batch_id)
         priors = spark.createDataFrame(todo, "block bigint, prior bigint")
         write_batch(priors, judged, batch_id)
 
         rows = spark.read.schema(READINGS).parquet(kept).filter(
-            F.col("block").isin([b for b, _ in todo]) & (F.col("batch_id") <= batch_id)).drop("batch_id")
-        labelled = label_lateness(rows.join(priors, "block"), "seq", "ts", size, disorder, lateness, width,
-                                  prior=F.col("prior")).persist()
+            F.col("block").isin([b for b, _ in todo]) & (F.col("batch_id") <= batch_id))
+        # There is one prior per block, and the driver holds them all, so no reading has to move to its prior.
+        labelled = label_lateness(rows.join(F.broadcast(priors), "block"), "seq", "ts", size, disorder, lateness,
+                                  width, prior=F.col("prior")).drop("prior").persist()
         too_late = labelled.filter("too_late").select(
             "seq", "sensor_id", "ts", "temperature", F.col("window_end").cast("bigint"), F.col("wm").cast("bigint"))
         told = read_written(spark, late, LATE)
         if told is not None:  # earlier readings can only make a reading later, never less late
             too_late = too_late.join(told.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti")
         write_batch(too_late, late, batch_id)
-        part = (labelled.filter("not too_late").groupBy("block", *WINDOW)
-                .agg(F.min("temperature").alias("min_temperature"), F.max("seq").alias("last_seq"),
-                     F.max_by("ts", "seq").alias("last_ts"), F.count(F.lit(1)).alias("n")))
+        # A window that the batch brought readings for is touched, also if all of them are too late.
+        in_time = F.when(~F.col("too_late"), F.col("seq"))
+        part = (labelled.groupBy("block", *WINDOW)
+                .agg(F.min(F.when(~F.col("too_late"), F.col("temperature"))).alias("min_temperature"),
+                     F.max(in_time).alias("last_seq"), F.max_by("ts", in_time).alias("last_ts"),
+                     F.count(in_time).alias("n"), F.bool_or(F.col("batch_id") == batch_id).alias("touched")))
         # Partials are partitioned by the hour of their window, so re-emitting the
-        # windows a batch touched reads only those hours' partials.
-        hour = F.floor(F.col("window_start") / 3600).cast("bigint")
-        (part.withColumn("hour", hour).repartition("hour")
+        # windows a batch touched reads only those hours' partials. Busy hours take several tasks.
+        (part.withColumn("hour", hour_of(F.col("window_start"))).hint("rebalance", "hour")
          .write.mode("overwrite").partitionBy("hour").parquet(f"{partials}/batch_id={batch_id}"))
-        touched = arrived.select("sensor_id", (F.floor(F.col("ts") / size) * size).alias("window_start")).distinct()
-        hours = [r[0] for r in touched.select(hour.alias("hour")).distinct().collect()]
-        emitted = touched.join(combine_partials(current(batch_id, hours)), WINDOW, "left").fillna(0, ["n"])
+        hours = [r[0] for r in known.filter(F.col("batch_id") == batch_id).select("hour").distinct().collect()]
+        by_this_batch = F.col("touched") & (F.col("batch_id") == batch_id)
+        emitted = combine_partials(current(batch_id, hours).withColumn("touched", by_this_batch)).filter("touched")
         write_batch(emitted.select("sensor_id", *window_bounds(F.col("window_start"), size), "min_temperature",
                                    "last_ts", "n"), updates, batch_id)
         labelled.unpersist()
 
     drain(readings, checkpoint, foreach_batch=per_batch)
-    return combine_partials(current()).select(
+    return combine_partials(current().filter("n > 0")).select(
         "sensor_id", *window_bounds(F.col("window_start"), size), "min_temperature", "last_ts", "n")

@@ -156,6 +156,18 @@ def test_lateness_labels(spark):
         assert row.too_late == late, seen
 
 
+def test_lateness_with_known_earlier_chunks_reads_rows_once(spark):
+    rows = [(i, "s", ts) for i, ts in enumerate([100, 300, 90, None, 299, 150, 500, 310])]
+    df = spark.createDataFrame(rows, "seq long, sensor_id string, ts long").filter("ts is not null")
+    prior = F.when(F.col("seq") >= 6, 300).when(F.col("seq") >= 3, 300)
+    alone = label_lateness(df, "seq", "ts", 15, 3, 60, 3)
+    told = label_lateness(df, "seq", "ts", 15, 3, 60, 3, prior=prior)
+    assert sorted(map(tuple, told.collect())) == sorted(map(tuple, alone.collect()))
+    assert [r.seq for r in told.filter("too_late").orderBy("seq").collect()] == [2, 5, 7]
+    scans = [df._jdf.queryExecution().sparkPlan().toString().count("Scan ") for df in (alone, told)]
+    assert scans == [2, 1]
+
+
 def test_jump_of_exactly_ten_is_no_alert(spark):
     df = spark.createDataFrame([(1, "a", 1, 10.0), (2, "a", 2, 20.0), (3, "a", 3, 30.5), (4, "b", 4, 50.0)],
                                "seq long, sensor_id string, ts long, temperature double")

@@ -297,3 +297,27 @@ def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark):
         spark.conf.set(size, before)
     assert sorted(map(tuple, got)) == sorted(
         (name, k + 1, line) for name, lines in texts.items() for k, line in enumerate(lines))
+
+
+def test_window_job_emits_the_windows_that_a_batch_touches(spark):
+    root, out = tempfile.mkdtemp(prefix="spool-"), tempfile.mkdtemp(prefix="windows-")
+    os.makedirs(f"{root}/sensor_readings.parquet")
+    # Made up for the test: one reading comes twice, one too late for its window, one without a time.
+    parts = [[(1, "a", 100, 5.0), (2, "b", 100, None), (2, "b", 100, None), (3, "a", 4000, 7.0)],
+             [(4, "a", 101, 1.0), (5, "c", 10, 2.0), (6, "a", 4001, 6.0), (7, "a", None, 0.0)]]
+    for part, rows in enumerate(parts):
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.float64()))]
+        path = f"{root}/sensor_readings.parquet/{part}.parquet"
+        pq.write_table(pa.table(columns, ["seq", "sensor_id", "ts", "temperature"]), path)
+        os.utime(path, (1_000_000 + part, 1_000_000 + part))
+    got = streams.sensor_window_min(spark, root, output=out, max_files_per_trigger=1)
+
+    def rows(df, *first):
+        return sorted(tuple(r) for r in df.selectExpr(
+            *first, "sensor_id", "unix_seconds(window_start)", "min_temperature", "last_ts", "n").collect())
+    kept = [("a", 90, 5.0, 100, 1), ("b", 90, None, 100, 2)]
+    assert rows(got) == [kept[0], ("a", 3990, 6.0, 4001, 2), kept[1]]
+    assert rows(spark.read.parquet(f"{out}/updates"), "batch_id") == [
+        (0, *kept[0]), (0, "a", 3990, 7.0, 4000, 1), (0, *kept[1]),
+        (1, *kept[0]), (1, "a", 3990, 6.0, 4001, 2), (1, "c", 0, None, None, 0)]
+    assert sorted(r.seq for r in spark.read.parquet(f"{out}/late").collect()) == [4, 5]
