@@ -19,9 +19,17 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def with_position(df: DataFrame, order: list[str | Column], name: str = "position") -> DataFrame:
-    """Add a 1-based gap-free position in ``order`` (which must be a total order)."""
+def with_position(df: DataFrame, order: list[str | Column], name: str = "position",
+                  copies: str | None = None) -> DataFrame:
+    """Add a 1-based gap-free position in ``order`` (which must be a total order).
+
+    With ``copies``, rows may be equal in ``order``, which then holds column names: ``copies``
+    tells how many rows are equal to this one, itself included, and ``name`` where they begin.
+    """
     tagged = df.orderBy(*_order_cols(order)).withColumn("_mid", F.monotonically_increasing_id())
+    if copies:  # the sort has brought equal rows together, so nothing is shuffled for this
+        equal = Window.partitionBy(*order)
+        tagged = tagged.withColumns({copies: F.count(F.lit(1)).over(equal), "_mid": F.min("_mid").over(equal)})
     tagged = checkpoint(tagged)
     part = F.shiftright(F.col("_mid"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_cnt"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import double_text
 from larkspur.operators import aggregates as agg
-from larkspur.operators.layout import bucket_arrays_max_sum, bucket_of, bucket_select, checkpoint, gather, resize
+from larkspur.operators.layout import bucket_arrays_max_sum, bucket_of, bucket_select, gather, resize
 from larkspur.operators.lateness import label_lateness
 from larkspur.operators.ranking import top_n, with_position
 from larkspur.operators.running import DEFAULT_CHUNK_WIDTH, chunk_of, previous_value, running
@@ -157,9 +157,11 @@ def readings_zip_sorted(spark: SparkSession, root: str) -> DataFrame:
     """Pair the i-th reading by arrival with the i-th by event time, with each
     arrival's displacement between the two orders."""
     df = readings(spark, root).filter(F.col("ts").isNotNull()).select("seq", "ts")
-    a = with_position(df, ["seq"], "pos_a")
-    b = with_position(df, ["ts", "seq"], "pos_b")
-    both = checkpoint(a.select("seq", "pos_a").join(b.select("seq", "pos_b"), "seq"))
+    # Each reading takes its place by arrival along into the order of event time. A repeated
+    # seq stands at several places by arrival, and is paired with each of them.
+    arrived = with_position(df, ["seq"], "first", copies="copies")
+    both = with_position(arrived, ["ts", "seq"], "pos_b").filter(F.col("seq").isNotNull()).select(
+        "seq", "pos_b", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("copies") - 1)).alias("pos_a"))
     by_a = both.select(F.col("pos_a").alias("position"), F.col("seq").alias("arrival_seq"),
                        (F.col("pos_b") - F.col("pos_a")).alias("displacement"))
     by_b = both.select(F.col("pos_b").alias("position"), F.col("seq").alias("event_seq"))

@@ -1,5 +1,7 @@
 """Small hand-made cases for the operators and column functions, including edge cases."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +207,24 @@ def test_gathered_rows_take_more_tasks_when_there_are_more(spark):
     rows = spark.range(100).selectExpr("id % 7 as k")
     assert layout.gather(rows, 50 * layout.ROWS_PER_TASK, "k").rdd.getNumPartitions() == 50
     assert layout.gather(rows, 100, "k").groupBy("k").count().count() == 7
+
+
+def test_positions_of_equal_rows(spark):
+    df = spark.createDataFrame([(k,) for k in (5, 3, None, 5, 9, 5, None)], "k long").repartition(3)
+    got = sorted(tuple(r) for r in with_position(df, ["k"], "first", copies="n").fillna(0).select("k", "first", "n").collect())
+    assert got == [(0, 1, 2), (0, 1, 2), (3, 3, 1), (5, 4, 3), (5, 4, 3), (5, 4, 3), (9, 7, 1)]
+
+
+def test_repeated_readings_are_paired_at_each_of_their_places(spark):
+    root = tempfile.mkdtemp(prefix="readings-")
+    # Made up for the test: seq 2 comes twice at other times, seq 4 twice at the same, one is unknown.
+    rows = [(1, 50), (2, 20), (2, 90), (3, None), (4, 40), (4, 40), (None, 30), (5, 10)]
+    spark.createDataFrame([(seq, "s", ts, 1.0) for seq, ts in rows], "seq long, sensor_id string, ts long, temperature double"
+                          ).write.parquet(f"{root}/sensor_readings.parquet")
+    timed = [r for r in rows if r[1] is not None]
+    by_arrival = sorted((seq or 0) for seq, _ in timed)
+    by_time = [seq or 0 for seq, _ in sorted(timed, key=lambda r: (r[1], r[0] or 0))]
+    places = [(seq, a, b) for a, seq in enumerate(by_arrival, 1) for b, other in enumerate(by_time, 1) if seq == other and seq]
+    expected = [(a, seq, other, b - a) for seq, a, b in places for other, _, at in places if at == a]
+    got = [tuple(r) for r in sensors.readings_zip_sorted(spark, root).collect()]
+    assert sorted(got) == sorted(expected) and len(got) > len(timed)
