sensor_jump_alert: ask the state only for what earlier batches left

Symptom: over 6.04 million readings of 1,199 sensors, the task that keeps each sensor's state took most of the job's time, nearly all of it in Python.
Evidence: every block of readings cost up to five messages to Spark's state store; counted with a dictionary in its place, 39,637 of 92,954 needlessly asked for readings that had just been put there, or for earlier alerts of blocks seen for the first time.
Fix: up to 65,536 new readings of a sensor stay at hand until they are judged, and earlier alerts are only read for blocks that had any chance to give some; what is stored is unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 889 -> 780 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3337 -> 2502 s, shuffle 4.29 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 66 -> 73 s, peak JVM execution memory of a task 2349 -> 2349 MB; with hot keys, at 1 GB of input CPU 951 -> 810 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -8,7 +8,8 @@ follows, until states agree. Readings in order thus touch the newest block only,
 late file costs its own blocks and hardly more. What a block reports is compared
 with what it has reported before: new alerts are given out, void ones withdrawn.
 New readings are put into their blocks as they come, and alerts leave block by block,
-so a task holds one block at a time, however many readings a sensor has.
+so a task holds one block at a time, however many readings a sensor has. Each look into
+the state is a message to Spark, so what is known or just came is not asked for.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from larkspur.operators.running import DEFAULT_CHUNK_WIDTH
 from larkspur.streaming.packed import READINGS, pack, unpack
 
-# New readings that are put into their blocks at once, alerts that leave at once, and
-# readings that are Python objects at once.
-ARRIVED, LEAVING, STEPS = 1 << 20, 1 << 17, 1 << 16
+# New readings that are put into their blocks at once, alerts that leave at once, readings that
+# are Python objects at once, and new readings that are few enough to stay at hand.
+ARRIVED, LEAVING, STEPS, AT_HAND = 1 << 20, 1 << 17, 1 << 16, 1 << 16
 # The machine's state: the last temperature (none before the first reading) and the armed timer.
 STATE = "temperature double, armed_seq long, armed_at long"
 START = (None, None, None)
@@ -83,16 +84,19 @@ class OrderedAlerts(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         marks = {k[0]: (parts, tuple(before), tuple(after)) for k, (parts, before, after) in self.marks.iterator()}
-        parts, latest = self._arrive(rows, {block: m[0] for block, m in marks.items()})
+        parts, latest, at_hand = self._arrive(rows, {block: m[0] for block, m in marks.items()})
         arrived = {block for block, n in parts.items() if block not in marks or n > marks[block][0]}
         blocks, first, todo = sorted(parts), min(arrived), set(arrived)
         state = max(((b, m[2]) for b, m in marks.items() if b < first), default=(0, START), key=lambda x: x[0])[1]
         out = []
         for block in blocks[blocks.index(first):]:
             if block in arrived or marks[block][1] != state:
-                before, (state, found) = state, self.machine(state, self._block(block, parts[block]), self.limit)
+                readings = at_hand.pop(block, None)
+                if readings is None or parts[block] > 1:
+                    readings = self._block(block, parts[block])
+                before, (state, found) = state, self.machine(state, readings, self.limit)
                 self.marks.updateValue((block,), (parts[block], before, state))
-                out.append(self._changes(block, found))
+                out.append(self._changes(block, found, block in marks))
                 if sum(len(columns[0]) for columns in out) > LEAVING:
                     yield self._frame(key[0], out)
                     out = []
@@ -110,17 +114,22 @@ class OrderedAlerts(StatefulProcessor):
         if any(len(columns[0]) for columns in out):
             yield self._frame(key[0], out)
 
-    def _arrive(self, rows: Iterator[pd.DataFrame], parts: dict[int, int]) -> tuple[dict[int, int], int]:
-        """Put new readings into their blocks; the number of parts of each block, and the greatest ts."""
-        latest, open_ = None, []
+    def _arrive(self, rows: Iterator[pd.DataFrame],
+                parts: dict[int, int]) -> tuple[dict[int, int], int, dict[int, np.ndarray]]:
+        """Put new readings into their blocks; the number of parts of each block, the greatest
+        ts, and by block the parts put last, if they are few."""
+        latest, open_, at_hand = None, [], {}
 
         def put() -> None:
             new = np.concatenate(open_)
             new = new[np.argsort(new["seq"], kind="stable")]
             blocks, starts = np.unique(new["seq"] // self.width, return_index=True)
+            at_hand.clear()
             for block, part in zip(blocks.tolist(), np.split(new, starts[1:])):
                 self.readings.updateValue((block, parts.get(block, 0)), (part.tobytes(),))
                 parts[block] = parts.get(block, 0) + 1
+                if len(new) <= AT_HAND:
+                    at_hand[block] = part
             open_.clear()
 
         for new in map(unpack, rows):
@@ -130,19 +139,22 @@ class OrderedAlerts(StatefulProcessor):
                 put()
         if open_:
             put()
-        return parts, latest
+        return parts, latest, at_hand
 
     def _block(self, block: int, parts: int) -> np.ndarray:
         readings = np.concatenate([np.frombuffer(self.readings.getValue((block, part))[0], READINGS)
                                    for part in range(parts)])
         return readings if parts == 1 else readings[np.argsort(readings["seq"], kind="stable")]
 
-    def _changes(self, block: int, found: list[np.ndarray]) -> list[np.ndarray]:
-        """What the block reports now, and with false for ``holds`` what it no longer does."""
-        given = self.given.getValue((block,))
-        void = np.setdiff1d(np.frombuffer(given[0], np.int64), found[0]) if given else np.zeros(0, np.int64)
+    def _changes(self, block: int, found: list[np.ndarray], known: bool) -> list[np.ndarray]:
+        """What the block reports now, and with false for ``holds`` what it no longer does.
+        Only a ``known`` block, through which the machine has run before, has reported anything."""
+        given = self.given.getValue((block,)) if known else None
         if given or len(found[0]):
             self.given.updateValue((block,), (found[0].astype(np.int64).tobytes(),))
+        if not given:
+            return [*found, np.ones(len(found[0]), bool)]
+        void = np.setdiff1d(np.frombuffer(given[0], np.int64), found[0])
         holds = np.arange(len(found[0]) + len(void)) < len(found[0])
         return [np.append(found[0], void), *(np.append(x, np.zeros(len(void), x.dtype)) for x in found[1:]), holds]
 

@@ -4,6 +4,8 @@ replayed batches neither lose nor repeat rows."""
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -321,3 +323,46 @@ def test_window_job_emits_the_windows_that_a_batch_touches(spark):
         (0, *kept[0]), (0, "a", 3990, 7.0, 4000, 1), (0, *kept[1]),
         (1, *kept[0]), (1, "a", 3990, 6.0, 4001, 2), (1, "c", 0, None, None, 0)]
     assert sorted(r.seq for r in spark.read.parquet(f"{out}/late").collect()) == [4, 5]
+
+
+class StateInMemory:
+    """Keyed state of one sensor that notes which values were asked for."""
+
+    def __init__(self):
+        self.values, self.asked = {}, []
+
+    def getMapState(self, name, *schemas):
+        return self.Map(self, name)
+
+    def getValueState(self, name, schema):
+        return None
+
+    class Map:
+        def __init__(self, state, name):
+            self.state, self.name, self.values = state, name, state.values.setdefault(name, {})
+
+        def updateValue(self, key, value):
+            self.values[key] = value
+
+        def getValue(self, key):
+            self.state.asked.append((self.name, key))
+            return self.values.get(key)
+
+        def iterator(self):
+            return iter(list(self.values.items()))
+
+
+def test_alerts_ask_the_state_only_for_what_earlier_batches_left():
+    def batch(state, readings):
+        alerts = ordered.OrderedAlerts(ordered.jumps, 10.0, ["seq", "sensor_id", "before", "now", "holds"], 10, False)
+        alerts.init(state)
+        rows = np.array([(seq, 0, t, True) for seq, t in readings], packed.READINGS)
+        frames = alerts.handleInputRows(("a",), iter([pd.DataFrame({"rows": [rows.tobytes()]})]), None)
+        return sorted((r.seq, r.holds) for frame in frames for r in frame.itertuples())
+
+    state = StateInMemory()
+    assert batch(state, [(21, 50.0), (1, 0.0), (2, 20.0), (12, 20.0)]) == [(2, True), (21, True)]
+    assert state.asked == []
+    # A late reading brings an alert of its own and voids that of the next block.
+    assert batch(state, [(13, 45.0)]) == [(13, True), (21, False)]
+    assert state.asked == [("readings", (1, 0)), ("readings", (1, 1)), ("given", (1,)), ("readings", (2, 0)), ("given", (2,))]
