@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows that ``gather`` gives a task.
+# Rows that a task gets where their number is known.
 ROWS_PER_TASK = 1 << 20
 
 
@@ -48,11 +48,15 @@ def resize(df: DataFrame, n: int, shuffle: bool) -> DataFrame:
     return df.repartition(n) if shuffle else df.coalesce(n)
 
 
+def tasks_for(df: DataFrame, n_rows: int) -> int:
+    """Tasks that the ``n_rows`` rows of ``df`` need: more rows take more tasks, not larger ones."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+
+
 def gather(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """Bring the ``n_rows`` rows of ``df`` together by ``keys``, in as many tasks as they need:
     one that groups its rows next takes no more memory when there are more of them."""
-    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
-    return df.repartition(n_tasks, *keys)
+    return df.repartition(tasks_for(df, n_rows), *keys)
 
 
 def hash_partition(df: DataFrame, n: int, key: str, column: str = "p") -> DataFrame:

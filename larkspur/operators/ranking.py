@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.layout import checkpoint
+from larkspur.operators.layout import checkpoint, tasks_for
 
 
 def _order_cols(order: list[str | Column]) -> list[Column]:
@@ -20,13 +20,17 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
 
 
 def with_position(df: DataFrame, order: list[str | Column], name: str = "position",
-                  copies: str | None = None) -> DataFrame:
+                  copies: str | None = None, n_rows: int | None = None) -> DataFrame:
     """Add a 1-based gap-free position in ``order`` (which must be a total order).
 
     With ``copies``, rows may be equal in ``order``, which then holds column names: ``copies``
     tells how many rows are equal to this one, itself included, and ``name`` where they begin.
+    With ``n_rows``, the number of rows, a task sorts no more of them when there are more.
     """
-    tagged = df.orderBy(*_order_cols(order)).withColumn("_mid", F.monotonically_increasing_id())
+    cols = _order_cols(order)
+    ordered = (df.repartitionByRange(tasks_for(df, n_rows), *cols).sortWithinPartitions(*cols)
+               if n_rows is not None else df.orderBy(*cols))
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     if copies:  # the sort has brought equal rows together, so nothing is shuffled for this
         equal = Window.partitionBy(*order)
         tagged = tagged.withColumns({copies: F.count(F.lit(1)).over(equal), "_mid": F.min("_mid").over(equal)})

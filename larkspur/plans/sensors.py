@@ -159,8 +159,9 @@ def readings_zip_sorted(spark: SparkSession, root: str) -> DataFrame:
     df = readings(spark, root).filter(F.col("ts").isNotNull()).select("seq", "ts")
     # Each reading takes its place by arrival along into the order of event time. A repeated
     # seq stands at several places by arrival, and is paired with each of them.
-    arrived = with_position(df, ["seq"], "first", copies="copies")
-    both = with_position(arrived, ["ts", "seq"], "pos_b").filter(F.col("seq").isNotNull()).select(
+    n = df.count()
+    arrived = with_position(df, ["seq"], "first", copies="copies", n_rows=n)
+    both = with_position(arrived, ["ts", "seq"], "pos_b", n_rows=n).filter(F.col("seq").isNotNull()).select(
         "seq", "pos_b", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("copies") - 1)).alias("pos_a"))
     by_a = both.select(F.col("pos_a").alias("position"), F.col("seq").alias("arrival_seq"),
                        (F.col("pos_b") - F.col("pos_a")).alias("displacement"))

@@ -215,6 +215,13 @@ def test_positions_of_equal_rows(spark):
     assert got == [(0, 1, 2), (0, 1, 2), (3, 3, 1), (5, 4, 3), (5, 4, 3), (5, 4, 3), (9, 7, 1)]
 
 
+def test_positions_of_many_rows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    placed = with_position(spark.range(1000).selectExpr("999 - id as k"), ["k"], n_rows=1000)
+    assert placed.rdd.getNumPartitions() == 100
+    assert placed.filter("position = k + 1").count() == 1000
+
+
 def test_repeated_readings_are_paired_at_each_of_their_places(spark):
     root = tempfile.mkdtemp(prefix="readings-")
     # Made up for the test: seq 2 comes twice at other times, seq 4 twice at the same, one is unknown.
